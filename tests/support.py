@@ -1,11 +1,15 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +28,20 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
+def land(data_dir: Path, name: str, rows: list[tuple]) -> None:
+    """Add one file of rows to a table of a data folder."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, name), folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows without their order, with NaN made equal to itself."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

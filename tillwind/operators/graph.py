@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.skew import lookup, lookup_each
-from tillwind.sources.workspace import checkpointed
+from tillwind.sources.workspace import checkpointed, tabled
 
 # The most edges that one task labels in memory: 8 MB of ids.
 EDGES_PER_TASK = 500_000
@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         moved = lookup_each(edges, ends).selectExpr("new_source AS source", "new_target AS target")
         edges = _simplified(moved)
 
-    labels = checkpointed(edges.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
+    labels = tabled(edges.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
     for merge in reversed(merges):
         followed = lookup(merge, labels.withColumnRenamed("node", "merged_into"), ["merged_into"])
-        labels = checkpointed(
+        labels = tabled(
             followed.select("node", F.coalesce("component", "merged_into").alias("component"))
         )
     return labels
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats and direction."""
-    return checkpointed(
+    return tabled(
         edges.where("source <> target")
         .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         .distinct()
@@ -58,7 +58,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.when(source_first, F.col("source")).otherwise(F.col("target")).alias("choice"),
     )
     best = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    return checkpointed(ends.groupBy("node").agg(best.alias("merged_into")))
+    return tabled(ends.groupBy("node").agg(best.alias("merged_into")))
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

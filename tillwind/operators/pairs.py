@@ -27,7 +27,7 @@ def ordered_pairs(rows: DataFrame, group: str, item: str, blocks: Column) -> Dat
         F.explode(F.sequence(F.lit(0), blocks.cast("bigint") - 1)).alias("_block"),
     )
     # The output is far larger than the input, so the partitions must not be merged by input size.
-    lows = lows.repartition(shuffle_partitions(rows), group, "_block")
+    lows = lows.repartition(shuffle_partitions(rows), group, "_block").hint("shuffle_hash")
     return lows.join(highs, [group, "_block"]).where("low < high").drop("_block")
 
 

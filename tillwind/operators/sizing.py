@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillwind.sources.workspace import work_folder, write_and_read
+from tillwind.sources.workspace import tabled
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,9 +27,7 @@ def measured(rows: DataFrame) -> DataFrame:
     Estimates ignore filters and grouping, and adaptive execution corrects them only after both
     sides of a join are shuffled. A written table has a known size before the join is planned.
     """
-    if fits_broadcast(rows):
-        return rows
-    return write_and_read(rows, f"{work_folder(rows.sparkSession)}/measured")
+    return rows if fits_broadcast(rows) else tabled(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

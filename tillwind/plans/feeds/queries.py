@@ -10,7 +10,14 @@ from tillwind.functions.times import date_of
 from tillwind.operators import constraints
 from tillwind.plans.feeds import city_lists, fetch, ingest, live, monitoring
 from tillwind.plans.feeds.ingest import Delivery
-from tillwind.plans.feeds.payloads import CURRENCY, FORECAST_DAYS, WEATHER, Feed, weather_feed
+from tillwind.plans.feeds.payloads import (
+    CURRENCY,
+    FEEDS,
+    FORECAST_DAYS,
+    WEATHER,
+    Feed,
+    weather_feed,
+)
 from tillwind.session import side_by_side
 from tillwind.sources import yaml_files
 from tillwind.sources.catalog import SCHEMAS, read_table
@@ -19,7 +26,6 @@ from tillwind.sources.services import Service
 from tillwind.sources.tables import AppendTable
 from tillwind.sources.workspace import work_folder
 
-FEEDS = (CURRENCY, WEATHER)
 FIRST_RUN_DAY = date(2025, 1, 1)
 LAST_RUN_DAY = date(2025, 1, 14)
 

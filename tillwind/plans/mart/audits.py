@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from tillwind.functions.numbers import MONEY_TOTAL
 from tillwind.functions.times import date_of, midnight_of
 from tillwind.operators.skew import lookup_each
-from tillwind.plans.mart.star import Star, multipliers
+from tillwind.plans.mart.star import Star, buyer_multipliers, multipliers
 
 DAILY_RUN_HOUR = 5
 
 
 def reconcile(star: Star) -> DataFrame:
     """Each day's count and sums before and after matching, which repeated ids drive apart."""
-    tables = {key: multipliers(names, key) for key, names in star.names_by_key().items()}
-    matches = math.prod(F.coalesce(f"{key}_matches", F.lit(1)) for key in tables)
+    tables = {
+        "customer_id": buyer_multipliers(star),
+        "product_id": multipliers(star.order_products(), "product_id"),
+        "city_id": multipliers(star.order_cities(), "city_id"),
+    }
+    matches = math.prod(F.coalesce(f"{key}_times", F.lit(1)) for key in tables)
     alike = (
         lookup_each(star.orders.where("buy_time IS NOT NULL").drop("loaded_at"), tables)
         .groupBy(date_of("buy_time").alias("buy_date"), matches.alias("matches"))

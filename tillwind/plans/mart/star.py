@@ -39,16 +39,23 @@ class Star:
         """The same dimensions with only the orders that meet ``condition``."""
         return replace(self, orders=self.orders.where(condition))
 
-    def names_by_key(self) -> dict[str, DataFrame]:
-        """For each key column of the orders, the names that it stands for."""
-        homes = self.cities.selectExpr("id AS city_id", "city_name AS customer_city_name")
-        return {
-            "city_id": self.cities.selectExpr("id AS city_id", "city_name AS order_city_name"),
-            "product_id": self.products.selectExpr("id AS product_id", "product_name"),
-            "customer_id": lookup(self.customers, homes, ["city_id"]).selectExpr(
-                "id AS customer_id", "customer_name", "customer_city_name", "bank_account"
-            ),
-        }
+    def order_cities(self) -> DataFrame:
+        """The cities in their role as the ``city_id`` of a sale."""
+        return self.cities.selectExpr("id AS city_id", "city_name AS order_city_name")
+
+    def home_cities(self) -> DataFrame:
+        """The cities in their role as the ``home_id`` of a buyer."""
+        return self.cities.selectExpr("id AS home_id", "city_name AS customer_city_name")
+
+    def order_products(self) -> DataFrame:
+        """The products by ``product_id``."""
+        return self.products.selectExpr("id AS product_id", "product_name")
+
+    def buyers(self) -> DataFrame:
+        """The customers by ``customer_id``, with their city as ``home_id``."""
+        return self.customers.selectExpr(
+            "id AS customer_id", "customer_name", "bank_account", "city_id AS home_id"
+        )
 
 
 def order_totals() -> tuple[Column, Column]:
@@ -65,7 +72,13 @@ def enrich(star: Star) -> DataFrame:
     """Every order with the names of its city, product, customer and customer's home city."""
     keys = ("buy_time", "city_id", "product_id", "customer_id")
     orders = star.orders.select(*keys, "amount", "costs")
-    return lookup_each(orders, star.names_by_key()).select(*keys, *NAMES, "amount", "costs")
+    tables = {
+        "customer_id": star.buyers(),
+        "product_id": star.order_products(),
+        "city_id": star.order_cities(),
+    }
+    matched = lookup(lookup_each(orders, tables), star.home_cities(), ["home_id"])
+    return matched.select(*keys, *NAMES, "amount", "costs")
 
 
 def daily_mart(star: Star) -> DataFrame:
@@ -74,23 +87,30 @@ def daily_mart(star: Star) -> DataFrame:
     return dated.groupBy(*MART_KEYS).agg(*order_totals())
 
 
-def multipliers(names: DataFrame, key: str) -> DataFrame:
-    """The few keys that match more than once, with ``<key>_matches``: how often.
+def multipliers(matches: DataFrame, key: str) -> DataFrame:
+    """The few values of ``key`` that have several ``matches``, with their number as ``<key>_times``.
 
     Reports that need no names multiply by this number instead of joining the whole dimension.
     """
-    matches = F.count("*").alias(f"{key}_matches")
-    return measured(names.groupBy(key).agg(matches).where(f"{key}_matches > 1"))
+    return measured(matches.groupBy(key).count().where("count > 1").toDF(key, f"{key}_times"))
+
+
+def buyer_multipliers(star: Star) -> DataFrame:
+    """The ``multipliers`` of customers, who are also repeated by a repeated home city."""
+    return multipliers(lookup(star.buyers(), star.home_cities(), ["home_id"]), "customer_id")
 
 
 def monthly_rollup(star: Star) -> DataFrame:
     """The mart's totals by month, city and product (depth 3) up to the grand total (depth 0)."""
-    names = star.names_by_key()
-    names["customer_id"] = multipliers(names["customer_id"], "customer_id")
-    matches = F.coalesce("customer_id_matches", F.lit(1))
+    tables = {
+        "customer_id": buyer_multipliers(star),
+        "product_id": star.order_products(),
+        "city_id": star.order_cities(),
+    }
+    matches = F.coalesce("customer_id_times", F.lit(1))
     levels = ("buy_month", "order_city_name", "product_name")
     finest = (
-        lookup_each(star.orders.where("buy_time IS NOT NULL").drop("loaded_at"), names)
+        lookup_each(star.orders.where("buy_time IS NOT NULL").drop("loaded_at"), tables)
         .withColumn("buy_month", month_of("buy_time"))
         .groupBy(*levels)
         .agg(*(F.sum(F.col(name) * matches).alias(name) for name in ("amount", "costs")))

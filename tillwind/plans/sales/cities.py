@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwind.functions.numbers import MONEY_TOTAL
 from tillwind.functions.times import date_of
 from tillwind.operators.graph import page_rank
-from tillwind.operators.skew import lookup
+from tillwind.operators.skew import lookup_each
 from tillwind.plans.mart.star import Star, total_costs
 
 RANKING_STEPS = 20
@@ -45,12 +45,11 @@ def _visits(orders: DataFrame) -> DataFrame:
 
 def home_to_sale_flows(star: Star) -> DataFrame:
     """Orders, buyers and costs per home city and city of sale, and their share of the home city."""
-    names = star.names_by_key()
-    located = lookup(_visits(star.orders), names["city_id"], ["city_id"], skewed_like=star.orders)
+    visits = _visits(star.orders).join(star.buyers(), "customer_id", "left")
     # The window holds one row per city of sale.
     from_home = F.sum("order_rows").over(Window.partitionBy("customer_city_name"))
     return (
-        located.join(names["customer_id"], "customer_id", "left")
+        lookup_each(visits, {"city_id": star.order_cities(), "home_id": star.home_cities()})
         .groupBy("customer_city_name", "order_city_name")
         .agg(
             F.sum("order_rows").alias("order_rows"),

@@ -19,13 +19,19 @@ from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
 ROWS_PER_FILE = 2_000_000
 MAX_INFERRED_COLUMNS = 1_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # Possessive quantifiers keep matching linear in the length of a file.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_CUT_OFF_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
+_CUT_OFF_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -105,8 +111,10 @@ def split_records(files: DataFrame) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"(")?', "$1")
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner = F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1)
+        after_quotes = F.substr(field, F.length(inner) + 3)
+        text = F.concat(F.regexp_replace(inner, '""', '"'), after_quotes)
+        return F.when(field.startswith('"'), text).otherwise(field)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))

@@ -130,6 +130,14 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
     return getattr(spark._jvm, "java.sql.DriverManager").getConnection(url, login)
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database that the session's settings name, if they name one."""
+    url = spark.conf.get(URL_SETTING, None)
+    settings = {"user": USER_SETTING, "password": PASSWORD_SETTING}
+    login = {name: value for name, key in settings.items() if (value := spark.conf.get(key, None))}
+    return Database(spark, url, login) if url else None
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session's settings name, or else a throwaway one in local mode.
@@ -137,10 +145,8 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     The throwaway is the Derby that ships with Spark. It lives in this process's memory, where
     separate executors cannot see it, and is dropped on exit.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        settings = {"user": USER_SETTING, "password": PASSWORD_SETTING}
-        login = {name: spark.conf.get(setting, None) for name, setting in settings.items()}
-        yield Database(spark, url, {name: value for name, value in login.items() if value})
+    if configured := configured_database(spark):
+        yield configured
         return
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")

@@ -40,6 +40,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tabled(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, which tells the optimizer their true size.
+
+    A checkpoint keeps the estimate of its origin, which multiplies with every join.
+    """
+    return write_and_read(rows, f"{work_folder(rows.sparkSession)}/rows")
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there. The path must not exist."""
     rows.write.parquet(path)

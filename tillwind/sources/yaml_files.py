@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from itertools import batched, islice
 
 import pyarrow as pa
 import yaml
@@ -18,7 +19,8 @@ ITEMS_PER_FILE = 100_000
 _ESCAPED_IN_YAML = [*range(0x7F, 0xA0), 0x2028, 0x2029, 0xFEFF, 0xFFFE, 0xFFFF]
 
 _STRING_TAG = "tag:yaml.org,2002:str"
-_NULL_TAG = "tag:yaml.org,2002:null"
+_NULLS = {"", "~", "null", "Null", "NULL"}
+_RESOLVER = yaml.resolver.Resolver()
 _ITEM_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -104,20 +106,46 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parse(text: str | None) -> list[dict]:
+    """Follow the parser's events, so that aliases are never expanded and depth does no harm."""
+    parser = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
     try:
-        root = yaml.compose(text or "", getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-    except (yaml.YAMLError, RecursionError):
-        root = None
-    if not isinstance(root, yaml.SequenceNode):
-        return [{"rejection": "not_a_list"}]
-    return [{"item_index": index, **_content(node)} for index, node in enumerate(root.value)]
-
-
-def _content(node: yaml.Node) -> dict:
-    def has_value(node: yaml.Node) -> bool:
-        return isinstance(node, yaml.ScalarNode) and node.tag != _NULL_TAG
-
-    if has_value(node):
-        return {"text": node.value if node.tag == _STRING_TAG else None, "members": {"": node.value}}
-    pairs = node.value if isinstance(node, yaml.MappingNode) else []
-    return {"members": {k.value: v.value for k, v in pairs if has_value(k) and has_value(v)}}
+        events = yaml.parse(text or "", parser)
+        *_, root = islice(events, 3)
+        if isinstance(root, yaml.SequenceStartEvent):
+            items = _children(events, {root.anchor: (root, [])})
+            rows = [{"item_index": index, **_content(*item)} for index, item in enumerate(items)]
+            *_, after_document = islice(events, 2)
+            if isinstance(after_document, yaml.StreamEndEvent):
+                return rows
+    except (yaml.YAMLError, RecursionError, KeyError):
+        pass
+    return [{"rejection": "not_a_list"}]
+
+
+def _children(events: Iterator[yaml.Event], anchors: dict) -> Iterator[tuple[yaml.Event, list]]:
+    """The members of the collection just opened, each as its first event and its own members."""
+    for event in events:
+        if isinstance(event, yaml.CollectionEndEvent):
+            return
+        if isinstance(event, yaml.AliasEvent):
+            yield anchors[event.anchor]
+            continue
+        node = anchors[event.anchor] = (event, [])
+        if isinstance(event, yaml.CollectionStartEvent):
+            node[1].extend(_children(events, anchors))
+        yield node
+
+
+def _content(event: yaml.Event, children: list) -> dict:
+    if isinstance(event, yaml.ScalarEvent):
+        tag = event.tag or _RESOLVER.resolve(yaml.ScalarNode, event.value, event.implicit)
+        return {"text": event.value if tag == _STRING_TAG else None, "members": {"": _text(event)}}
+    texts = [_text(child) for child, _ in children if isinstance(event, yaml.MappingStartEvent)]
+    return {"members": {key: value for key, value in batched(texts, 2) if key}}
+
+
+def _text(event: yaml.Event) -> str | None:
+    """The text of a scalar; none for a null or a collection."""
+    if not isinstance(event, yaml.ScalarEvent) or (event.implicit[0] and event.value in _NULLS):
+        return None
+    return event.value
