@@ -5,6 +5,8 @@ that nobody reads spoil its neighbours. A variant keeps each value's own JSON ty
 value can be checked alone.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,48 +16,65 @@ ARRAY = "["
 _WHITE_SPACE = " \t\r\n"
 
 
-def with_document(rows: DataFrame, text: str, root: str) -> DataFrame:
-    """Add the variant ``document``: null unless ``text`` is one well-formed OBJECT or ARRAY."""
-    # JSON allows a key to be repeated, and the last value counts. Spark only follows that rule
-    # through this session setting.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+@dataclass(frozen=True)
+class Json:
+    """A place inside a variant column; ``value["key"][0]`` leads further in."""
 
-    # Spark's parser stops after the first value and would accept anything that trails it. Parsing
-    # "[text, seal]" and finding the seal in second place proves that the text is a single value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    has_root = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(root)
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    return (
-        rows.withColumn("_sealed", F.when(has_root, F.try_parse_json(sealed)))
-        .withColumn("document", F.when(intact, json_value("_sealed", "$[0]")))
-        .drop("_sealed")
-    )
+    column: str
+    path: str = "$"
+
+    def __getitem__(self, step: str | int) -> "Json":
+        return Json(self.column, self.path + (f"[{step}]" if isinstance(step, int) else f".{step}"))
+
+    def _as(self, data_type: str) -> Column:
+        return F.try_variant_get(self.column, self.path, data_type)
 
+    def _json_type(self) -> Column:
+        return F.schema_of_variant(self._as("variant"))
 
-def json_value(document: str, path: str) -> Column:
-    """The value at ``path`` as a variant; null if there is none."""
-    return F.try_variant_get(document, path, "variant")
+    def exists(self) -> Column:
+        """Whether there is a value, if only a JSON null."""
+        return self._as("variant").isNotNull()
 
+    def is_null_or_missing(self) -> Column:
+        """Whether there is a JSON null or no value at all."""
+        return ~self.exists() | F.is_variant_null(self._as("variant"))
 
-def json_is_absent(document: str, path: str) -> Column:
-    """Whether the value at ``path`` is missing or a JSON null."""
-    value = json_value(document, path)
-    return value.isNull() | F.is_variant_null(value)
+    def is_object(self) -> Column:
+        """Whether the value is a JSON object; nothing else converts to a struct."""
+        return self._as("struct<>").isNotNull()
 
+    def elements(self) -> Column:
+        """The elements of a JSON array as variants; null for a value of any other type."""
+        return self._as("array<variant>")
 
-def json_is_object(document: str) -> Column:
-    """Whether a variant is a JSON object; nothing else converts to a struct."""
-    return F.try_variant_get(document, "$", "struct<>").isNotNull()
+    def string(self) -> Column:
+        """A JSON string; null for a value of any other type."""
+        return F.when(self._json_type() == "STRING", self._as("string"))
 
+    def number(self, data_type: str = "double") -> Column:
+        """A JSON number; null for a value of any other type, also for ``"1.5"``."""
+        return F.when(~self._json_type().isin("STRING", "BOOLEAN"), self._as(data_type))
 
-def json_string(document: str, path: str) -> Column:
-    """The JSON string at ``path``; null for a value of any other type."""
-    kind = F.schema_of_variant(json_value(document, path))
-    return F.when(kind == "STRING", F.try_variant_get(document, path, "string"))
 
+# The value that ``with_document`` parses.
+DOCUMENT = Json("document", "$[0]")
 
-def json_number(document: str, path: str, data_type: str = "double") -> Column:
-    """The JSON number at ``path``; null for a value of any other type, also for ``"1.5"``."""
-    kind = F.schema_of_variant(json_value(document, path))
-    return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(document, path, data_type))
+
+def with_document(rows: DataFrame, text: str, root: str) -> DataFrame:
+    """Parse ``text`` for access through DOCUMENT.
+
+    The added column ``document`` is null unless the text is one well-formed OBJECT or ARRAY.
+    """
+    # JSON allows a key to be repeated, and the last value counts. Spark only follows that rule
+    # through this session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    # Spark's parser stops after the first value and would accept anything that trails it. Parsing
+    # "[text, seal]" and finding the seal in second place proves that the text is a single value.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    has_root = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(root)
+    intact = F.try_variant_get("document", "$[1]", "bigint") == seal
+    parsed = rows.withColumn("document", F.when(has_root, F.try_parse_json(sealed)))
+    return parsed.withColumn("document", F.when(intact, F.col("document")))

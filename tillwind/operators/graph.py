@@ -83,42 +83,44 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     ``edges`` has one row per source and target, with a positive ``weight``. A node without
     outgoing edges shares its score among all nodes. Each step is one join and one aggregation.
     """
-    transitions = _transitions(checkpointed(edges))
-    scores = transitions.groupBy(F.col("target").alias("node")).agg(F.sum("even").alias("score"))
+    edges = checkpointed(edges)
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    nodes = checkpointed(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    count, lowest, highest = nodes.agg(F.count("*"), F.min("node"), F.max("node")).first()
+    if not count:
+        return nodes.selectExpr("node", "0D AS score")
+    pool = lowest - 1 if lowest > -(2**63) else highest + 1
+    transitions = _transitions(edges, nodes, count, pool)
+
+    scores = transitions.groupBy("target").agg(F.sum("even"))
     inflow = F.sum(damping * F.col("score") * F.col("share") + (1 - damping) * F.col("even"))
     for step in range(steps):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpointed(scores)
-        flows = transitions.join(scores.hint("shuffle_hash"), F.expr("source <=> node"))
-        scores = flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("score"))
-    return scores.where(F.col("node").isNotNull())
+        flows = transitions.join(scores.toDF("source", "score").hint("shuffle_hash"), "source")
+        scores = flows.groupBy("target").agg(inflow)
+    return scores.toDF("node", "score").where(F.col("node") != pool)
 
 
-def _transitions(edges: DataFrame) -> DataFrame:
+def _transitions(edges: DataFrame, nodes: DataFrame, count: int, pool: int) -> DataFrame:
     """The ``share`` of its source's score and the ``even`` share of all scores on each edge.
 
-    An extra node with a null id mirrors the summed score of all dead ends and hands it out evenly.
-    That spares every step a separate pass to add them up.
+    The extra node ``pool`` mirrors the summed score of all dead ends and hands it out evenly. That
+    spares every step a separate pass to add them up.
     """
-    ends = edges.select(
-        F.inline(F.expr("array(struct(source AS node, weight), struct(target AS node, 0 AS weight))"))
-    )
-    nodes = checkpointed(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    even = F.lit(1 / max(nodes.count(), 1))
-    pool = F.lit(None).cast("bigint")
-
+    pool_id, even, zero = F.lit(pool), F.lit(1 / count), F.lit(0.0)
     weighted = lookup(edges, nodes.toDF("source", "outgoing"), ["source"]).selectExpr(
         "source", "target", "weight / outgoing AS share", "0D AS even"
     )
-    direct = weighted.union(nodes.select(pool, "node", even, even))
-    dead_ends = nodes.where("outgoing = 0").select(F.col("node").alias("target"))
-    # The empty loop keeps the extra node alive in a graph without dead ends.
-    empty_loop = edges.sparkSession.range(1).select(pool, pool, F.lit(0.0), F.lit(0.0))
+    direct = weighted.union(nodes.select(pool_id, "node", even, even))
+    dead_ends = nodes.where("outgoing IS NULL").select(F.col("node").alias("target"))
+    # The empty loop keeps the pool alive in a graph without dead ends.
+    empty_loop = edges.sparkSession.range(1, numPartitions=1).select(pool_id, pool_id, zero, zero)
     mirrored = (
         lookup(direct, dead_ends, ["target"], "left_semi", skewed_like=edges)
         .select(*direct.columns)
         .union(empty_loop)
         .groupBy("source")
-        .agg(pool, F.sum("share"), F.sum("even"))
+        .agg(pool_id, F.sum("share"), F.sum("even"))
     )
     return checkpointed(direct.union(mirrored))

@@ -6,6 +6,7 @@ and only one summary per slice is needed to link it to those before it.
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,6 @@ from tillwind.sources.workspace import checkpointed
 
 SLICE = "_slice"
 
-# monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
-
 
 def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add SLICE, a number that never falls along ``order``, and partition the rows by it.
@@ -26,29 +24,31 @@ def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _earlier_totals(sliced: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """For each slice, the sums over the slices before it, and as ``all_<name>`` over all slices.
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, which counts from 1 along ``order`` without gaps."""
+    return number_slices(range_slices(rows, order).sortWithinPartitions(*order))
 
-    There is at most one row per shuffle partition, so the result is safe to broadcast.
-    """
-    sums = sliced.groupBy(SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    so_far = Window.orderBy(SLICE)
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sums.select(
-        SLICE,
-        *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in values),
-        *(F.sum(name).over(overall).alias(f"all_{name}") for name in values),
-    )
 
+def number_slices(sliced: DataFrame) -> DataFrame:
+    """Replace SLICE by ``position``, which counts through the slices in ascending order.
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, which counts from 1 along ``order`` without gaps."""
-    sliced = checkpointed(range_slices(rows, order).sortWithinPartitions(*order))
-    earlier = _earlier_totals(sliced, {"position": F.lit(1)})
+    Each slice's rows must already lie in order, side by side in one partition. Their line numbers
+    then differ from their positions by one shift per slice, and no row has to move.
+    """
+    lines = checkpointed(sliced).withColumn("_line", F.monotonically_increasing_id())
+    extents = sorted(lines.groupBy(SLICE).agg(F.min("_line"), F.count("*")).collect())
+    shifts, position = [], 1
+    for _, first_line, count in extents:
+        shifts.append(position - first_line)
+        position += count
+    per_slice = sliced.sparkSession.createDataFrame(
+        pa.table({SLICE: [extent[SLICE] for extent in extents], "_shift": shifts}),
+        f"{SLICE} {dict(sliced.dtypes)[SLICE]}, _shift bigint",
+    )
     return (
-        sliced.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
-        .join(F.broadcast(earlier), SLICE)
-        .select(*rows.columns, (F.col("position") + F.col("_place") + 1).alias("position"))
+        lines.join(F.broadcast(per_slice), SLICE)
+        .withColumn("position", F.col("_line") + F.col("_shift"))
+        .drop(SLICE, "_line", "_shift")
     )
 
 
@@ -67,6 +67,21 @@ def running_totals(
     return sliced.join(F.broadcast(earlier), SLICE).withColumns(totals).drop(SLICE)
 
 
+def _earlier_totals(sliced: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """For each slice, the sums over the slices before it, and as ``all_<name>`` over all slices.
+
+    There is at most one row per shuffle partition, so the result is safe to broadcast.
+    """
+    sums = sliced.groupBy(SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    so_far = Window.orderBy(SLICE)
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sums.select(
+        SLICE,
+        *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in values),
+        *(F.sum(name).over(overall).alias(f"all_{name}") for name in values),
+    )
+
+
 def value_spans(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:

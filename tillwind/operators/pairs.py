@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwind.operators.sizing import shuffle_partitions
 from tillwind.operators.skew import lookup, lookup_each
-from tillwind.sources.workspace import checkpointed
+from tillwind.sources.workspace import checkpointed, tabled
 
 # The most rows of one basket that are gathered into an array.
 NARROW_BASKET = 128
@@ -44,41 +44,39 @@ def frequent_pairs(
     would give. An item counts once per basket. Baskets of up to ``narrow_basket`` rows are counted
     directly; for wider ones see ``_count_with_wide``.
     """
-    lines = rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item"))
-    sizes = rows.groupBy(*basket).agg(F.count("*").alias("size"))
+    lines = rows.select(*basket, F.col(item).alias("item"))
+    sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
     all_baskets, widest = sizes.agg(F.count("*"), F.max("size")).first()
 
     if (widest or 0) <= narrow_basket:
-        narrow = _item_arrays(lines)
-        shared = _array_pairs(narrow).groupBy("low", "high").agg(F.count("*").alias("baskets"))
-        items = narrow.select(F.explode("items").alias("item"))
+        shared = _counted(_narrow_pairs(lines, basket))
     else:
-        wide_sizes = sizes.where(F.col("size") > narrow_basket)
-        wide_sizes = checkpointed(wide_sizes.select(F.struct(*basket).alias("basket"), "size"))
-        sized = lookup(lines, wide_sizes, ["basket"])
-        narrow = _item_arrays(sized.where("size IS NULL"))
-        wide = checkpointed(sized.where("size IS NOT NULL").distinct())
-        shared = _count_with_wide(_array_pairs(narrow), wide, min_baskets, narrow_basket)
-        items = narrow.select(F.explode("items").alias("item")).union(wide.select("item"))
-
-    own = items.groupBy("item").count()
+        # As one struct, the key also matches where a part of it is null.
+        key = F.struct(*basket).alias("basket")
+        wide_sizes = tabled(sizes.where(F.col("size") > narrow_basket).select(key, "size"))
+        sized = lookup(lines.select("*", key), wide_sizes, ["basket"])
+        wide = tabled(sized.where("size IS NOT NULL").select("basket", "size", "item").distinct())
+        narrow_pairs = _narrow_pairs(sized.where("size IS NULL"), basket)
+        shared = _count_with_wide(narrow_pairs, wide, min_baskets, narrow_basket)
+
     frequent = checkpointed(shared.where(F.col("baskets") >= min_baskets))
+    own = frequent.where("low = high").select("low", "baskets")
     ends = {end: own.toDF(end, f"{end}_baskets") for end in ("low", "high")}
     by_chance = F.col("low_baskets").cast("double") * F.col("high_baskets") / all_baskets
-    return lookup_each(frequent, ends).select(
+    return lookup_each(frequent.where("low < high"), ends).select(
         "low", "high", "baskets", (F.col("baskets") / by_chance).alias("lift")
     )
 
 
-def _item_arrays(lines: DataFrame) -> DataFrame:
-    """The sorted distinct ``items`` of baskets that are known to be narrow."""
-    items = F.sort_array(F.collect_set("item")).alias("items")
-    return checkpointed(lines.groupBy("basket").agg(items).select("items"))
+def _narrow_pairs(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The pairs in baskets known to be narrow. An item paired with itself gives its own count."""
+    baskets = lines.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    lows = baskets.select("items", F.posexplode("items").alias("place", "low"))
+    return lows.selectExpr("low", "explode(slice(items, place + 1, size(items))) AS high")
 
 
-def _array_pairs(baskets: DataFrame) -> DataFrame:
-    lows = baskets.select("items", F.posexplode("items").alias("place", "low"))
-    return lows.selectExpr("low", "explode(slice(items, place + 2, size(items))) AS high")
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("low", "high").agg(F.count("*").alias("baskets"))
 
 
 def _count_with_wide(
@@ -93,17 +91,14 @@ def _count_with_wide(
     """
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = wide.withColumn("rank", F.row_number().over(largest_first))
-    aside = checkpointed(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
+    aside = tabled(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
     kept = wide.join(aside, ["basket", "item"], "left_anti")
     wide_pairs = ordered_pairs(kept, "basket", "item", F.ceil(F.col("size") / block_size))
-    found = checkpointed(
-        narrow_pairs.union(wide_pairs.select("low", "high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("baskets"))
-    )
+    itself = wide.select("item", "item")
+    found = tabled(_counted(narrow_pairs.union(wide_pairs.select("low", "high")).union(itself)))
 
     def shared_aside(own: str, other: str) -> DataFrame:
-        probes = lookup(found, aside.withColumnRenamed("item", own), [own], "inner")
+        probes = lookup(found.where("low < high"), aside.toDF("basket", own), [own], "inner")
         members = wide.select("basket", F.col("item").alias(other))
         return probes.join(members, ["basket", other], "left_semi").select("low", "high", "basket")
 

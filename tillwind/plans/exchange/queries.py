@@ -30,7 +30,7 @@ _FILES_OF: dict[Parser, str] = {
 
 
 def _parse(spark: SparkSession, data_dir: str, parser: Parser) -> DataFrame:
-    return parser(read_table(spark, data_dir, "exchange_files").where(_FILES_OF[parser]))
+    return parser(spread(read_table(spark, data_dir, "exchange_files").where(_FILES_OF[parser])))
 
 
 def _import(spark: SparkSession, data_dir: str, parser: Parser) -> DataFrame:

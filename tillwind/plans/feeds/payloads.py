@@ -11,14 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.functions.json_values import (
-    OBJECT,
-    json_is_absent,
-    json_number,
-    json_string,
-    json_value,
-    with_document,
-)
+from tillwind.functions.json_values import DOCUMENT, OBJECT, with_document
 from tillwind.functions.text import LOOSE_TIME_SHAPE, parse_as
 from tillwind.functions.times import midnight_of, minute_of
 from tillwind.sources.catalog import MAX_TEXT_LENGTH
@@ -84,14 +77,15 @@ def judge_quotes(responses: DataFrame, currencies: Sequence[str] = TRACKED_CURRE
     The outcome is ``bad_json`` unless the body is a JSON object, ``skipped`` if it has no quotes,
     and ``bad_quote`` unless every wanted pair has a number as its start rate.
     """
+    quotes = DOCUMENT["quotes"]
     rates = {
-        f"rate_{place}": json_number("document", f"$.quotes['{BASE_CURRENCY}{code}'].start_rate")
+        f"rate_{place}": quotes[BASE_CURRENCY + code]["start_rate"].number()
         for place, code in enumerate(currencies)
     }
     outcome = (
         F.when(F.isnull("document"), "bad_json")
         .when(~_any_null(list(rates)), LOADED)
-        .when(json_is_absent("document", "$.quotes"), SKIPPED)
+        .when(quotes.is_null_or_missing(), SKIPPED)
         .otherwise("bad_quote")
     )
     day = midnight_of("request_date").alias("currency_date")
@@ -110,38 +104,40 @@ def judge_forecasts(responses: DataFrame, days: int = FORECAST_DAYS) -> DataFram
     ``bad_value`` (a needed value is missing, of the wrong type or no real date) and ``too_long``.
     """
     check_days(days)
-    text, number = partial(json_string, "document"), partial(json_number, "document")
-    local_time = parse_as(text("$.location.localtime"), "timestamp_ntz", LOOSE_TIME_SHAPE)
+    location, entries = DOCUMENT["location"], DOCUMENT["forecast"]["forecastday"]
     reading = {
-        "city": text("$.location.name"),
-        "country": text("$.location.country"),
-        "local_time": local_time,
-        "current_temp_c": number("$.current.temp_c"),
+        "city": location["name"].string(),
+        "country": location["country"].string(),
+        "local_time": location["localtime"].string(),
+        "current_temp_c": DOCUMENT["current"]["temp_c"].number(),
     }
     values, rows = dict(reading), []
+    times = {"local_time": parse_as(F.col("local_time"), "timestamp_ntz", LOOSE_TIME_SHAPE)}
     for index in range(days):
-        path = f"$.forecast.forecastday[{index}]"
-        entry = {
-            "forecast_date": parse_as(text(f"{path}.date"), "date"),
-            "forecast_temp_c": number(f"{path}.day.maxtemp_c"),
-            "wind_speed_kph": number(f"{path}.day.maxwind_kph"),
-            "condition": text(f"{path}.day.condition.text"),
+        day = entries[index]["day"]
+        forecast = {
+            "forecast_date": entries[index]["date"].string(),
+            "forecast_temp_c": day["maxtemp_c"].number(),
+            "wind_speed_kph": day["maxwind_kph"].number(),
+            "condition": day["condition"]["text"].string(),
         }
-        values |= {f"{name}_{index}": value for name, value in entry.items()}
-        own = (f"{name}_{index} AS {name}" for name in entry)
+        values |= {f"{name}_{index}": value for name, value in forecast.items()}
+        times[f"forecast_date_{index}"] = parse_as(F.col(f"forecast_date_{index}"), "date")
+        own = (f"{name}_{index} AS {name}" for name in forecast)
         rows.append(F.expr(f"struct({index} AS day_index, {', '.join([*reading, *own])})"))
 
     texts = ["city", "country", *(f"condition_{index}" for index in range(days))]
-    last_entry = json_value("document", f"$.forecast.forecastday[{days - 1}]")
+    incomplete = F.when(entries[days - 1].exists(), "bad_value").otherwise("short_forecast")
     outcome = (
         F.when(F.isnull("document"), "bad_json")
-        .when(_any_null(list(values)), F.nvl2(last_entry, F.lit("bad_value"), F.lit("short_forecast")))
+        .when(_any_null(list(values)), incomplete)
         .when(F.greatest(*map(F.length, texts)) > MAX_TEXT_LENGTH, "too_long")
         .otherwise(LOADED)
     )
     parsed = (
         with_document(responses, "body", OBJECT)
         .withColumns(values)
+        .withColumns(times)
         .withColumn("local_time", minute_of(F.col("local_time")))
     )
     return _with_verdict(parsed, responses.columns, outcome, F.array(*rows))

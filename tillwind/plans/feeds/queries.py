@@ -23,7 +23,7 @@ from tillwind.sources import yaml_files
 from tillwind.sources.catalog import SCHEMAS, read_table
 from tillwind.sources.database import session_database
 from tillwind.sources.services import Service
-from tillwind.sources.tables import AppendTable
+from tillwind.sources.tables import COPIED_LOAD, AppendTable
 from tillwind.sources.workspace import work_folder
 
 FIRST_RUN_DAY = date(2025, 1, 1)
@@ -38,16 +38,24 @@ def _listed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_lists.additions(read_table(spark, data_dir, "city_list_edits"))
 
 
-def _copy_targets(spark: SparkSession, data_dir: str, folder: str) -> list[AppendTable]:
-    copies = (partial(AppendTable.copy_of, spark, data_dir, feed.target, folder) for feed in FEEDS)
-    return side_by_side(*copies)
+def _judge_and_copy(
+    spark: SparkSession, data_dir: str, folder: str, feed: Feed
+) -> tuple[Delivery, AppendTable]:
+    """A feed's judged responses, and a copy of its stored table in ``folder`` to load them into."""
+    delivery = _delivery(spark, data_dir, feed)
+    copy = partial(AppendTable.copy_of, spark, data_dir, feed.target, folder)
+    target, _ = side_by_side(copy, lambda: delivery.judged)
+    return delivery, target
+
+
+def _both_loads(spark: SparkSession, data_dir: str, folder: str) -> list[tuple]:
+    return side_by_side(*(partial(_judge_and_copy, spark, data_dir, folder, f) for f in FEEDS))
 
 
 def _ingest_whole_runs(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder = work_folder(spark)
-    target = AppendTable.copy_of(spark, data_dir, feed.target, folder)
     report = ingest.failed_runs_table(spark, f"{folder}/failed_runs")
-    return ingest.load_whole_runs(_delivery(spark, data_dir, feed), target, report)
+    return ingest.load_whole_runs(*_judge_and_copy(spark, data_dir, folder, feed), report)
 
 
 def currency_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +74,19 @@ def feeds_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def feeds_ingest_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all outstanding runs of both feeds, and return the load log."""
-    folder = work_folder(spark)
-    deliveries = (_delivery(spark, data_dir, feed) for feed in FEEDS)
-    loads = list(zip(deliveries, _copy_targets(spark, data_dir, folder), strict=True))
+def feeds_ingest_catchup(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Load all outstanding runs of both feeds and return the log; the same ``folder`` resumes."""
+    folder = folder or work_folder(spark)
+    loads = _both_loads(spark, data_dir, folder)
     return ingest.catch_up(loads, ingest.load_log_table(spark, f"{folder}/load_log"))
 
 
 def feeds_ingest_chained_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Execute the nightly rates-then-weather load twice, and count both tables' rows per day."""
-    tables = _copy_targets(spark, data_dir, work_folder(spark))
-    load = ingest.ChainedLoad.validate(*(_delivery(spark, data_dir, feed) for feed in FEEDS))
+    deliveries, tables = zip(*_both_loads(spark, data_dir, work_folder(spark)), strict=True)
+    load = ingest.ChainedLoad.validate(*deliveries)
     load.execute(*tables)
     load.execute(*tables)
 
@@ -89,7 +98,7 @@ def feeds_ingest_chained_twice(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(added).alias("added"),
         )
         for feed, table, day in zip(FEEDS, tables, ("currency_date", "forecast_date"), strict=True)
-        for rows, added in ((table.read_load("stored"), False), (table.read("stored"), True))
+        for rows, added in ((table.read_load(COPIED_LOAD), False), (table.read(COPIED_LOAD), True))
     )
     return (
         reduce(DataFrame.union, parts)

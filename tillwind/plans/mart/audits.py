@@ -89,7 +89,8 @@ def orphan_keys(star: Star) -> DataFrame:
     """The referring values, null included, that find no dimension row, and how often they occur."""
     homes = star.customers.selectExpr("'customer_city' AS link", "'d_cities' AS dimension", "city_id")
     usage = _key_usage(star.orders).union(homes.groupBy(*homes.columns).count())
-    orphans = usage.join(_dimension_ids(star), ["dimension", "id"], "left_anti")
+    # Spark would move an anti join below the counting, and shuffle every order by its hot keys.
+    orphans = usage.join(_dimension_ids(star), ["dimension", "id"], "left").where("copies IS NULL")
     return orphans.selectExpr("link", "id AS missing_id", "count AS row_count")
 
 

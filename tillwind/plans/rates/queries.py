@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwind.plans.feeds.ingest import Delivery, quarantine_table
 from tillwind.plans.feeds.payloads import CURRENCY
 from tillwind.plans.rates import gate, series, upkeep
+from tillwind.session import side_by_side
 from tillwind.sources.catalog import SCHEMAS, read_table, table_path
 from tillwind.sources.tables import AppendTable
 from tillwind.sources.workspace import work_folder
@@ -92,7 +93,7 @@ def rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the stored rates by day and currency, merge the landed quotes in, and return it all."""
     folder = work_folder(spark)
     target = upkeep.keyed_table(spark, f"{folder}/keyed_rates")
-    upkeep.build_keyed(_rates(spark, data_dir), target)
     quotes = Delivery(CURRENCY, read_table(spark, data_dir, CURRENCY.source))
+    side_by_side(lambda: upkeep.build_keyed(_rates(spark, data_dir), target), lambda: quotes.judged)
     upkeep.upsert(quotes, target, quarantine_table(spark, f"{folder}/quarantine", CURRENCY))
     return target.read().drop(target.partition)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwind.operators.ordering import number_rows
 from tillwind.operators.skew import lookup
-from tillwind.sources.workspace import checkpointed
+from tillwind.sources.workspace import checkpointed, tabled
 
 # The best sellers that describe a customer's taste. Every product can still be recommended.
 MARKER_PRODUCTS = 512
@@ -96,7 +96,7 @@ def _taste_groups(owned: DataFrame, products: DataFrame) -> DataFrame:
             taste = np.where(bought.any(axis=1), (bought @ leanings).argmax(axis=1), _NO_TASTE)
             yield batch.drop_columns("markers").append_column("taste", pa.array(taste, pa.int32()))
 
-    return checkpointed(baskets.mapInArrow(assign, "customer_id bigint, owned bigint, taste int"))
+    return tabled(baskets.mapInArrow(assign, "customer_id bigint, owned bigint, taste int"))
 
 
 def _indicators(markers: pa.ListArray) -> np.ndarray:

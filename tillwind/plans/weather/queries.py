@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwind.plans.feeds.ingest import Delivery, quarantine_table
 from tillwind.plans.feeds.payloads import WEATHER
 from tillwind.plans.weather import forecasts, readings
+from tillwind.session import side_by_side
 from tillwind.sources.catalog import read_table
 from tillwind.sources.workspace import work_folder
 
@@ -48,7 +49,8 @@ def weather_latest_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFr
     folder = work_folder(spark)
     target = forecasts.latest_table(spark, f"{folder}/latest_forecasts")
     quarantine = quarantine_table(spark, f"{folder}/quarantine", WEATHER)
-    forecasts.build_latest(_weather(spark, data_dir), target)
+    stored = _weather(spark, data_dir)
     landed = Delivery(WEATHER, read_table(spark, data_dir, WEATHER.source))
+    side_by_side(lambda: forecasts.build_latest(stored, target), lambda: landed.judged)
     forecasts.upsert_latest(landed, target, quarantine)
     return target.read().drop("source_id", "day_index", target.partition)

@@ -7,12 +7,12 @@ backslash is an ordinary character.
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwind.functions.text import TYPE_SHAPES, parse_as
-from tillwind.operators.skew import lookup
+from tillwind.operators.ordering import SLICE, number_slices
 from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
 
 # A file with quoted line breaks cannot be split, so its size bounds the work of one reading task.
@@ -62,23 +62,16 @@ def write_sorted_csv(rows: DataFrame, path: str, by: Sequence[str]) -> None:
         raise ValueError(f"cannot sort by {unknown}: the columns are {rows.columns}")
     order = [rows[name].asc_nulls_last() for name in by]
     # The tie-break lets the rows of a very frequent value fill several files.
-    spread_ties = F.xxhash64(*rows.columns, F.spark_partition_id())
-    write_csv(rows.withColumn("_tie", spread_ties).orderBy(*order, "_tie").drop("_tie"), path)
+    tied = rows.withColumn("_tie", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    ranges = tied.repartitionByRange(*order, "_tie").drop("_tie")
+    write_csv(ranges.sortWithinPartitions(*order), path)
 
 
 def read_sorted_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back an export with ``sort_position``: each row's place in the files, from 1."""
     rows = read_csv(spark, path, schema)
-    lines = rows.withColumn("_file", F.col("_metadata.file_name"))
-    # One row per file, which is no more than the listing that Spark already holds in memory.
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = F.sum("count").over(earlier_files) - F.col("count")
-    offsets = lines.groupBy("_file").count().select("_file", earlier.alias("_earlier"))
-    place = F.row_number().over(Window.partitionBy("_file").orderBy("_line"))
-    placed = lines.withColumn("_line", F.monotonically_increasing_id()).withColumn("_place", place)
-    return lookup(placed, offsets, ["_file"], "inner", skewed_like=lines).select(
-        (F.col("_earlier") + F.col("_place")).alias("sort_position"), *rows.columns
-    )
+    numbered = number_slices(rows.withColumn(SLICE, F.col("_metadata.file_name")))
+    return numbered.select(F.col("position").alias("sort_position"), *rows.columns)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -88,7 +81,8 @@ def split_records(files: DataFrame) -> DataFrame:
     number of fields than the header, or if the file ends inside its quotes.
     """
     text = F.ltrim("file_text", F.lit("\N{BYTE ORDER MARK}"))
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    with_quotes = F.when(F.col("file_text").contains('"'), F.regexp_extract_all(text, F.lit(_RECORD)))
+    lines = F.array_remove(with_quotes.otherwise(F.split(text, r"\r?\n")), "")
     record = F.col("record")
     cut_off = record.contains('"') & record.rlike(_CUT_OFF_RECORD)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwind.functions.json_values import ARRAY, json_number, json_string, with_document
+from tillwind.functions.json_values import ARRAY, DOCUMENT, Json, with_document
 from tillwind.functions.numbers import is_finite
 from tillwind.functions.text import parse_as
 from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
@@ -16,6 +16,9 @@ from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
 # An array is read in one piece, so a file is closed once it has reached this size.
 BYTES_PER_FILE = 32 << 20
 
+# The array element in a row of ``split_items``.
+ITEM = Json("item")
+
 
 def write_json(rows: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
     """Export rows as files that each hold one array of objects, replacing an earlier export.
@@ -55,24 +58,19 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def split_items(files: DataFrame) -> DataFrame:
-    """One row per array element, as the variant ``item``; any other file is rejected whole."""
+    """One row per array element, for access through ITEM; any other file is rejected whole."""
+    items = F.posexplode_outer(DOCUMENT.elements()).alias("item_index", "item")
     return (
         with_document(files, "file_text", ARRAY)
-        .selectExpr("*", "CASE WHEN document IS NULL THEN 'not_a_list' END AS rejection")
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "rejection",
-            "posexplode_outer(CAST(document AS array<variant>)) AS (item_index, item)",
-        )
+        .withColumn("rejection", F.when(F.isnull("document"), "not_a_list"))
+        .select("file_id", "file_name", "rejection", items)
         .where("item_index IS NOT NULL OR rejection IS NOT NULL")
         .select(*RECORD_COLUMNS, "item")
     )
 
 
 def item_member(name: str, data_type: str) -> Column:
-    """A member of ``item`` as text, a date, a time or a number; null if it is anything else."""
-    path = f"$['{name}']"
+    """A member of ITEM as text, a date, a time or a number; null if it is anything else."""
     if data_type in ("string", "date", "timestamp_ntz"):
-        return parse_as(json_string("item", path), data_type)
-    return json_number("item", path, data_type)
+        return parse_as(ITEM[name].string(), data_type)
+    return ITEM[name].number(data_type)

@@ -17,6 +17,8 @@ from tillwind.sources.catalog import SCHEMAS, read_table
 from tillwind.sources.folders import Folder
 from tillwind.sources.workspace import checkpointed
 
+COPIED_LOAD = "copied"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -73,9 +75,10 @@ class AppendTable(_Table):
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, name: str, folder: str) -> "AppendTable":
-        """Copy a table of a data folder into ``folder``, to load into it without touching it."""
+        """Copy a table of a data folder into ``folder`` once, to load into it and spare the original."""
         table = cls(spark, f"{folder}/{name}", SCHEMAS[name])
-        table.append(read_table(spark, data_dir, name), load="stored")
+        if COPIED_LOAD not in table.loads():
+            table.append(read_table(spark, data_dir, name), COPIED_LOAD)
         return table
 
     def loads(self) -> list[str]:

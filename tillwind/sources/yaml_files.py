@@ -18,7 +18,7 @@ ITEMS_PER_FILE = 100_000
 # Characters that JSON leaves as they are, but that YAML forbids or takes for line breaks.
 _ESCAPED_IN_YAML = [*range(0x7F, 0xA0), 0x2028, 0x2029, 0xFEFF, 0xFFFE, 0xFFFF]
 
-_STRING_TAG = "tag:yaml.org,2002:str"
+_STRING_TAGS = {"tag:yaml.org,2002:str", "!"}
 _NULLS = {"", "~", "null", "Null", "NULL"}
 _RESOLVER = yaml.resolver.Resolver()
 _ITEM_SCHEMA = pa.schema(
@@ -139,7 +139,7 @@ def _children(events: Iterator[yaml.Event], anchors: dict) -> Iterator[tuple[yam
 def _content(event: yaml.Event, children: list) -> dict:
     if isinstance(event, yaml.ScalarEvent):
         tag = event.tag or _RESOLVER.resolve(yaml.ScalarNode, event.value, event.implicit)
-        return {"text": event.value if tag == _STRING_TAG else None, "members": {"": _text(event)}}
+        return {"text": event.value if tag in _STRING_TAGS else None, "members": {"": _text(event)}}
     texts = [_text(child) for child, _ in children if isinstance(event, yaml.MappingStartEvent)]
     return {"members": {key: value for key, value in batched(texts, 2) if key}}
 
