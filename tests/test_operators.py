@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs in which one key holds much of the data."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations, groupby, pairwise
@@ -32,7 +33,8 @@ def skewed(spark):
 def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, skewed, how):
     table = frame(spark, [(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key bigint, name string")
     joined = lookup(skewed, table, ["key"], how)
-    assert "Broadcast" not in physical_plan(joined)
+    sides_shuffled = re.findall(rf"hashpartitioning\(key#\w+, {SALT}#", physical_plan(joined))
+    assert len(sides_shuffled) == 2
     assert bag(joined) == bag(skewed.join(table, "key", how))
 
 

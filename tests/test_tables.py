@@ -39,6 +39,16 @@ def test_an_uncommitted_load_is_invisible_and_a_repeated_one_replaces_itself(spa
     assert bag(table.read()) == bag([(1, 0), (3, 0)])
 
 
+def test_ids_continue_without_rereading_old_loads(spark, tmp_path):
+    table, one_row = AppendTable(spark, str(tmp_path), "id bigint"), spark.sql("SELECT 1 AS position")
+    table.append(frame(spark, [(-9,), (-5,)], "id bigint"), "old")
+    assert table.append_with_ids(one_row).collect() == [(-4,)]
+    for file in (tmp_path / "load=old").glob("*.parquet"):
+        # Deliberately corrupted for the test: reading this load again would fail.
+        file.write_bytes(b"unreadable")
+    assert table.append_with_ids(one_row).collect() == [(-3,)]
+
+
 def test_rows_outside_any_load_are_not_passed_over_silently(spark, tmp_path):
     frame(spark, [(1, 1)], COUNTS).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="no table of loads"):

@@ -74,7 +74,7 @@ def with_document(rows: DataFrame, text: str, root: str) -> DataFrame:
     # "[text, seal]" and finding the seal in second place proves that the text is a single value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    has_root = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(root)
+    has_root = F.btrim(text, F.lit(_WHITE_SPACE)).startswith(root)
     intact = F.try_variant_get("document", "$[1]", "bigint") == seal
     parsed = rows.withColumn("document", F.when(has_root, F.try_parse_json(sealed)))
     return parsed.withColumn("document", F.when(intact, F.col("document")))

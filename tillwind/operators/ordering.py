@@ -1,16 +1,15 @@
 """Work that follows a total order, without a window over all rows or over all rows of a key.
 
 Rows are cut into ranges of about equal size, called slices. Each slice is worked through alone,
-and only one summary per slice is needed to link it to those before it.
+and only one summary row per slice is collected or broadcast to link it to those before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwind.sources.workspace import checkpointed
+from tillwind.sources.workspace import checkpointed, small_table
 
 SLICE = "_slice"
 
@@ -38,15 +37,12 @@ def number_slices(sliced: DataFrame) -> DataFrame:
     lines = checkpointed(sliced).withColumn("_line", F.monotonically_increasing_id())
     extents = sorted(lines.groupBy(SLICE).agg(F.min("_line"), F.count("*")).collect())
     shifts, position = [], 1
-    for _, first_line, count in extents:
-        shifts.append(position - first_line)
+    for name, first_line, count in extents:
+        shifts.append((name, position - first_line))
         position += count
-    per_slice = sliced.sparkSession.createDataFrame(
-        pa.table({SLICE: [extent[SLICE] for extent in extents], "_shift": shifts}),
-        f"{SLICE} {dict(sliced.dtypes)[SLICE]}, _shift bigint",
-    )
+    schema = f"{SLICE} {dict(sliced.dtypes)[SLICE]}, _shift bigint"
     return (
-        lines.join(F.broadcast(per_slice), SLICE)
+        lines.join(F.broadcast(small_table(sliced.sparkSession, shifts, schema)), SLICE)
         .withColumn("position", F.col("_line") + F.col("_shift"))
         .drop(SLICE, "_line", "_shift")
     )
@@ -61,24 +57,18 @@ def running_totals(
     not be null.
     """
     sliced = checkpointed(range_slices(rows, order))
-    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(name) + F.sum(value).over(so_far) for name, value in values.items()}
-    earlier = _earlier_totals(sliced, values)
-    return sliced.join(F.broadcast(earlier), SLICE).withColumns(totals).drop(SLICE)
-
-
-def _earlier_totals(sliced: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """For each slice, the sums over the slices before it, and as ``all_<name>`` over all slices.
-
-    There is at most one row per shuffle partition, so the result is safe to broadcast.
-    """
     sums = sliced.groupBy(SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    so_far = Window.orderBy(SLICE)
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sums.select(
-        SLICE,
-        *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in values),
-        *(F.sum(name).over(overall).alias(f"all_{name}") for name in values),
+    starts, reached = [], dict.fromkeys(values, 0)
+    for row in sorted(sums.collect()):
+        starts.append((row[SLICE], *reached.values()))
+        reached = {name: total + row[name] for name, total in reached.items()}
+
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.join(F.broadcast(small_table(rows.sparkSession, starts, sums.schema.toDDL())), SLICE)
+        .withColumns({name: F.col(name) + F.sum(values[name]).over(so_far) for name in values})
+        .withColumns({f"all_{name}": F.lit(total) for name, total in reached.items()})
+        .drop(SLICE)
     )
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.sizing import fits_broadcast, shuffle_partitions
+from tillwind.sources.workspace import small_table
 
 SALT = "_salt"
 
@@ -33,13 +34,20 @@ def salt_hot_keys(
     The salt depends on a row's content and input partition but not on row order, so a retried
     task sends every row where it went the first time, and exact copies are still split up.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"keys are matched by hash, so {keys} need the same types on both sides")
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
-    by_hash = ", ".join(f"{key_hash}L, {pieces}L" for key_hash, pieces in hot.items())
-    pieces = F.coalesce(F.expr(f"map({by_hash})")[F.xxhash64(*keys)], F.lit(1))
+    pieces = small_table(rows.sparkSession, list(hot.items()), "_key_hash bigint, _pieces bigint")
+    count = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.join(F.broadcast(pieces), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return known.select(*side.columns, salt.alias(SALT))
+
     return (
-        rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)),
-        table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count)),
+        salted(table, F.explode(F.sequence(F.lit(0), count - 1))),
     )
 
 

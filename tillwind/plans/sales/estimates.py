@@ -12,8 +12,15 @@ from tillwind.sources.tables import AppendTable
 # 2^14 registers give distinct counts a standard error of 0.8% in at most 16 kB.
 _REGISTER_BITS = 14
 
-# A quantile is off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 2_000
+# With this size, a quantile is off by less than 0.07% of the rows in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 4096
+
+_TASKS_PER_MERGE = 1024
+
+
+def _task_block() -> Column:
+    """A grouping key for merging large sketches in two levels, so that no task receives them all."""
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE} AS task_block")
 
 
 def _buyer_sketches(orders: DataFrame, *keys: Column | str) -> DataFrame:
@@ -66,12 +73,19 @@ def trailing_buyers(summaries: DataFrame, days: int = 31) -> DataFrame:
 
 def cost_quantiles(orders: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order line costs per city."""
-    quantiles = F.percentile_approx("costs", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    cents = (F.col("costs") * 100).cast("bigint")
+    quantiles = (
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, 0.{percent}D) * 0.01 AS decimal(18,2))"
+        f" AS p{percent}"
+        for percent in (50, 90, 99)
+    )
     return (
         orders.where("costs IS NOT NULL")
+        .groupBy("city_id", _task_block())
+        .agg(F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("city_id")
-        .agg(F.count("*").alias("order_rows"), quantiles.alias("q"))
-        .selectExpr("city_id", "order_rows", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .selectExpr("city_id", "kll_sketch_get_n_bigint(sketch) AS order_rows", *quantiles)
     )
 
 
@@ -86,14 +100,17 @@ def dominant_keys(
     halfway between the two bounds.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    tops = (
-        F.expr(f"struct('{name}' AS key_column, approx_top_k({name}, {listed}, {tracked}) AS top)")
-        for name in columns
-    )
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
     return (
-        orders.agg(F.count("*").alias("all_rows"), F.array(*tops).alias("tops"))
-        .selectExpr("all_rows", "inline(tops)")
-        .selectExpr("all_rows", "key_column", "inline(top)")
+        orders.groupBy(_task_block())
+        .agg(F.count("*").alias("all_rows"), *sketches)
+        .unpivot("all_rows", list(columns), "key_column", "sketch")
+        .groupBy("key_column")
+        .agg(
+            F.sum("all_rows").alias("all_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
+        .selectExpr("all_rows", "key_column", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("all_rows")))
         .selectExpr("key_column", "item AS key_value", "count AS order_rows")
     )

@@ -80,7 +80,7 @@ def split_records(files: DataFrame) -> DataFrame:
     Lines end in LF or CRLF and blank ones are skipped. A record is rejected if it has another
     number of fields than the header, or if the file ends inside its quotes.
     """
-    text = F.ltrim("file_text", F.lit("\N{BYTE ORDER MARK}"))
+    text = F.expr("trim(LEADING '\N{BYTE ORDER MARK}' FROM file_text)")
     with_quotes = F.when(F.col("file_text").contains('"'), F.regexp_extract_all(text, F.lit(_RECORD)))
     lines = F.array_remove(with_quotes.otherwise(F.split(text, r"\r?\n")), "")
     record = F.col("record")

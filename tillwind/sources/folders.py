@@ -44,6 +44,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def any_data_file(self) -> "Folder | None":
+        """One of the files that Spark wrote here, without fetching the names of all."""
+        names = (entry.getPath().getName() for entry in self._store.listStatus(self._path))
+        return next((self / name for name in names if not name.startswith(("_", "."))), None)
+
     def create(self) -> None:
         """Create the folder if it is absent."""
         self._store.mkdirs(self._path)

@@ -5,7 +5,7 @@ replacing. Each table takes one writing job at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,7 @@ from tillwind.sources.workspace import checkpointed
 
 COPIED_LOAD = "copied"
 
+_ID_MARK = "_ids_up_to_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -106,8 +107,22 @@ class AppendTable(_Table):
 
     def append_with_ids(self, numbered: DataFrame, load: str | None = None) -> DataFrame:
         """Append rows whose ``position`` counts from 1, with ids following the highest stored."""
-        highest = self.read(without=load).agg(F.max("id")).first()[0] or 0
-        return self.append(numbered.withColumn("id", F.col("position") + highest), load)
+        ids = F.col("position") + self._highest_id(without=load)
+        return self.append(numbered.withColumn("id", ids), load)
+
+    def _highest_id(self, without: str | None) -> int:
+        """The highest stored id, or 0. Loads are scanned once, and then marked with the answer."""
+        found, unmarked = [], []
+        for folder in (self._load_folder(load) for load in self.loads() if load != without):
+            marks = [name for name in folder.names() if name.startswith(_ID_MARK)]
+            found += [int(mark.removeprefix(_ID_MARK)) for mark in marks]
+            if not marks:
+                unmarked.append(folder)
+        if unmarked and (highest := self._scan(unmarked).agg(F.max("id")).first()[0]) is not None:
+            found.append(highest)
+            for folder in unmarked:
+                (folder / f"{_ID_MARK}{highest}").create()
+        return max(found, default=0)
 
     def _load_folder(self, load: str) -> Folder:
         return self._folder / f"load={load}"
@@ -128,28 +143,38 @@ class PartitionedTable(_Table):
             return self._scan(self._stored(partitions), basePath=self.path)
         return self._scan([self._folder] if self._folder.exists() else [])
 
-    def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``.
 
-        Old rows stay readable until all new ones are computed. Each partition is written by one
-        task, or by several where it is large.
+        Old rows stay readable until all new ones are computed. Rows are first gathered by
+        partition, large ones in several tasks, so that the number of files stays low.
         """
         self.create_if_absent()
-        before = [(folder, folder.names()) for folder in self._stored(partitions)]
-        (
-            self._conform(rows)
-            .hint("rebalance", self.partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.path)
-        )
+        old_files = [(folder, folder.any_data_file()) for folder in self._stored(partitions)]
+        rows = self._conform(rows)
+        if len(partitions) != 1:
+            rows = rows.hint("rebalance", self.partition)
+        self._overwrite(rows, self.partition)
         # A dynamic overwrite passes over partitions that got no rows. Every write names its files
-        # anew, so those are the ones whose files are still the same.
-        for folder, names in before:
-            if folder.names() == names:
+        # anew, so those are the ones that still hold an old file.
+        for folder, old_file in old_files:
+            if old_file and old_file.exists():
                 self._empty().drop(self.partition).write.mode("overwrite").parquet(folder.path)
 
+    def append(self, rows: DataFrame, load: str, sort_by: str) -> None:
+        """Add rows to their partitions, in sorted files under ``load=<name>``.
+
+        Repeating a load replaces it. A table that grows this way declares a column ``load``, and
+        is neither replaced nor merged into.
+        """
+        rows = self._conform(rows.withColumn("load", F.lit(load)))
+        folders = (self.partition, "load")
+        self._overwrite(rows.sortWithinPartitions(*folders, sort_by), *folders)
+
+    def _overwrite(self, rows: DataFrame, *folders: str) -> None:
+        writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
     def merge(
         self,
         changes: DataFrame,

@@ -6,8 +6,12 @@ executors costs only the tasks that were running.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwind.sources.folders import Folder
 
@@ -34,6 +38,13 @@ def work_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows from memory as a DataFrame of known size, which needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once; later reads see the same rows in the same partitions and order."""
     _shared_folder(rows.sparkSession)

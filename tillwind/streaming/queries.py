@@ -94,7 +94,7 @@ def stream_orders_dedup(spark: SparkSession, data_dir: str, folder: str | None =
     lines = orders.order_lines_table(spark, path)
     arrivals = stream_table(spark, data_dir, "f_orders")
     orders.drop_redeliveries(arrivals, lines, runner).awaitTermination()
-    return lines.read()
+    return lines.read().select(*orders.ORDER_LINE)
 
 
 def stream_hourly_city_sales(
