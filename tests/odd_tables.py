@@ -22,7 +22,8 @@ def quote_body(rub=90.5, eur=0.875, **other_pairs) -> str:
 
 def forecast_entry(day="2024-10-06", temp=20.5, wind=12, text="Clear") -> dict:
     """One day of the forecast service's answer."""
-    return {"date": day, "day": {"maxtemp_c": temp, "maxwind_kph": wind, "condition": {"text": text}}}
+    values = {"maxtemp_c": temp, "maxwind_kph": wind, "condition": {"text": text}}
+    return {"date": day, "day": values}
 
 
 def forecast_body(name="Brinmouth", time="2024-10-06 2:15", temp=17.5, entries=None) -> str:
@@ -44,7 +45,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "weather_responses": _with_ids(_forecast_responses(random)),
         "currency_data": _with_ids(_rates(random)),
         "weather_data": _with_ids(_weather(random)),
-        "currency2": _with_ids([("EUR", 2.222, CLOCK_CHANGE)] * 2 + [("R" * 51, 1.0, CLOCK_CHANGE)]),
+        "currency2": _with_ids([(code, 2.222, CLOCK_CHANGE) for code in ("EUR", "EUR", "R" * 51)]),
         "city_list_edits": _with_ids(_edits(random)),
         "exchange_files": _with_ids(_files()),
     }
@@ -89,7 +90,7 @@ def _star(random: Random) -> dict[str, list[tuple]]:
     return {
         "f_orders": orders,
         "d_cities": [*enumerate(NAMES), (None, "Nowhere"), (2, None), (3, "Öster"), (10, None)],
-        "d_products": [(number, random.choice([*names, "x" * 40_000])) for number in [4, *range(12)]],
+        "d_products": [(5, "x" * 40_000), *((n, random.choice(names)) for n in [4, *range(12)])],
         "d_customers": customers + customers[-2:],
     }
 
@@ -167,7 +168,8 @@ def _weather(random: Random) -> list[tuple]:
         day = random.choice([time.date(), time.date() + timedelta(days=1), CLOCK_CHANGE.date()])
         varied = (random.choice(NUMBERS), random.choice(NUMBERS), random.choice(CONDITIONS))
         forecast = random.choice([varied, (math.nan, 30.0, "Clear")])
-        rows += [(city, country, time, random.choice(NUMBERS), day, *forecast)] * random.randint(1, 2)
+        row = (city, country, time, random.choice(NUMBERS), day, *forecast)
+        rows += [row] * random.randint(1, 2)
     return rows
 
 
@@ -184,14 +186,15 @@ def _files() -> list[tuple]:
     record = {"city": "", "localtime": "2024-10-06 02:15", "current_temp_c": 3, "other": [1]}
     wrong = {"city": 1, "localtime": "2024-13-01 00:00", "wind_speed_kph": "4", "condition": None}
     line = 'NA,"a,""b""\r\nc",2024-10-06 02:15,1e1,2024-10-07,n/a,, back\\ '
+    header, mixed = "a,b,c,d,e,f,g,h", json.dumps([record, 5, None, wrong, {}])
     texts = {
-        ("weather", "csv"): ["a,b,c,d,e,f,g,h", f"\r\na,b,c,d,e,f,g,h\r\n{line}\r\n\r\n1,2\n{line},9"],
-        ("weather", "json"): [json.dumps([record, 5, None, wrong, {}]), json.dumps(record), "[{", "[]"],
+        ("weather", "csv"): [header, f"\r\n{header}\r\n{line}\r\n\r\n1,2\n{line},9"],
+        ("weather", "json"): [mixed, json.dumps(record), "[{", "[]"],
         ("rates", "csv"): [
             "date,currency,rate_to_USD\n2024-10-06,001,90\n2024-02-30,EUR ,n/a\n1,2\n",
             'rate_to_USD,note,date\n1.5,"",2024-10-07\n,5" pipe,\n',
         ],
-        ("cities", "yaml"): ["# list\n- 'No'\n- No\n- 2024-01-01\n- [a]\n- ''\n", "[a, 1", "a: [b]"],
+        ("cities", "yaml"): ["# x\n- 'No'\n- No\n- 2024-01-01\n- [a]\n- ''\n", "[a, 1", "a: [b]"],
         ("cities", "json"): ['["No", false, 1207, "1207", null, ["a"], ""]', '["a"] x', "{}"],
     }
     return [

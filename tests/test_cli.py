@@ -27,6 +27,7 @@ def test_the_gate_answers_through_the_exit_status(tmp_path):
         ("refresh-days {data} {out} 2024-10-02 --through 2024-10-03", "buy_date=2024-10-03"),
         ("refresh-late {data} {out} --loaded-before 2024-10-04T05:00", "buy_date=2024-10-02"),
         ("catch-up {data} {out}", "weather_data"),
+        ("stream stream_orders_dedup {data} {out}", "table"),
         ("smoke-load {out}", ""),
         ("query windy_spells {data} --output {out}", ""),
     ],

@@ -7,6 +7,7 @@ import pytest
 from tests.odd_tables import CLOCK_CHANGE
 from tests.support import bag, frame, physical_plan
 from tillwind.plans.exchange.databases import append_valid_rows
+from tillwind.plans.rates.gate import gate
 from tillwind.sources.database import Database, session_database
 
 # Made up for the test.
@@ -56,6 +57,14 @@ def test_a_failed_insert_undoes_the_delete(spark, database):
     assert table_names(database) == ["NUMBERS"]
 
 
+def test_an_existing_table_is_loaded_and_gated_whatever_the_case_of_its_columns(spark, database):
+    columns = '"id" INT, "currency_date" TIMESTAMP, "currency" VARCHAR(50), "rate_USD" FLOAT'
+    database.execute(f"CREATE TABLE rates ({columns})")
+    rows = frame(spark, [(1, CLOCK_CHANGE, "RUB", 90.0)], "currency_data")
+    database.load(rows, "rates", column_types="currency varchar(50)")
+    assert gate(database.read("SELECT * FROM rates")).collect() == [(90.0, None, 90.0, None, 0)]
+
+
 def test_the_password_is_never_shown(spark, database):
     guarded = Database(spark, f"{database.url};password={PASSWORD}", {"password": PASSWORD})
     guarded.load(spark.range(1), "numbers")

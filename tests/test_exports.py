@@ -103,7 +103,7 @@ def test_an_unknown_sort_column_is_refused_before_writing(spark, tmp_path, odd_d
 
 def test_sorted_orders_are_numbered_in_the_order_of_the_files(spark, any_data_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 3000)
-    rows = sorted(queries.orders_sorted_export(spark, any_data_dir).collect(), key=lambda row: row[0])
+    rows = queries.orders_sorted_export(spark, any_data_dir).orderBy("sort_position").collect()
     costs = [math.inf if row.costs is None else row.costs for row in rows]
     assert [row.sort_position for row in rows] == list(range(1, len(rows) + 1))
     assert costs == sorted(costs)

@@ -101,8 +101,8 @@ def test_random_text_splits_into_the_same_records_as_in_python(spark):
         for file_id, text in enumerate(texts)
         for index, record in enumerate(records_of(text)[1:])
     ]
-    found = csv_files.split_records(files_of(spark, texts)).select("file_id", "item_index", "fields")
-    assert sorted(map(tuple, found.collect())) == expected
+    found = csv_files.split_records(files_of(spark, texts)).collect()
+    assert sorted((row.file_id, row.item_index, row.fields) for row in found) == expected
 
 
 def test_long_fields_are_read_whole_and_a_cut_off_one_is_rejected(spark):
@@ -138,7 +138,9 @@ def test_types_are_inferred_across_files(spark):
         (imports.city_lists, "cities", "yaml"),
     ],
 )
-def test_a_folder_imports_like_a_table_of_files(spark, tmp_path, odd_dir, parser, dataset, file_format):
+def test_a_folder_imports_like_a_table_of_files(
+    spark, tmp_path, odd_dir, parser, dataset, file_format
+):
     texts = [text for _, text in texts_of(odd_dir, dataset, file_format) if text]
     (tmp_path / "inbox").mkdir()
     for index, text in enumerate(texts):

@@ -108,7 +108,8 @@ def test_a_database_day_is_replaced_and_cleared_without_touching_others(spark, s
 
 
 def test_a_day_is_a_range_in_the_scan_and_needs_one_shuffle(spark, sample_dir):
-    plan = physical_plan(daily_mart(Star.read(spark, sample_dir).where(falls_on("buy_time", [DAY]))))
+    one_day = Star.read(spark, sample_dir).where(falls_on("buy_time", [DAY]))
+    plan = physical_plan(daily_mart(one_day))
     assert "GreaterThanOrEqual(buy_time,2024-10-02T00:00)" in plan
     assert "loaded_at" not in plan
     assert plan.count("hashpartitioning") == 1

@@ -80,7 +80,7 @@ def test_dominant_keys(spark, any_data_dir):
 
 
 def test_dominant_keys_among_far_more_values_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 202 = 1 THEN -2 WHEN id % 3 > 0 THEN id END AS k"
+    key = "IF(id % 100 = 0, -1, IF(id % 202 = 1, -2, IF(id % 3 > 0, id, NULL))) AS k"
     found = estimates.dominant_keys(spark.range(600_000).selectExpr(key), ["k"]).collect()
     assert found == [("k", -1, pytest.approx(6000, abs=1500))]
 
@@ -140,28 +140,32 @@ def test_segments_are_tight_and_settled(spark, any_data_dir):
 
 def test_identical_customers_share_one_segment(spark):
     now = datetime(2024, 10, 2)
-    orders = frame(spark, [(now, 1, 1, index, 1, Decimal(3), now) for index in range(3)], "f_orders")
+    orders = frame(spark, [(now, 1, 1, n, 1, Decimal(3), now) for n in range(3)], "f_orders")
     assert [row.segment for row in customers.segments(orders).collect()] == [0, 0, 0]
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, any_data_dir):
     def purchases(when):
-        return exact(any_data_dir, f"SELECT DISTINCT customer_id, product_id {PURCHASES} AND {when}")
+        sql = f"SELECT DISTINCT customer_id, product_id {PURCHASES} AND {when}"
+        return exact(any_data_dir, sql)
 
     owned, buyers, picks = defaultdict(set), defaultdict(int), defaultdict(list)
     for customer, product in purchases("buy_time < '2024-12-01'"):
         owned[customer].add(product)
         buyers[product] += 1
-    for customer, rank, product in sorted(queries.product_recommendations(spark, any_data_dir).collect()):
+    recommended = queries.product_recommendations(spark, any_data_dir).collect()
+    for customer, rank, product in sorted(recommended):
         picks[customer].append(product)
         assert rank == len(picks[customer])
         assert product in buyers and product not in owned[customer]
     for customer, products in owned.items():
-        assert len(set(picks[customer])) == len(picks[customer]) == min(10, len(buyers) - len(products))
+        available = len(buyers) - len(products)
+        assert len(set(picks[customer])) == len(picks[customer]) == min(10, available)
 
     if len(owned) >= 1000:
         later = set(purchases("buy_time >= '2024-12-01'"))
         best = sorted(buyers, key=lambda product: (-buyers[product], product))
         plain = {c: [p for p in best if p not in owned[c]][:10] for c in owned}
-        hits, plain_hits = (sum((c, p) in later for c in by for p in by[c]) for by in (picks, plain))
+        hits = sum(product in picks[customer] for customer, product in later)
+        plain_hits = sum(product in plain.get(customer, ()) for customer, product in later)
         assert hits >= 1.5 * plain_hits

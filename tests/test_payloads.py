@@ -82,7 +82,8 @@ FORECAST_OUTCOMES = {
 
 
 def responses_of(spark, bodies):
-    return frame(spark, [(date(2024, 10, 6), body) for body in bodies], "request_date date, body string")
+    rows = [(date(2024, 10, 6), body) for body in bodies]
+    return frame(spark, rows, "request_date date, body string")
 
 
 @pytest.mark.parametrize(
@@ -127,7 +128,8 @@ def test_a_body_is_parsed_once_and_without_python(spark, sample_dir, feed):
 def test_the_census_keeps_keys_verbatim_and_counts_a_response_once(spark):
     bodies = [*NO_JSON_OBJECTS, '{"a.b": [[1, 2.5], null], "": {"\\"": true}}', '{"a": {"b": []}}']
     rows = [("any", datetime(2025, 1, 1), body) for body in bodies]
-    census = monitoring.field_census(frame(spark, rows, "feed string, fetched_at timestamp_ntz, body string"))
+    responses = frame(spark, rows, "feed string, fetched_at timestamp_ntz, body string")
+    census = monitoring.field_census(responses)
     assert {row[1:3]: row.responses for row in census.collect()} == {
         ("$.a", "object"): 1,
         ("$.a.b", "array"): 2,

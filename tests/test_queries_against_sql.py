@@ -27,6 +27,7 @@ SQL_OF = {
     mart.orders_mart_rollup: mart_sql.MART_ROLLUP,
     mart.orders_mart_reconciliation: mart_sql.MART_RECONCILIATION,
     mart.orders_missed_by_daily_run: mart_sql.MISSED_BY_DAILY_RUN,
+    mart.orders_redelivered: mart_sql.REDELIVERIES,
     mart.orders_orphan_keys: mart_sql.ORPHAN_KEYS,
     mart.dimension_key_conflicts: mart_sql.KEY_CONFLICTS,
     feeds.currency_ingest: feeds_sql.APPENDED_RATES,
@@ -46,12 +47,14 @@ SQL_OF = {
     feeds.feed_health_hourly: feeds_sql.HOURLY_HEALTH,
     feeds.payload_field_census: feeds_sql.FIELD_CENSUS,
     feeds.stored_tables_audit: feeds_sql.STORED_TABLES_AUDIT,
+    feeds.stored_rows_violations: feeds_sql.STORED_ROW_VIOLATIONS,
     rates.currency_gate: rates_sql.GATE,
     rates.currency_gate_history: rates_sql.GATE_HISTORY,
     rates.currency_gate_latest_quotes: rates_sql.LATEST_QUOTES,
     rates.rates_latest_vs_average: rates_sql.LATEST_VS_AVERAGE,
     rates.rates_calendar_fill: rates_sql.FILLED_CALENDAR,
     rates.rates_missing_ranges: rates_sql.MISSING_RANGES,
+    rates.rates_revisions: rates_sql.REVISIONS,
     rates.rates_trailing_stats: rates_sql.TRAILING_STATS,
     rates.rates_monthly_bars: rates_sql.MONTHLY_BARS,
     rates.rates_cross: rates_sql.CROSS_RATES,

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, frame
@@ -40,7 +41,8 @@ def test_an_uncommitted_load_is_invisible_and_a_repeated_one_replaces_itself(spa
 
 
 def test_ids_continue_without_rereading_old_loads(spark, tmp_path):
-    table, one_row = AppendTable(spark, str(tmp_path), "id bigint"), spark.sql("SELECT 1 AS position")
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    one_row = spark.sql("SELECT 1 AS position")
     table.append(frame(spark, [(-9,), (-5,)], "id bigint"), "old")
     assert table.append_with_ids(one_row).collect() == [(-4,)]
     for file in (tmp_path / "load=old").glob("*.parquet"):
@@ -65,7 +67,9 @@ def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, counts):
 
 
 @pytest.mark.parametrize(("next_label", "total"), [("first", 11), ("second", 12)])
-def test_a_merge_stopped_while_replacing_loses_nothing(spark, counts, monkeypatch, next_label, total):
+def test_a_merge_stopped_while_replacing_loses_nothing(
+    spark, counts, monkeypatch, next_label, total
+):
     def stop_after_removing_the_old_partition(*_):
         shutil.rmtree(Path(counts.path, "part=1"))
         raise KeyboardInterrupt
@@ -78,6 +82,14 @@ def test_a_merge_stopped_while_replacing_loses_nothing(spark, counts, monkeypatc
     assert bag(counts.read()) == bag([(total, 1), (20, 2), (30, None)])
 
 
+def test_appended_files_are_sorted_so_that_readers_can_skip(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), f"{COUNTS}, load string", "part")
+    table.append(spark.range(500).selectExpr("hash(id) AS total", "id % 2 AS part"), "a", "total")
+    files = [pq.ParquetFile(file).read()["total"].to_pylist() for file in tmp_path.rglob("part-*")]
+    assert sum(map(len, files)) == 500
+    assert all(totals == sorted(totals) for totals in files)
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = work_folder(spark), work_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -5,12 +5,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.plans.exchange import imports
 from tillwind.plans.exchange import queries as exchange_queries
-from tillwind.plans.feeds import city_lists, ingest, live
+from tillwind.plans.feeds import catchup, city_lists, ingest, live
 from tillwind.plans.feeds import queries as feed_queries
 from tillwind.plans.feeds.payloads import FEEDS
 from tillwind.plans.mart import queries as mart_queries
@@ -41,11 +42,11 @@ _QUERY_MODULES = (
 )
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every entry point of the form ``(spark, data_dir)`` by its name."""
+def named_queries(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The entry points of the form ``(spark, data_dir)`` by name, of some modules or of all."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules or _QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -72,7 +73,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
         )
         for feed in FEEDS
     ]
-    entries = ingest.catch_up(loads, ingest.load_log_table(spark, f"{args.warehouse}/load_log"))
+    entries = catchup.catch_up(loads, catchup.load_log_table(spark, f"{args.warehouse}/load_log"))
     entries.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show()
 
 
@@ -101,6 +102,11 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if is_open else GATE_SHUT
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a stream in a folder, work off the files that have landed, and end."""
+    named_queries(stream_queries)[args.name](spark, args.data_dir, args.folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query by name, and show its first rows or write them all to a new Parquet table."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -132,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--as-of", type=date.fromisoformat, help="the last day to quote")
     command("smoke-load", _smoke_load, "table")
     command("gate", _gate, "table_name")
+    stream = command("stream", _stream)
+    streams = sorted(named_queries(stream_queries))
+    stream.add_argument("name", choices=streams, metavar="name", help="%(choices)s")
+    stream.add_argument("data_dir")
+    stream.add_argument("folder")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")

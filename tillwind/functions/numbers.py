@@ -1,4 +1,4 @@
-"""Comparisons of doubles that behave in the presence of NaN, infinity and summation noise."""
+"""Exact money totals, and comparisons of doubles that allow for NaN and summation noise."""
 
 import math
 
@@ -9,6 +9,11 @@ MONEY_TOTAL = "decimal(28,2)"
 RELATIVE_TOLERANCE = 1e-9
 
 
+def money_or_zero(total: Column) -> Column:
+    """A sum of money that is 0 where there was nothing to add up."""
+    return F.coalesce(total, F.lit(0)).cast(MONEY_TOTAL)
+
+
 def is_finite(number: str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
     return (F.col(number) > -math.inf) & (F.col(number) < math.inf)

@@ -21,7 +21,8 @@ def _any_column(rows: DataFrame, test: Callable[[str], Column], of_type: str = "
     return reduce(operator.or_, map(test, names), F.lit(False))
 
 
-def _too_long(text: str) -> Column:
+def is_too_long(text: Column | str) -> Column:
+    """Whether text exceeds what the stored tables hold."""
     return F.length(text) > MAX_TEXT_LENGTH
 
 
@@ -31,13 +32,18 @@ def with_violation(rows: DataFrame) -> DataFrame:
     violation = (
         F.when(_any_column(rows, F.isnull), "null_value")
         .when(_any_column(rows, lambda name: ~is_finite(name), "double"), "not_finite")
-        .when(_any_column(rows, _too_long, "string"), "too_long")
+        .when(_any_column(rows, is_too_long, "string"), "too_long")
         .when(F.col("_copies").isNotNull(), "repeated_id")
     )
     checked = lookup(rows, measured(repeated), ["id"])
     return checked.select(*rows.columns, violation.alias("violation"))
 
 
+def violations(rows: DataFrame) -> DataFrame:
+    """The ``id`` and ``violation`` of each row that breaks a constraint."""
+    return with_violation(rows).where("violation IS NOT NULL").select("id", "violation")
+
+
 def audit(rows: DataFrame) -> DataFrame:
     """One row that counts the rows breaking each constraint and those that only repeat another."""
     content = [name for name in rows.columns if name != "id"]
@@ -45,7 +51,7 @@ def audit(rows: DataFrame) -> DataFrame:
         "row_count": F.count("*"),
         "null_rows": F.count_if(_any_column(rows, F.isnull)),
         "nan_rows": F.count_if(_any_column(rows, F.isnan, "double")),
-        "long_text_rows": F.count_if(_any_column(rows, _too_long, "string")),
+        "long_text_rows": F.count_if(_any_column(rows, is_too_long, "string")),
     }
     by_content = (
         rows.groupBy(*content)

@@ -4,9 +4,10 @@ Judging adds two columns to a table of responses: ``outcome``, and ``rows``, the
 rows that a loaded response gives. Only the body decides; the HTTP status is ignored.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwind.functions.json_values import DOCUMENT, OBJECT, with_document
 from tillwind.functions.text import LOOSE_TIME_SHAPE, parse_as
 from tillwind.functions.times import midnight_of, minute_of
-from tillwind.sources.catalog import MAX_TEXT_LENGTH
+from tillwind.operators.constraints import is_too_long
 
 # Rates are units of a tracked currency per unit of the base currency.
 BASE_CURRENCY = "USD"
@@ -58,17 +59,20 @@ def is_bad() -> Column:
 def loaded_rows(judged: DataFrame) -> DataFrame:
     """The rows of all loaded responses, each with the response and run that it came from."""
     # An outer explode keeps Spark from pushing a second copy of the parsing down as a filter.
-    rows = judged.select("response_id", "run_id", "fetched_at", F.explode_outer("rows").alias("row"))
-    return rows.where("row IS NOT NULL").select("*", "row.*").drop("row")
+    exploded = judged.withColumn("row", F.explode_outer("rows")).where("row IS NOT NULL")
+    return exploded.select("response_id", "run_id", "fetched_at", "row.*")
 
 
-def _with_verdict(parsed: DataFrame, keep: Sequence[str], outcome: Column, rows: Column) -> DataFrame:
-    loaded = F.when(F.col("outcome") == LOADED, rows)
-    return parsed.withColumn("outcome", outcome).select(*keep, "outcome", loaded.alias("rows"))
+def _with_outcome(parsed: DataFrame, keep: Sequence[str], outcome: Column) -> DataFrame:
+    """Add the outcome, ``bad_json`` before any other, and keep only a loaded response's rows."""
+    outcome = F.when(F.isnull("document"), "bad_json").otherwise(outcome)
+    rows = F.when(F.col("outcome") == LOADED, F.col("rows"))
+    return parsed.withColumn("outcome", outcome).select(*keep, "outcome", rows.alias("rows"))
 
 
-def _any_null(names: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+def _any_value(names: Sequence[str], test: Callable[[Column], Column]) -> Column:
+    """Whether any of the named values in any of a response's rows meets ``test``."""
+    return F.exists("rows", lambda row: reduce(operator.or_, (test(row[name]) for name in names)))
 
 
 def judge_quotes(responses: DataFrame, currencies: Sequence[str] = TRACKED_CURRENCIES) -> DataFrame:
@@ -78,23 +82,22 @@ def judge_quotes(responses: DataFrame, currencies: Sequence[str] = TRACKED_CURRE
     and ``bad_quote`` unless every wanted pair has a number as its start rate.
     """
     quotes = DOCUMENT["quotes"]
-    rates = {
-        f"rate_{place}": quotes[BASE_CURRENCY + code]["start_rate"].number()
-        for place, code in enumerate(currencies)
-    }
+
+    def row(code: str) -> Column:
+        return F.struct(
+            midnight_of("request_date").alias("currency_date"),
+            F.lit(code).alias("currency"),
+            quotes[BASE_CURRENCY + code]["start_rate"].number().alias("rate_usd"),
+        )
+
     outcome = (
-        F.when(F.isnull("document"), "bad_json")
-        .when(~_any_null(list(rates)), LOADED)
+        F.when(~_any_value(["rate_usd"], F.isnull), LOADED)
         .when(quotes.is_null_or_missing(), SKIPPED)
         .otherwise("bad_quote")
     )
-    day = midnight_of("request_date").alias("currency_date")
-    rows = (
-        F.struct(day, F.lit(code).alias("currency"), F.col(rate).alias("rate_usd"))
-        for code, rate in zip(currencies, rates, strict=True)
-    )
-    parsed = with_document(responses, "body", OBJECT).withColumns(rates)
-    return _with_verdict(parsed, responses.columns, outcome, F.array(*rows))
+    parsed = with_document(responses, "body", OBJECT)
+    parsed = parsed.withColumn("rows", F.array(*map(row, currencies)))
+    return _with_outcome(parsed, responses.columns, outcome)
 
 
 def judge_forecasts(responses: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
@@ -105,42 +108,35 @@ def judge_forecasts(responses: DataFrame, days: int = FORECAST_DAYS) -> DataFram
     """
     check_days(days)
     location, entries = DOCUMENT["location"], DOCUMENT["forecast"]["forecastday"]
+    local_time = parse_as(location["localtime"].string(), "timestamp_ntz", LOOSE_TIME_SHAPE)
     reading = {
         "city": location["name"].string(),
         "country": location["country"].string(),
-        "local_time": location["localtime"].string(),
+        "local_time": minute_of(local_time),
         "current_temp_c": DOCUMENT["current"]["temp_c"].number(),
     }
-    values, rows = dict(reading), []
-    times = {"local_time": parse_as(F.col("local_time"), "timestamp_ntz", LOOSE_TIME_SHAPE)}
-    for index in range(days):
+
+    def row(index: int) -> Column:
         day = entries[index]["day"]
-        forecast = {
-            "forecast_date": entries[index]["date"].string(),
-            "forecast_temp_c": day["maxtemp_c"].number(),
-            "wind_speed_kph": day["maxwind_kph"].number(),
-            "condition": day["condition"]["text"].string(),
-        }
-        values |= {f"{name}_{index}": value for name, value in forecast.items()}
-        times[f"forecast_date_{index}"] = parse_as(F.col(f"forecast_date_{index}"), "date")
-        own = (f"{name}_{index} AS {name}" for name in forecast)
-        rows.append(F.expr(f"struct({index} AS day_index, {', '.join([*reading, *own])})"))
-
-    texts = ["city", "country", *(f"condition_{index}" for index in range(days))]
+        return F.struct(
+            F.lit(index).alias("day_index"),
+            *reading,
+            parse_as(entries[index]["date"].string(), "date").alias("forecast_date"),
+            day["maxtemp_c"].number().alias("forecast_temp_c"),
+            day["maxwind_kph"].number().alias("wind_speed_kph"),
+            day["condition"]["text"].string().alias("condition"),
+        )
+
+    parsed = with_document(responses, "body", OBJECT).withColumns(reading)
+    parsed = parsed.withColumn("rows", F.array(*map(row, range(days))))
+    needed = parsed.schema["rows"].dataType.elementType.names
     incomplete = F.when(entries[days - 1].exists(), "bad_value").otherwise("short_forecast")
     outcome = (
-        F.when(F.isnull("document"), "bad_json")
-        .when(_any_null(list(values)), incomplete)
-        .when(F.greatest(*map(F.length, texts)) > MAX_TEXT_LENGTH, "too_long")
+        F.when(_any_value(needed, F.isnull), incomplete)
+        .when(_any_value(["city", "country", "condition"], is_too_long), "too_long")
         .otherwise(LOADED)
     )
-    parsed = (
-        with_document(responses, "body", OBJECT)
-        .withColumns(values)
-        .withColumns(times)
-        .withColumn("local_time", minute_of(F.col("local_time")))
-    )
-    return _with_verdict(parsed, responses.columns, outcome, F.array(*rows))
+    return _with_outcome(parsed, responses.columns, outcome)
 
 
 def currency_feed(currencies: Sequence[str] = TRACKED_CURRENCIES) -> Feed:

@@ -1,5 +1,6 @@
 """Feed jobs over a data folder, which they only read: loads go to copies in a work folder."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.times import date_of
 from tillwind.operators import constraints
-from tillwind.plans.feeds import city_lists, fetch, ingest, live, monitoring
+from tillwind.plans.feeds import catchup, city_lists, fetch, ingest, live, monitoring
 from tillwind.plans.feeds.ingest import Delivery
 from tillwind.plans.feeds.payloads import (
     CURRENCY,
@@ -80,7 +81,7 @@ def feeds_ingest_catchup(
     """Load all outstanding runs of both feeds and return the log; the same ``folder`` resumes."""
     folder = folder or work_folder(spark)
     loads = _both_loads(spark, data_dir, folder)
-    return ingest.catch_up(loads, ingest.load_log_table(spark, f"{folder}/load_log"))
+    return catchup.catch_up(loads, catchup.load_log_table(spark, f"{folder}/load_log"))
 
 
 def feeds_ingest_chained_twice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,9 @@ def currency_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.expected_quotes(read_table(spark, data_dir, CURRENCY.source))
 
 
-def weather_request_plan(spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS) -> DataFrame:
+def weather_request_plan(
+    spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS
+) -> DataFrame:
     """The forecast rows to expect for every list, city and day, with the request for each."""
     return fetch.expected_forecasts(_listed_cities(spark, data_dir), days)
 
@@ -212,12 +215,21 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.field_census(_all_responses(spark, data_dir))
 
 
-def stored_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored table, the rows that break its constraints and those that are reloads."""
-    audits = (
-        constraints.audit(read_table(spark, data_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
+def _per_stored_table(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    findings = (
+        check(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("currency_data", "weather_data", "currency2")
     )
-    return reduce(DataFrame.union, audits)
+    return reduce(DataFrame.union, findings)
+
+
+def stored_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored table, how many rows break its constraints and how many are reloads."""
+    return _per_stored_table(spark, data_dir, constraints.audit)
+
+
+def stored_rows_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that break a constraint, by table and id, as a list for repairs."""
+    return _per_stored_table(spark, data_dir, constraints.violations)

@@ -252,24 +252,36 @@ SELECT feed, regexp_replace(node.fullkey, '\[\d+\]', '[]', 'g').replace('"', '')
 FROM ({_ALL_RESPONSES}), json_tree(doc) node WHERE node.fullkey <> '$' GROUP BY ALL
 """
 
+# Each stored table with its number columns and its text columns.
+_STORED_TABLES = (
+    ("currency_data", "rate_usd", "currency"),
+    ("weather_data", "current_temp_c, forecast_temp_c, wind_speed_kph", "city, country, condition"),
+    ("currency2", "value", "currency"),
+)
+
 STORED_TABLES_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS row_count,
            count(*) - (SELECT count(*) FROM {table} WHERE COLUMNS(*) IS NOT NULL) AS null_rows,
-           count(*) FILTER (isnan(greatest({numbers}))) AS nan_rows,
-           count(*) FILTER (greatest({lengths}) > 50) AS long_text_rows,
+           count(*) FILTER (list_bool_or([isnan(x) FOR x IN [{numbers}]])) AS nan_rows,
+           count(*) FILTER (list_bool_or([length(x) > 50 FOR x IN [{texts}]])) AS long_text_rows,
            count(*) - count(DISTINCT id) AS repeated_ids,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (id) FROM {table}))
                AS reloaded_rows
     FROM {table}
     """
-    for table, numbers, lengths in (
-        ("currency_data", "rate_usd", "length(currency)"),
-        (
-            "weather_data",
-            "current_temp_c, forecast_temp_c, wind_speed_kph",
-            "length(city), length(country), length(condition)",
-        ),
-        ("currency2", "value", "length(currency)"),
-    )
+    for table, numbers, texts in _STORED_TABLES
+)
+
+STORED_ROW_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, id, CASE
+        WHEN list_bool_or([x IS NULL FOR x IN [{numbers}]] || [x IS NULL FOR x IN [{texts}]])
+            THEN 'null_value'
+        WHEN list_bool_or([NOT isfinite(x) FOR x IN [{numbers}]]) THEN 'not_finite'
+        WHEN list_bool_or([length(x) > 50 FOR x IN [{texts}]]) THEN 'too_long'
+        WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'repeated_id' END AS violation
+    FROM {table} QUALIFY violation IS NOT NULL
+    """
+    for table, numbers, texts in _STORED_TABLES
 )

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.functions.numbers import MONEY_TOTAL
+from tillwind.functions.numbers import MONEY_TOTAL, money_or_zero
 from tillwind.functions.times import date_of, midnight_of
 from tillwind.operators.skew import lookup_each
-from tillwind.plans.mart.star import Star, buyer_multipliers, multipliers
+from tillwind.plans.mart.star import ORDER_LINE, Star, buyer_multipliers, multipliers
 
 DAILY_RUN_HOUR = 5
 
@@ -45,19 +45,35 @@ def missed_by_daily_run(orders: DataFrame, run_hour: int = DAILY_RUN_HOUR) -> Da
     """Per day, the orders that arrived only after its mart run at ``run_hour`` the next day."""
     run_start = F.timestamp_add("HOUR", F.lit(24 + run_hour), midnight_of("buy_time"))
     missed = F.col("loaded_at") >= run_start
-    missed_costs = F.coalesce(F.sum(F.when(missed, F.col("costs"))), F.lit(0))
     return (
         orders.where("buy_time IS NOT NULL")
         .groupBy(date_of("buy_time").alias("buy_date"))
         .agg(
             F.count("*").alias("order_rows"),
             F.count_if(missed).alias("missed_rows"),
-            missed_costs.cast(MONEY_TOTAL).alias("missed_costs"),
+            money_or_zero(F.sum(F.when(missed, F.col("costs")))).alias("missed_costs"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
 
 
+def redeliveries(orders: DataFrame) -> DataFrame:
+    """Per day, the extra copies of order lines, and the amount and costs they add to the mart."""
+    extra = F.col("count") - 1
+    return (
+        orders.where("buy_time IS NOT NULL")
+        .groupBy(*ORDER_LINE)
+        .count()
+        .groupBy(date_of("buy_time").alias("buy_date"))
+        .agg(
+            F.sum("count").alias("order_rows"),
+            F.sum(extra).alias("extra_rows"),
+            F.zeroifnull(F.sum(extra * F.col("amount"))).alias("extra_amount"),
+            money_or_zero(F.sum(F.when(extra > 0, extra * F.col("costs")))).alias("extra_costs"),
+        )
+    )
+
+
 def _key_usage(orders: DataFrame) -> DataFrame:
     """How many orders refer to each ``id`` of each dimension, from one scan."""
     links = orders.selectExpr(
@@ -87,8 +103,8 @@ def _dimension_ids(star: Star) -> DataFrame:
 
 def orphan_keys(star: Star) -> DataFrame:
     """The referring values, null included, that find no dimension row, and how often they occur."""
-    homes = star.customers.selectExpr("'customer_city' AS link", "'d_cities' AS dimension", "city_id")
-    usage = _key_usage(star.orders).union(homes.groupBy(*homes.columns).count())
+    homes = star.customers.groupBy("city_id").count()
+    usage = _key_usage(star.orders).union(homes.selectExpr("'customer_city'", "'d_cities'", "*"))
     # Spark would move an anti join below the counting, and shuffle every order by its hot keys.
     orphans = usage.join(_dimension_ids(star), ["dimension", "id"], "left").where("copies IS NULL")
     return orphans.selectExpr("link", "id AS missing_id", "count AS row_count")

@@ -82,6 +82,11 @@ def orders_missed_by_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missed_by_daily_run(read_table(spark, data_dir, "f_orders"))
 
 
+def orders_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each day's mart totals owe to order lines that were delivered more than once."""
+    return audits.redeliveries(read_table(spark, data_dir, "f_orders"))
+
+
 def orders_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys without a dimension row, which become null names in the mart."""
     return audits.orphan_keys(Star.read(spark, data_dir))

@@ -60,6 +60,18 @@ FROM (SELECT *, loaded_at >= buy_time::DATE + INTERVAL 29 HOURS AS missed FROM f
 WHERE buy_time IS NOT NULL GROUP BY ALL
 """
 
+REDELIVERIES = """
+SELECT buy_time::DATE AS buy_date, count(*) AS order_rows, count(*) FILTER (extra) AS extra_rows,
+       coalesce(sum(amount) FILTER (extra), 0)::BIGINT AS extra_amount,
+       coalesce(sum(costs) FILTER (extra), 0)::DECIMAL(28,2) AS extra_costs
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY buy_time, city_id, product_id, customer_id, amount, costs
+    ) > 1 AS extra
+    FROM f_orders WHERE buy_time IS NOT NULL
+) GROUP BY ALL
+"""
+
 ORPHAN_KEYS = """
 SELECT link, missing_id, count(*) AS row_count FROM (
     SELECT 'order_city' AS link, o.city_id AS missing_id

@@ -16,6 +16,9 @@ from tillwind.operators.sizing import measured
 from tillwind.operators.skew import lookup, lookup_each
 from tillwind.sources.catalog import read_table
 
+# Rows that agree in these columns are copies of one order line.
+ORDER_LINE = ("buy_time", "city_id", "product_id", "customer_id", "amount", "costs")
+
 NAMES = ("order_city_name", "product_name", "customer_name", "customer_city_name", "bank_account")
 MART_KEYS = ("buy_date", *NAMES)
 
@@ -88,7 +91,7 @@ def daily_mart(star: Star) -> DataFrame:
 
 
 def multipliers(matches: DataFrame, key: str) -> DataFrame:
-    """The few values of ``key`` that have several ``matches``, with their number as ``<key>_times``.
+    """The few values of ``key`` with several ``matches``, and their number as ``<key>_times``.
 
     Reports that need no names multiply by this number instead of joining the whole dimension.
     """

@@ -50,6 +50,11 @@ def rates_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_ranges(_rates(spark, data_dir))
 
 
+def rates_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose rate changed between reloads, which is what makes the gate ambiguous."""
+    return series.revisions(_rates(spark, data_dir))
+
+
 def rates_trailing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily changes and trailing 31-day statistics, to spot jumps and slipped decimals."""
     return series.trailing_stats(_rates(spark, data_dir))

@@ -70,6 +70,21 @@ def missing_ranges(rates: DataFrame) -> DataFrame:
     )
 
 
+def revisions(rates: DataFrame) -> DataFrame:
+    """The days with several usable rates for a currency, and the first and last one loaded."""
+    return (
+        usable(rates)
+        .groupBy("currency", date_of("currency_date").alias("rate_date"))
+        .agg(
+            F.countDistinct("rate_usd").alias("rates"),
+            F.min_by("rate_usd", "id").alias("first_rate"),
+            F.max_by("rate_usd", "id").alias("last_rate"),
+        )
+        .where("rates > 1")
+        .withColumn("revision_ratio", F.col("last_rate") / F.col("first_rate"))
+    )
+
+
 def latest_vs_average(rates: DataFrame) -> DataFrame:
     """Each currency's own latest usable rate, and whether it is ``above`` the mean of its rows."""
     return (

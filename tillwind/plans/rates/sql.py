@@ -65,6 +65,13 @@ SELECT currency, min(rate_date) AS first_missing, max(rate_date) AS last_missing
 FROM ({FILLED_CALENDAR}) WHERE age_days > 0 GROUP BY currency, rate_date - age_days
 """
 
+REVISIONS = """
+SELECT currency, currency_date::DATE AS rate_date, count(DISTINCT rate_usd) AS rates,
+       first(rate_usd ORDER BY id) AS first_rate, last(rate_usd ORDER BY id) AS last_rate,
+       last_rate / first_rate AS revision_ratio
+FROM currency_data WHERE isfinite(rate_usd) AND rate_usd > 0 GROUP BY 1, 2 HAVING rates > 1
+"""
+
 TRAILING_STATS = f"""
 SELECT *, rate_usd / lag(rate_usd) OVER (PARTITION BY currency ORDER BY rate_date) AS change_ratio,
        (count(*) OVER recent)::INT AS days_31, avg(rate_usd) OVER recent AS mean_31,

@@ -1,9 +1,9 @@
 """How cities sell, and how they draw buyers from each other."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwind.functions.numbers import MONEY_TOTAL
+from tillwind.functions.numbers import money_or_zero
 from tillwind.functions.times import date_of
 from tillwind.operators.graph import page_rank
 from tillwind.operators.skew import lookup_each
@@ -12,23 +12,19 @@ from tillwind.plans.mart.star import Star, total_costs
 RANKING_STEPS = 20
 
 
-def _or_zero(money: Column) -> Column:
-    return F.coalesce(money, F.lit(0)).cast(MONEY_TOTAL)
-
-
 def weekly_trend(orders: DataFrame) -> DataFrame:
     """Each city's sales over the seven days up to each day, against the seven days before."""
     # A city has one row per calendar day here.
     by_day = Window.partitionBy("city_id").orderBy("day")
     weeks = {
-        "week_costs": _or_zero(F.sum("day_costs").over(by_day.rangeBetween(-6, 0))),
-        "prior_week_costs": _or_zero(F.sum("day_costs").over(by_day.rangeBetween(-13, -7))),
+        "week_costs": money_or_zero(F.sum("day_costs").over(by_day.rangeBetween(-6, 0))),
+        "prior_week_costs": money_or_zero(F.sum("day_costs").over(by_day.rangeBetween(-13, -7))),
     }
     growth = F.expr("double(week_costs - prior_week_costs) / double(prior_week_costs)")
     return (
         orders.dropna(subset=["buy_time", "city_id"])
         .groupBy("city_id", date_of("buy_time").alias("buy_date"))
-        .agg(_or_zero(F.sum("costs")).alias("day_costs"))
+        .agg(money_or_zero(F.sum("costs")).alias("day_costs"))
         .withColumn("day", F.unix_date("buy_date"))
         .withColumns(weeks)
         .withColumn("growth", F.when(F.col("prior_week_costs") > 0, growth))

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwind.functions.numbers import MONEY_TOTAL
+from tillwind.functions.numbers import MONEY_TOTAL, money_or_zero
 from tillwind.functions.text import match_key
 from tillwind.functions.times import date_of, month_of
 from tillwind.operators.graph import connected_components
@@ -33,7 +33,7 @@ def profiles(orders: DataFrame) -> DataFrame:
         .agg(
             F.max("buy_date").alias("last_buy_date"),
             F.count("*").alias("buy_days"),
-            F.coalesce(F.sum("costs"), F.lit(0)).cast(MONEY_TOTAL).alias("total_costs"),
+            money_or_zero(F.sum("costs")).alias("total_costs"),
         )
     )
 

@@ -19,7 +19,7 @@ _TASKS_PER_MERGE = 1024
 
 
 def _task_block() -> Column:
-    """A grouping key for merging large sketches in two levels, so that no task receives them all."""
+    """A grouping key for merging large sketches in two levels, so that no task gets them all."""
     return F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE} AS task_block")
 
 

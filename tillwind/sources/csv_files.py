@@ -81,7 +81,7 @@ def split_records(files: DataFrame) -> DataFrame:
     number of fields than the header, or if the file ends inside its quotes.
     """
     text = F.expr("trim(LEADING '\N{BYTE ORDER MARK}' FROM file_text)")
-    with_quotes = F.when(F.col("file_text").contains('"'), F.regexp_extract_all(text, F.lit(_RECORD)))
+    with_quotes = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD)))
     lines = F.array_remove(with_quotes.otherwise(F.split(text, r"\r?\n")), "")
     record = F.col("record")
     cut_off = record.contains('"') & record.rlike(_CUT_OFF_RECORD)
@@ -161,4 +161,7 @@ def infer_types(records: DataFrame) -> dict[str, str]:
     )
     if len(columns) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"the files have over {MAX_INFERRED_COLUMNS} column names; declare types")
-    return {row.name: next((kind for kind in TYPE_SHAPES if row[kind]), "string") for row in columns}
+    return {
+        column.name: next((kind for kind in TYPE_SHAPES if column[kind]), "string")
+        for column in columns
+    }

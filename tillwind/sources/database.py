@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -35,13 +35,15 @@ class Database:
         """The database's answer to a query, fetched in parallel ranges of a whole-number column."""
         if split_by is None:
             return self._read(query)
-        bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM ({query}) bounded'
+        bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM ({query}) q'
         low, high = self._read(bounds).collect()[0]
         if low is None:
             return self._read(query)
         return self._read(query, partitionColumn=split_by, lowerBound=low, upperBound=high)
 
-    def create_if_absent(self, table: str, like: DataFrame, column_types: str | None = None) -> None:
+    def create_if_absent(
+        self, table: str, like: DataFrame, column_types: str | None = None
+    ) -> None:
         """Create a table with the columns of ``like``; ``column_types`` overrides some types."""
         self._write(like.limit(0), table, column_types, mode="ignore")
 
@@ -55,13 +57,16 @@ class Database:
         """Insert rows, after deleting those that meet the SQL condition ``replacing``.
 
         Executors fill a staging table, and one transaction then changes the target, so readers
-        never see half a load. ``rows`` is computed more than once: checkpoint it if that is costly.
+        never see half a load. Columns are matched by name, whatever their case in the table.
+        ``rows`` is computed more than once: checkpoint it if that is costly.
         """
         self.create_if_absent(table, rows, column_types)
-        names = ", ".join('"{}"'.format(name.replace('"', '""')) for name in rows.columns)
+        spelling = {name.lower(): name for name in self._read(f"SELECT * FROM {table}").columns}
+        targets = _quoted(spelling.get(name.lower(), name) for name in rows.columns)
         delete = [f"DELETE FROM {table} WHERE {replacing}"] if replacing else []
+        insert = f"INSERT INTO {table} ({targets}) SELECT {_quoted(rows.columns)} FROM"
         with self._staged(rows, table, column_types) as staging:
-            self.execute(*delete, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+            self.execute(*delete, f"{insert} {staging}")
 
     def load_with_ids(self, numbered: DataFrame, table: str, column_types: str | None) -> None:
         """Append rows whose ``position`` counts from 1, with ids following the highest stored."""
@@ -105,7 +110,8 @@ class Database:
 
     def _options(self) -> dict:
         defaults = {"batchsize": 10_000, "fetchsize": 10_000, "preferTimestampNTZ": True}
-        return {**defaults, **self.properties, "url": self.url, "numPartitions": self.max_connections}
+        own = {"url": self.url, "numPartitions": self.max_connections}
+        return {**defaults, **self.properties, **own}
 
     def _read(self, query: str, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self._options())
@@ -123,6 +129,10 @@ class Database:
         writer.mode(mode).save()
 
 
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join('"{}"'.format(name.replace('"', '""')) for name in names)
+
+
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
     login = getattr(spark._jvm, "java.util.Properties")()
     for name, value in properties.items():

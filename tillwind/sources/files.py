@@ -47,7 +47,7 @@ def store_import(records: DataFrame, path: str) -> Imported:
 
 
 def export_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export at ``path``, but refuses to replace anything else."""
+    """A writer that replaces an earlier export at ``path``, and refuses any other content."""
     folder = Folder(rows.sparkSession, path)
     if folder.is_file():
         raise FileExistsError(f"{path} is a file, not the folder of an earlier export")

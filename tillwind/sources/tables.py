@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,15 @@ _ID_MARK = "_ids_up_to_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier attempt and marks its commit, whatever the session says."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
+
+
 @dataclass(frozen=True)
 class _Table:
     spark: SparkSession
@@ -76,7 +85,7 @@ class AppendTable(_Table):
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, name: str, folder: str) -> "AppendTable":
-        """Copy a table of a data folder into ``folder`` once, to load into it and spare the original."""
+        """Copy a data folder's table into ``folder``, unless that already holds the copy."""
         table = cls(spark, f"{folder}/{name}", SCHEMAS[name])
         if COPIED_LOAD not in table.loads():
             table.append(read_table(spark, data_dir, name), COPIED_LOAD)
@@ -102,7 +111,7 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Write one load, creating the table if it is absent, and return it as read back."""
         load = load or uuid.uuid4().hex
-        self._conform(rows).write.mode("overwrite").parquet(self._load_folder(load).path)
+        _marked_writer(self._conform(rows)).parquet(self._load_folder(load).path)
         return self.read_load(load)
 
     def append_with_ids(self, numbered: DataFrame, load: str | None = None) -> DataFrame:
@@ -171,10 +180,6 @@ class PartitionedTable(_Table):
         folders = (self.partition, "load")
         self._overwrite(rows.sortWithinPartitions(*folders, sort_by), *folders)
 
-    def _overwrite(self, rows: DataFrame, *folders: str) -> None:
-        writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
     def merge(
         self,
         changes: DataFrame,
@@ -198,10 +203,14 @@ class PartitionedTable(_Table):
         if not touched:
             return
         merged = self._conform(combine(self.read(touched), changes))
-        writer = merged.withColumn("merge", F.lit(label)).write.partitionBy("merge")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(staging.path)
+        labelled = merged.withColumn("merge", F.lit(label))
+        _marked_writer(labelled).partitionBy("merge").parquet(staging.path)
         self._publish(staging)
 
+    def _overwrite(self, rows: DataFrame, *folders: str) -> None:
+        writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
     def _publish(self, staging: Folder) -> None:
         published = staging / "_published"
         if staging.is_committed() and not published.exists():

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwind.plans.feeds.ingest import quarantine_table
 from tillwind.plans.feeds.payloads import CURRENCY, WEATHER, Feed
 from tillwind.plans.mart.refresh import mart_table
-from tillwind.plans.mart.star import Star
+from tillwind.plans.mart.star import ORDER_LINE, Star
 from tillwind.sources.catalog import stream_table
 from tillwind.sources.workspace import work_folder
 from tillwind.streaming import feeds, orders, signals
@@ -94,7 +94,7 @@ def stream_orders_dedup(spark: SparkSession, data_dir: str, folder: str | None =
     lines = orders.order_lines_table(spark, path)
     arrivals = stream_table(spark, data_dir, "f_orders")
     orders.drop_redeliveries(arrivals, lines, runner).awaitTermination()
-    return lines.read().select(*orders.ORDER_LINE)
+    return lines.read().select(*ORDER_LINE)
 
 
 def stream_hourly_city_sales(
