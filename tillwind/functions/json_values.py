@@ -1,71 +1,19 @@
-"""Strict JSON access on top of Spark's variant type.
+"""Strict JSON reading on top of Spark's variant type.
 
 ``from_json`` turns a number into text where text is declared, and lets an odd value in a field
-that nobody reads spoil its neighbours. A variant keeps each value's own JSON type, so every needed
-value can be checked alone.
+that nobody reads spoil its neighbours. Here a document is read against a schema whose leaves are
+variants. They keep each value's own JSON type, so every needed value can be checked alone.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT = "{"
 ARRAY = "["
 
-_WHITE_SPACE = " \t\r\n"
-
-
-@dataclass(frozen=True)
-class Json:
-    """A place inside a variant column; ``value["key"][0]`` leads further in."""
-
-    column: str
-    path: str = "$"
-
-    def __getitem__(self, step: str | int) -> "Json":
-        return Json(self.column, self.path + (f"[{step}]" if isinstance(step, int) else f".{step}"))
-
-    def _as(self, data_type: str) -> Column:
-        return F.try_variant_get(self.column, self.path, data_type)
-
-    def _json_type(self) -> Column:
-        return F.schema_of_variant(self._as("variant"))
-
-    def exists(self) -> Column:
-        """Whether there is a value, if only a JSON null."""
-        return self._as("variant").isNotNull()
-
-    def is_null_or_missing(self) -> Column:
-        """Whether there is a JSON null or no value at all."""
-        return ~self.exists() | F.is_variant_null(self._as("variant"))
-
-    def is_object(self) -> Column:
-        """Whether the value is a JSON object; nothing else converts to a struct."""
-        return self._as("struct<>").isNotNull()
-
-    def elements(self) -> Column:
-        """The elements of a JSON array as variants; null for a value of any other type."""
-        return self._as("array<variant>")
-
-    def string(self) -> Column:
-        """A JSON string; null for a value of any other type."""
-        return F.when(self._json_type() == "STRING", self._as("string"))
-
-    def number(self, data_type: str = "double") -> Column:
-        """A JSON number; null for a value of any other type, also for ``"1.5"``."""
-        return F.when(~self._json_type().isin("STRING", "BOOLEAN"), self._as(data_type))
-
-
-# The value that ``with_document`` parses.
-DOCUMENT = Json("document", "$[0]")
-
 
 def with_document(rows: DataFrame, text: str, root: str) -> DataFrame:
-    """Parse ``text`` for access through DOCUMENT.
-
-    The added column ``document`` is null unless the text is one well-formed OBJECT or ARRAY.
-    """
+    """Add ``document``, which is null unless ``text`` is one well-formed OBJECT or ARRAY."""
     # JSON allows a key to be repeated, and the last value counts. Spark only follows that rule
     # through this session setting.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -74,7 +22,25 @@ def with_document(rows: DataFrame, text: str, root: str) -> DataFrame:
     # "[text, seal]" and finding the seal in second place proves that the text is a single value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    has_root = F.btrim(text, F.lit(_WHITE_SPACE)).startswith(root)
+    has_root = F.expr(rf"trim(LEADING ' \t\r\n' FROM `{text}`)").startswith(root)
     intact = F.try_variant_get("document", "$[1]", "bigint") == seal
     parsed = rows.withColumn("document", F.when(has_root, F.try_parse_json(sealed)))
     return parsed.withColumn("document", F.when(intact, F.col("document")))
+
+
+def read_document(schema: str, member: str | None = None) -> Column:
+    """Read ``document``, or one of its members, against a schema.
+
+    Keys are case-sensitive. A part that is missing or has another form is null, and only that part.
+    """
+    return F.try_variant_get("document", f"$[0].{member}" if member else "$[0]", schema)
+
+
+def json_string(value: Column) -> Column:
+    """A variant as text if it is a JSON string; otherwise null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def json_number(value: Column, data_type: str = "double") -> Column:
+    """A variant as a number if it is a JSON number; otherwise null, also for ``"1.5"``."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(data_type))

@@ -15,8 +15,8 @@ TYPE_SHAPES = {
     "timestamp_ntz": _DATE + r" \d{2}:\d{2}",
 }
 
-# The forecast service writes the hour with one or two digits and may add seconds.
-LOOSE_TIME_SHAPE = _DATE + r" \d{1,2}:\d{2}(?::\d{2})?"
+# An hour of one or two digits, perhaps followed by seconds, which the group leaves out.
+_LOOSE_TIME = rf"\A({_DATE} \d\d?:\d\d)(?::[0-5]\d)?\z"
 
 
 def match_key(name: str) -> Column:
@@ -24,8 +24,13 @@ def match_key(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
-def parse_as(text: Column, data_type: str, shape: str | None = None) -> Column:
+def parse_as(text: Column, data_type: str) -> Column:
     """Read text as ``data_type``; null unless it has the type's shape and is a valid value."""
-    shape = shape or TYPE_SHAPES.get(data_type)
-    value = text.try_cast(data_type)
-    return F.when(text.rlike(rf"\A{shape}\z"), value) if shape else value
+    if shape := TYPE_SHAPES.get(data_type):
+        text = F.regexp_extract(text, rf"\A{shape}\z", 0)
+    return text.try_cast(data_type)
+
+
+def parse_to_minute(text: Column) -> Column:
+    """Read a time such as ``2025-01-03 7:05`` and drop any seconds; null unless it is valid."""
+    return F.regexp_extract(text, _LOOSE_TIME, 1).try_cast("timestamp_ntz")

@@ -38,11 +38,6 @@ def hour_of(time: str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), midnight_of(time))
 
 
-def minute_of(time: Column) -> Column:
-    """A time cut to its minute."""
-    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time))
-
-
 def hours_between(start: str, end: str) -> Column:
     """The unrounded hours from ``start`` to ``end`` on the wall clock."""
     seconds = (F.col(end) - F.col(start)).cast("decimal(18,6)")

@@ -71,9 +71,14 @@ def lookup(
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join ``rows`` to several tables, each on the one column that it is listed under."""
-    joined = rows
-    for key, table in tables.items():
-        joined = lookup(joined, table, [key], skewed_like=rows)
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``rows`` to several tables, each on the one column that it is listed under.
+
+    Tables that need a shuffle come first, while the rows are still narrow.
+    """
+    joined, probe = rows, rows if skewed_like is None else skewed_like
+    for key in sorted(tables, key=lambda key: fits_broadcast(tables[key])):
+        joined = lookup(joined, tables[key], [key], skewed_like=probe)
     return joined

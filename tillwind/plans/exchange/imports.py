@@ -7,6 +7,7 @@ accepted and rejected records for ``sources.files.store_import``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwind.functions.json_values import json_string
 from tillwind.functions.text import parse_as
 from tillwind.sources import csv_files, json_files, yaml_files
 from tillwind.sources.files import RECORD_COLUMNS
@@ -56,14 +57,8 @@ def rates_csv(files: DataFrame) -> DataFrame:
 
 def weather_json(files: DataFrame) -> DataFrame:
     """Weather records from JSON files that each hold one array of objects."""
-    members = {name: json_files.item_member(name, kind) for name, kind in WEATHER_FIELDS.items()}
-    rejection = F.coalesce("rejection", F.when(~json_files.ITEM.is_object(), "not_an_object"))
-    return (
-        json_files.split_items(files)
-        .withColumns({"rejection": rejection, **members})
-        .drop("item")
-        .withColumnRenamed("localtime", "local_time")
-    )
+    records = json_files.split_objects(files, WEATHER_FIELDS)
+    return records.withColumnRenamed("localtime", "local_time")
 
 
 def city_lists(files: DataFrame) -> DataFrame:
@@ -71,7 +66,7 @@ def city_lists(files: DataFrame) -> DataFrame:
     from_yaml = yaml_files.split_items(files.where("file_format = 'yaml'")).drop("members")
     from_json = json_files.split_items(files.where("file_format = 'json'"))
     return (
-        from_yaml.union(from_json.select(*RECORD_COLUMNS, json_files.ITEM.string()))
+        from_yaml.union(from_json.select(*RECORD_COLUMNS, json_string(F.col("item"))))
         .withColumn("rejection", F.coalesce("rejection", F.when(F.isnull("text"), "not_a_string")))
         .withColumnRenamed("text", "city_name")
     )

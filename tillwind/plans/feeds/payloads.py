@@ -12,9 +12,15 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.functions.json_values import DOCUMENT, OBJECT, with_document
-from tillwind.functions.text import LOOSE_TIME_SHAPE, parse_as
-from tillwind.functions.times import midnight_of, minute_of
+from tillwind.functions.json_values import (
+    OBJECT,
+    json_number,
+    json_string,
+    read_document,
+    with_document,
+)
+from tillwind.functions.text import parse_as, parse_to_minute
+from tillwind.functions.times import midnight_of
 from tillwind.operators.constraints import is_too_long
 
 # Rates are units of a tracked currency per unit of the base currency.
@@ -22,6 +28,17 @@ BASE_CURRENCY = "USD"
 TRACKED_CURRENCIES = ("RUB", "EUR")
 FORECAST_DAYS = 2
 
+# The parts of the services' answers that are read: one pair under "quotes", and a whole forecast.
+_QUOTE_SCHEMA = "struct<start_rate variant>"
+_FORECAST_SCHEMA = """struct<
+    location struct<name variant, country variant, localtime variant>,
+    current struct<temp_c variant>,
+    forecast struct<forecastday array<struct<
+        date variant,
+        day struct<maxtemp_c variant, maxwind_kph variant, condition struct<text variant>>
+    >>>
+>"""
+
 LOADED = "loaded"
 SKIPPED = "skipped"
 
@@ -81,22 +98,26 @@ def judge_quotes(responses: DataFrame, currencies: Sequence[str] = TRACKED_CURRE
     The outcome is ``bad_json`` unless the body is a JSON object, ``skipped`` if it has no quotes,
     and ``bad_quote`` unless every wanted pair has a number as its start rate.
     """
-    quotes = DOCUMENT["quotes"]
+    pairs = ", ".join(f"`{BASE_CURRENCY}{code}` {_QUOTE_SCHEMA}" for code in currencies)
 
     def row(code: str) -> Column:
         return F.struct(
             midnight_of("request_date").alias("currency_date"),
             F.lit(code).alias("currency"),
-            quotes[BASE_CURRENCY + code]["start_rate"].number().alias("rate_usd"),
+            json_number(F.col("pairs")[BASE_CURRENCY + code].start_rate).alias("rate_usd"),
         )
 
+    quotes = read_document("variant", "quotes")
     outcome = (
         F.when(~_any_value(["rate_usd"], F.isnull), LOADED)
-        .when(quotes.is_null_or_missing(), SKIPPED)
+        .when(quotes.isNull() | F.is_variant_null(quotes), SKIPPED)
         .otherwise("bad_quote")
     )
-    parsed = with_document(responses, "body", OBJECT)
-    parsed = parsed.withColumn("rows", F.array(*map(row, currencies)))
+    parsed = (
+        with_document(responses, "body", OBJECT)
+        .withColumn("pairs", read_document(f"struct<{pairs}>", "quotes"))
+        .withColumn("rows", F.array(*map(row, currencies)))
+    )
     return _with_outcome(parsed, responses.columns, outcome)
 
 
@@ -107,32 +128,34 @@ def judge_forecasts(responses: DataFrame, days: int = FORECAST_DAYS) -> DataFram
     ``bad_value`` (a needed value is missing, of the wrong type or no real date) and ``too_long``.
     """
     check_days(days)
-    location, entries = DOCUMENT["location"], DOCUMENT["forecast"]["forecastday"]
-    local_time = parse_as(location["localtime"].string(), "timestamp_ntz", LOOSE_TIME_SHAPE)
+    entries = F.col("answer.forecast.forecastday")
     reading = {
-        "city": location["name"].string(),
-        "country": location["country"].string(),
-        "local_time": minute_of(local_time),
-        "current_temp_c": DOCUMENT["current"]["temp_c"].number(),
+        "city": json_string(F.col("answer.location.name")),
+        "country": json_string(F.col("answer.location.country")),
+        "local_time": parse_to_minute(json_string(F.col("answer.location.localtime"))),
+        "current_temp_c": json_number(F.col("answer.current.temp_c")),
     }
 
-    def row(index: int) -> Column:
-        day = entries[index]["day"]
+    def row(entry: Column, index: Column) -> Column:
         return F.struct(
-            F.lit(index).alias("day_index"),
+            index.alias("day_index"),
             *reading,
-            parse_as(entries[index]["date"].string(), "date").alias("forecast_date"),
-            day["maxtemp_c"].number().alias("forecast_temp_c"),
-            day["maxwind_kph"].number().alias("wind_speed_kph"),
-            day["condition"]["text"].string().alias("condition"),
+            parse_as(json_string(entry.date), "date").alias("forecast_date"),
+            json_number(entry.day.maxtemp_c).alias("forecast_temp_c"),
+            json_number(entry.day.maxwind_kph).alias("wind_speed_kph"),
+            json_string(entry.day.condition.text).alias("condition"),
         )
 
-    parsed = with_document(responses, "body", OBJECT).withColumns(reading)
-    parsed = parsed.withColumn("rows", F.array(*map(row, range(days))))
+    parsed = (
+        with_document(responses, "body", OBJECT)
+        .withColumn("answer", read_document(_FORECAST_SCHEMA))
+        .withColumns(reading)
+        .withColumn("rows", F.transform(F.slice(entries, 1, days), row))
+    )
     needed = parsed.schema["rows"].dataType.elementType.names
-    incomplete = F.when(entries[days - 1].exists(), "bad_value").otherwise("short_forecast")
     outcome = (
-        F.when(_any_value(needed, F.isnull), incomplete)
+        F.when(F.zeroifnull(F.array_size(entries)) < days, "short_forecast")
+        .when(_any_value(needed, F.isnull), "bad_value")
         .when(_any_value(["city", "country", "condition"], is_too_long), "too_long")
         .otherwise(LOADED)
     )

@@ -13,6 +13,13 @@ from tillwind.plans.mart.star import ORDER_LINE, Star, buyer_multipliers, multip
 
 DAILY_RUN_HOUR = 5
 
+# Each key of an order, the name of that link, and the dimension that it leads to.
+_ORDER_LINKS = (
+    ("city_id", "order_city", "d_cities"),
+    ("product_id", "order_product", "d_products"),
+    ("customer_id", "order_customer", "d_customers"),
+)
+
 
 def reconcile(star: Star) -> DataFrame:
     """Each day's count and sums before and after matching, which repeated ids drive apart."""
@@ -76,14 +83,11 @@ def redeliveries(orders: DataFrame) -> DataFrame:
 
 def _key_usage(orders: DataFrame) -> DataFrame:
     """How many orders refer to each ``id`` of each dimension, from one scan."""
-    links = orders.selectExpr(
-        """stack(3,
-            'order_city', 'd_cities', city_id,
-            'order_product', 'd_products', product_id,
-            'order_customer', 'd_customers', customer_id
-        ) AS (link, dimension, id)"""
-    )
-    return links.groupBy("link", "dimension", "id").count()
+    keys, links, dimensions = (list(column) for column in zip(*_ORDER_LINKS, strict=True))
+    counts = orders.select(F.posexplode(F.array(*keys))).groupBy("pos", "col").count()
+    place = F.col("pos")
+    named = counts.select(F.lit(links)[place], F.lit(dimensions)[place], "col", "count")
+    return named.toDF("link", "dimension", "id", "count")
 
 
 def _dimension_ids(star: Star) -> DataFrame:

@@ -76,9 +76,9 @@ def enrich(star: Star) -> DataFrame:
     keys = ("buy_time", "city_id", "product_id", "customer_id")
     orders = star.orders.select(*keys, "amount", "costs")
     tables = {
-        "customer_id": star.buyers(),
-        "product_id": star.order_products(),
         "city_id": star.order_cities(),
+        "product_id": star.order_products(),
+        "customer_id": star.buyers(),
     }
     matched = lookup(lookup_each(orders, tables), star.home_cities(), ["home_id"])
     return matched.select(*keys, *NAMES, "amount", "costs")
@@ -105,19 +105,16 @@ def buyer_multipliers(star: Star) -> DataFrame:
 
 def monthly_rollup(star: Star) -> DataFrame:
     """The mart's totals by month, city and product (depth 3) up to the grand total (depth 0)."""
-    tables = {
-        "customer_id": buyer_multipliers(star),
-        "product_id": star.order_products(),
-        "city_id": star.order_cities(),
-    }
+    orders = star.orders.where("buy_time IS NOT NULL").select(*ORDER_LINE)
     matches = F.coalesce("customer_id_times", F.lit(1))
-    levels = ("buy_month", "order_city_name", "product_name")
-    finest = (
-        lookup_each(star.orders.where("buy_time IS NOT NULL").drop("loaded_at"), tables)
-        .withColumn("buy_month", month_of("buy_time"))
-        .groupBy(*levels)
+    by_ids = (
+        lookup(orders, buyer_multipliers(star), ["customer_id"])
+        .groupBy(month_of("buy_time").alias("buy_month"), "city_id", "product_id")
         .agg(*(F.sum(F.col(name) * matches).alias(name) for name in ("amount", "costs")))
     )
+    names = {"city_id": star.order_cities(), "product_id": star.order_products()}
+    finest = lookup_each(by_ids, names, skewed_like=orders)
+    levels = ("buy_month", "order_city_name", "product_name")
     # Spark's rollup of nothing has no grand total, so a row without month or sums stands in.
     stand_in = star.orders.sparkSession.range(1).select()
     depth = len(levels) - sum(F.grouping(level) for level in levels)

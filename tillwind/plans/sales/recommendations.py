@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwind.operators.ordering import number_rows
 from tillwind.operators.skew import lookup
-from tillwind.sources.workspace import checkpointed, tabled
+from tillwind.sources.workspace import checkpointed, small_table, tabled
 
 # The best sellers that describe a customer's taste. Every product can still be recommended.
 MARKER_PRODUCTS = 512
@@ -31,41 +31,42 @@ def recommend(purchases: DataFrame, picks: int = 10) -> DataFrame:
     """For each buyer, the ``picks`` best products that they have not bought, by ``pick_rank``."""
     owned = checkpointed(purchases.select("customer_id", "product_id").distinct())
     products = checkpointed(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    customers = _taste_groups(owned, products)
-    catalogue_size = products.count()
-    rankings = _rankings(owned, customers, products, catalogue_size)
-
-    # However the owned products fall, this many places always hold enough new ones.
-    depth = F.least(F.col("owned") + picks, F.lit(catalogue_size))
-    places = customers.withColumn("place", F.explode(F.sequence(F.lit(1), depth))).drop("owned")
+    # However the owned products fall in a ranking, its first ``depth`` places hold enough new ones.
+    customers = _taste_groups(owned, products).withColumn("depth", F.col("owned") + picks)
+    places = customers.selectExpr("customer_id", "taste", "explode(sequence(1, depth)) AS place")
     best_first = Window.partitionBy("customer_id").orderBy("place")
     return (
-        lookup(places, rankings, ["taste", "place"], "inner")
+        lookup(places, _rankings(owned, customers, products), ["taste", "place"])
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .withColumn("pick_rank", F.row_number().over(best_first))
-        .where(F.col("pick_rank") <= picks)
+        .where((F.col("pick_rank") <= picks) & F.isnotnull("product_id"))
         .select("customer_id", "pick_rank", "product_id")
     )
 
 
-def _rankings(
-    owned: DataFrame, customers: DataFrame, products: DataFrame, catalogue_size: int
-) -> DataFrame:
-    """Every product's ``place``, from 1, in each taste group."""
-    group_buyers = (
-        lookup(owned, customers.select("customer_id", "taste"), ["customer_id"], "inner")
+def _rankings(owned: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each taste group's products by ``place``, as deep as any of its customers has to look."""
+    groups = customers.groupBy("taste").agg(F.max("depth"), F.count("*")).collect()
+    prior_weight = _PRIOR_CUSTOMERS / max(sum(members for *_, members in groups), 1)
+    depths = small_table(owned.sparkSession, groups, "taste int, depth bigint, members bigint")
+    own_buyers = (
+        lookup(owned, customers.select("customer_id", "taste"), ["customer_id"])
         .where(F.col("taste") != _NO_TASTE)
-        .groupBy("taste", "product_id")
-        .count()
+        .selectExpr("taste", "product_id", "1D AS score")
     )
-    prior = F.col("buyers") * (_PRIOR_CUSTOMERS / max(customers.count(), 1))
-    scores = (
-        products.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(_NO_TASTE))))
-        .join(group_buyers, ["taste", "product_id"], "left")
-        .select("taste", "product_id", (F.coalesce("count", F.lit(0)) + prior).alias("score"))
+    tastes = F.explode(F.sequence(F.lit(0), F.lit(_NO_TASTE)))
+    priors = products.select(tastes, "product_id", F.col("buyers") * prior_weight)
+    scores = checkpointed(
+        own_buyers.union(priors).groupBy("taste", "product_id").agg(F.sum("score").alias("score"))
     )
-    return number_rows(scores, ["taste", F.desc("score"), "product_id"]).selectExpr(
-        "taste", "product_id", f"position - taste * {catalogue_size}L AS place"
+    # Every group ranks the whole catalogue, so the groups start at equal distances.
+    place = F.col("position") - F.col("taste").cast("bigint") * products.count()
+    return tabled(
+        number_rows(scores, ["taste", F.desc("score"), "product_id"])
+        .withColumn("place", place)
+        .join(depths, "taste")
+        .where("place <= depth")
+        .select("taste", "place", "product_id")
     )
 
 

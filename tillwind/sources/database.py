@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -148,26 +148,38 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(spark, url, login) if url else None
 
 
-@contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that the session's settings name, or else a throwaway one in local mode.
-
-    The throwaway is the Derby that ships with Spark. It lives in this process's memory, where
-    separate executors cannot see it, and is dropped on exit.
-    """
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the session's settings name, or else a throwaway one in local mode."""
     if configured := configured_database(spark):
-        yield configured
-        return
+        return nullcontext(configured)
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    return _throwaway_database(spark)
+
+
+@contextmanager
+def _throwaway_database(spark: SparkSession) -> Iterator[Database]:
+    """A new database in the Derby that ships with Spark, dropped on exit.
+
+    It lives in this process's memory, where separate executors cannot see it.
+    """
+    url = f"jdbc:derby:memory:tillwind_{uuid.uuid4().hex}"
+
+    def end(action: str) -> None:
+        # Derby reports a successful shutdown or drop as an exception.
+        with suppress(Py4JJavaError):
+            _connect(spark, url, {action: "true"})
 
     system = getattr(spark._jvm, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:tillwind_{uuid.uuid4().hex}"
-    _connect(spark, url, {"create": "true"}).close()
+    # Tasks that queue for a whole table load it twice as fast as tasks that contend for its pages.
+    Database(spark, url, {"create": "true"}).execute(
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.rowLocking', 'false')",
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '3600')",
+    )
+    # The settings take effect when the database starts again, at the next connection.
+    end("shutdown")
     try:
         yield Database(spark, url)
     finally:
-        # Derby reports a successful drop as an exception.
-        with suppress(Py4JJavaError):
-            _connect(spark, url, {"drop": "true"})
+        end("drop")

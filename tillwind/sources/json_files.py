@@ -1,6 +1,6 @@
 """JSON files that each hold one array."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwind.functions.json_values import ARRAY, DOCUMENT, Json, with_document
+from tillwind.functions.json_values import (
+    ARRAY,
+    json_number,
+    json_string,
+    read_document,
+    with_document,
+)
 from tillwind.functions.numbers import is_finite
 from tillwind.functions.text import parse_as
 from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
@@ -16,9 +22,6 @@ from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
 # An array is read in one piece, so a file is closed once it has reached this size.
 BYTES_PER_FILE = 32 << 20
 
-# The array element in a row of ``split_items``.
-ITEM = Json("item")
-
 
 def write_json(rows: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
     """Export rows as files that each hold one array of objects, replacing an earlier export.
@@ -57,9 +60,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
 
 
-def split_items(files: DataFrame) -> DataFrame:
-    """One row per array element, for access through ITEM; any other file is rejected whole."""
-    items = F.posexplode_outer(DOCUMENT.elements()).alias("item_index", "item")
+def split_items(files: DataFrame, item_schema: str = "variant") -> DataFrame:
+    """One row per array element, as ``item``; any other file is rejected whole."""
+    items = F.posexplode_outer(read_document(f"array<{item_schema}>")).alias("item_index", "item")
     return (
         with_document(files, "file_text", ARRAY)
         .withColumn("rejection", F.when(F.isnull("document"), "not_a_list"))
@@ -69,8 +72,18 @@ def split_items(files: DataFrame) -> DataFrame:
     )
 
 
-def item_member(name: str, data_type: str) -> Column:
-    """A member of ITEM as text, a date, a time or a number; null if it is anything else."""
-    if data_type in ("string", "date", "timestamp_ntz"):
-        return parse_as(ITEM[name].string(), data_type)
-    return ITEM[name].number(data_type)
+def split_objects(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read each object of the files' arrays as the declared text, date, time and number columns.
+
+    A member that is missing, of the wrong JSON type or no valid value is null.
+    """
+
+    def member(name: str) -> Column:
+        value = F.col("item")[name]
+        if types[name] in ("string", "date", "timestamp_ntz"):
+            return parse_as(json_string(value), types[name]).alias(name)
+        return json_number(value, types[name]).alias(name)
+
+    items = split_items(files, f"struct<{', '.join(f'`{name}` variant' for name in types)}>")
+    rejection = F.coalesce("rejection", F.when(F.isnull("item"), "not_an_object"))
+    return items.withColumn("rejection", rejection).select(*RECORD_COLUMNS, *map(member, types))
