@@ -6,7 +6,7 @@ daylight-saving gap, so these helpers use only zone-free arithmetic.
 """
 
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 
 def wall_clock(moment: datetime) -> Column:
-    """A literal time without a zone."""
+    """A literal time without a zone; a ``moment`` that has one is read on the UTC clock."""
+    moment = moment.astimezone(UTC) if moment.tzinfo else moment
     return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 

@@ -49,10 +49,6 @@ def _judge_and_copy(
     return delivery, target
 
 
-def _both_loads(spark: SparkSession, data_dir: str, folder: str) -> list[tuple]:
-    return side_by_side(*(partial(_judge_and_copy, spark, data_dir, folder, f) for f in FEEDS))
-
-
 def _ingest_whole_runs(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder = work_folder(spark)
     report = ingest.failed_runs_table(spark, f"{folder}/failed_runs")
@@ -80,35 +76,37 @@ def feeds_ingest_catchup(
 ) -> DataFrame:
     """Load all outstanding runs of both feeds and return the log; the same ``folder`` resumes."""
     folder = folder or work_folder(spark)
-    loads = _both_loads(spark, data_dir, folder)
+    copies = (partial(AppendTable.copy_of, spark, data_dir, feed.target, folder) for feed in FEEDS)
+    deliveries = (_delivery(spark, data_dir, feed) for feed in FEEDS)
+    loads = list(zip(deliveries, side_by_side(*copies), strict=True))
     return catchup.catch_up(loads, catchup.load_log_table(spark, f"{folder}/load_log"))
 
 
 def feeds_ingest_chained_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Execute the nightly rates-then-weather load twice, and count both tables' rows per day."""
-    deliveries, tables = zip(*_both_loads(spark, data_dir, work_folder(spark)), strict=True)
-    load = ingest.ChainedLoad.validate(*deliveries)
-    load.execute(*tables)
-    load.execute(*tables)
-
-    parts = (
-        rows.select(
-            F.lit(feed.target).alias("table_name"),
-            date_of(day).alias("data_date"),
-            "id",
-            F.lit(added).alias("added"),
-        )
-        for feed, table, day in zip(FEEDS, tables, ("currency_date", "forecast_date"), strict=True)
-        for rows, added in ((table.read_load(COPIED_LOAD), False), (table.read(COPIED_LOAD), True))
+    prepare = partial(_judge_and_copy, spark, data_dir, work_folder(spark))
+    (quotes, rates), (forecasts, weather) = side_by_side(*(partial(prepare, f) for f in FEEDS))
+    load = ingest.ChainedLoad.validate(quotes, forecasts)
+    load.execute(rates, weather)
+    load.execute(rates, weather)
+    return _growth_per_day(CURRENCY, rates, "currency_date").union(
+        _growth_per_day(WEATHER, weather, "forecast_date")
     )
+
+
+def _growth_per_day(feed: Feed, table: AppendTable, day: str) -> DataFrame:
+    """Per ``day`` of a copied table: its rows, those added since, and its different ids."""
+    copied = table.read_load(COPIED_LOAD).withColumn("added", F.lit(False))
+    added = table.read(without=COPIED_LOAD).withColumn("added", F.lit(True))
     return (
-        reduce(DataFrame.union, parts)
-        .groupBy("table_name", "data_date")
+        copied.union(added)
+        .groupBy(date_of(day).alias("data_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("added").alias("added_rows"),
             F.countDistinct("id").alias("distinct_ids"),
         )
+        .select(F.lit(feed.target).alias("table_name"), "*")
     )
 
 

@@ -1,7 +1,7 @@
 """Checks that explain where the mart differs from the order facts."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,34 +90,32 @@ def _key_usage(orders: DataFrame) -> DataFrame:
     return named.toDF("link", "dimension", "id", "count")
 
 
-def _dimension_ids(star: Star) -> DataFrame:
-    """Each non-null ``id`` of each dimension with its ``copies`` and its different ``variants``."""
+def _dimension_rows(star: Star) -> DataFrame:
+    """The rows with an ``id`` of all three dimensions, each with the name of its ``dimension``."""
     tables = {"d_cities": star.cities, "d_products": star.products, "d_customers": star.customers}
-    variants = (
-        table.groupBy(*table.columns).count().select(F.lit(name).alias("dimension"), "id", "count")
-        for name, table in tables.items()
-    )
-    return (
-        reduce(DataFrame.union, variants)
-        .where("id IS NOT NULL")
-        .groupBy("dimension", "id")
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
-    )
+    labelled = (table.withColumn("dimension", F.lit(name)) for name, table in tables.items())
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, labelled).where("id IS NOT NULL")
 
 
 def orphan_keys(star: Star) -> DataFrame:
     """The referring values, null included, that find no dimension row, and how often they occur."""
     homes = star.customers.groupBy("city_id").count()
     usage = _key_usage(star.orders).union(homes.selectExpr("'customer_city'", "'d_cities'", "*"))
+    known = _dimension_rows(star).selectExpr("dimension", "id", "true AS known").distinct()
     # Spark would move an anti join below the counting, and shuffle every order by its hot keys.
-    orphans = usage.join(_dimension_ids(star), ["dimension", "id"], "left").where("copies IS NULL")
+    orphans = usage.join(known, ["dimension", "id"], "left").where("known IS NULL")
     return orphans.selectExpr("link", "id AS missing_id", "count AS row_count")
 
 
 def key_conflicts(star: Star) -> DataFrame:
     """The dimension ids that occur more than once, with the number of orders they multiply."""
+    rows = _dimension_rows(star)
     return (
-        _dimension_ids(star)
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy("dimension", "id")
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
         .where("copies > 1")
         .join(_key_usage(star.orders), ["dimension", "id"], "left")
         .selectExpr("dimension", "id", "copies", "variants", "coalesce(count, 0) AS order_rows")

@@ -18,6 +18,7 @@ ITEMS_PER_FILE = 100_000
 # Characters that JSON leaves as they are, but that YAML forbids or takes for line breaks.
 _ESCAPED_IN_YAML = [*range(0x7F, 0xA0), 0x2028, 0x2029, 0xFEFF, 0xFFFE, 0xFFFF]
 
+_ITEMS_PER_BATCH = 10_000
 _STRING_TAGS = {"tag:yaml.org,2002:str", "!"}
 _NULLS = {"", "~", "null", "Null", "NULL"}
 _RESOLVER = yaml.resolver.Resolver()
@@ -98,11 +99,10 @@ def split_items(files: DataFrame) -> DataFrame:
 
 
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            {**file, **item} for file in batch.to_pylist() for item in _parse(file.pop("file_text"))
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _ITEM_SCHEMA)
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = ({**file, **item} for file in files for item in _parse(file["file_text"]))
+    for chunk in batched(rows, _ITEMS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(chunk), _ITEM_SCHEMA)
 
 
 def _parse(text: str | None) -> list[dict]:
