@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +67,15 @@ def ingest_to_database(
     """
     as_of = as_of or date.today()
     run = fetch.daily_runs(cities.sparkSession, as_of, as_of)
+    # A load creates and drops tables, and two at once can deadlock on the database's catalog.
+    one_load_at_a_time = Lock()
 
     def load(feed: Feed, landed: DataFrame, order: list[str]) -> DataFrame:
         judged = _judge_answers(landed, feed, f"{landing}/{feed.name}_problems")
         rows = judged.selectExpr("inline(rows)").drop("day_index")
-        database.load_with_ids(number_rows(rows, order), feed.target, bounded_text_types(rows))
+        numbered = number_rows(rows, order)
+        with one_load_at_a_time:
+            database.load_with_ids(numbered, feed.target, bounded_text_types(rows))
         return judged.groupBy(F.lit(feed.name).alias("feed"), "outcome").agg(
             F.count("*").alias("requests"),
             F.coalesce(F.sum(F.array_size("rows")), F.lit(0)).alias("rows_loaded"),

@@ -164,22 +164,15 @@ def _throwaway_database(spark: SparkSession) -> Iterator[Database]:
     It lives in this process's memory, where separate executors cannot see it.
     """
     url = f"jdbc:derby:memory:tillwind_{uuid.uuid4().hex}"
-
-    def end(action: str) -> None:
-        # Derby reports a successful shutdown or drop as an exception.
-        with suppress(Py4JJavaError):
-            _connect(spark, url, {action: "true"})
-
     system = getattr(spark._jvm, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    # Tasks that queue for a whole table load it twice as fast as tasks that contend for its pages.
+    # A task that inserts many rows may be given the whole table, and the others must outwait it.
     Database(spark, url, {"create": "true"}).execute(
-        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.rowLocking', 'false')",
-        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '3600')",
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1200')"
     )
-    # The settings take effect when the database starts again, at the next connection.
-    end("shutdown")
     try:
         yield Database(spark, url)
     finally:
-        end("drop")
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            _connect(spark, url, {"drop": "true"})
