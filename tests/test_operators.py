@@ -97,15 +97,15 @@ def test_a_reading_counts_for_exactly_24_hours(spark):
     assert bag(join_last_day_reading(rows, readings, "k", "t", "v")) == bag(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
-def test_components_of_long_chains_and_a_large_star(spark, edges_per_task):
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_components_of_long_chains_and_a_large_star(spark, no_broadcast, partitions):
     shuffled, ordered, star = Random(1).sample(range(300), 300), range(300, 500), range(500, 800)
     edges = [*pairwise(shuffled), *pairwise(ordered), *((650, leaf) for leaf in star), (900, 901)]
     table = frame(spark, edges + edges[:5] + [(999, 999)], "source bigint, target bigint")
     members = defaultdict(set)
-    for node, component in connected_components(table, edges_per_task).collect():
+    for node, component in connected_components(table.repartition(partitions)).collect():
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(shuffled), set(ordered), set(star), {900, 901}]
+    assert members == {0: set(shuffled), 300: set(ordered), 500: set(star), 900: {900, 901}}
 
 
 @pytest.mark.parametrize("into_dead_ends", [[], [(1, 4, 2), (3, 5, 1)]])

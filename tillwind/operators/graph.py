@@ -1,80 +1,79 @@
 """Connected components and PageRank over edge tables with bigint ``source`` and ``target``."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.operators.skew import lookup, lookup_each
+from tillwind.operators.sizing import shuffle_partitions
+from tillwind.operators.skew import lookup
 from tillwind.sources.workspace import checkpointed, tabled
 
-# The most edges that one task labels in memory: 8 MB of ids.
-EDGES_PER_TASK = 500_000
+# A task contracts this many edges at a time: 16 MB of ids.
+_EDGES_PER_CHUNK = 1_000_000
+_LINKS = "node bigint, component bigint"
 
 _STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give every ``node`` linked to another one a ``component``: the id of one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` linked to another one a ``component``: the lowest id that it can reach.
 
-    Each step merges every node into a pseudo-randomly chosen neighbour, which shrinks chains and
-    stars alike by a constant factor, so the number of steps is logarithmic in the graph's size.
-    Once a count shows that at most ``edges_per_task`` edges are left, one task finishes them.
+    Every edge points to its lower end. Each step moves that end on to its own lowest neighbour,
+    deals the edges out by their higher end, and has each task contract its share into stars. The
+    edges never multiply, a hub's edges are spread over all tasks, and chains halve with each
+    step. It ends when only stars are left.
     """
-    edges = _simplified(edges)
-    merges = []
-    while edges.count() > edges_per_task:
-        # A star collapses completely when the same ranking is used twice in a row.
-        merges.append(_merge_targets(edges, seed=len(merges) // 2))
-        ends = {end: merges[-1].toDF(end, f"new_{end}") for end in ("source", "target")}
-        moved = lookup_each(edges, ends).selectExpr("new_source AS source", "new_target AS target")
-        edges = _simplified(moved)
-
-    labels = tabled(edges.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
-    for merge in reversed(merges):
-        followed = lookup(merge, labels.withColumnRenamed("node", "merged_into"), ["merged_into"])
-        labels = tabled(
-            followed.select("node", F.coalesce("component", "merged_into").alias("component"))
+    ends = edges.where("source <> target").select("source", "target")
+    links = tabled(ends.mapInArrow(_stars, _LINKS))
+    while not _only_stars(links):
+        lowest = links.groupBy("node").agg(F.min("component")).toDF("component", "lower")
+        moved = lookup(links, lowest, ["component"]).select(
+            F.col("node").alias("source"), F.coalesce("lower", "component").alias("target")
         )
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops, repeats and direction."""
-    return tabled(
-        edges.where("source <> target")
-        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        .distinct()
-    )
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    source_first = F.xxhash64(F.lit(seed), "source") < F.xxhash64(F.lit(seed), "target")
-    ends = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_first, F.col("source")).otherwise(F.col("target")).alias("choice"),
-    )
-    best = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    return tabled(ends.groupBy("node").agg(best.alias("merged_into")))
-
-
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a bounded set of edges by hooking roots onto lower ones and shortening the paths."""
-    ends = [np.stack([batch["source"], batch["target"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, index = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        dealt = moved.repartition(shuffle_partitions(edges), "source")
+        links = tabled(dealt.sortWithinPartitions("source").mapInArrow(_stars, _LINKS))
+    members = F.explode(F.array("node", "component")).alias("node")
+    return links.select(members, "component").distinct()
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether no node points to two others, and none both points and is pointed to."""
+    ends = links.selectExpr("stack(2, node, component, component, component) AS (node, component)")
+    is_torn = F.min("component") < F.max("component")
+    torn = ends.groupBy("node").agg(is_torn.alias("is_torn")).where("is_torn")
+    return not torn.count()
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace bounded chunks of edges by stars around the lowest ids, which link the same nodes."""
+    chunk, size = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            chunk.append(np.stack([batch["source"], batch["target"]]))
+            size += len(batch)
+        if chunk and (batch is None or size >= _EDGES_PER_CHUNK):
+            nodes, lowest = star_edges(*np.concatenate(chunk, axis=1))
+            yield pa.record_batch({"node": nodes, "component": lowest})
+            chunk, size = [], 0
+
+
+def star_edges(source: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of edges in memory, each node that can reach a lower one, and the lowest that it reaches."""
+    nodes, index = np.unique(np.concatenate([source, target]), return_inverse=True)
     source, target = index.reshape(2, -1)
     root = np.arange(len(nodes))
-    while (root[source] != root[target]).any():
-        low, high = np.sort([root[source], root[target]], axis=0)
-        np.minimum.at(root, high, low)
+    while len(source):
+        np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        apart = root[source] != root[target]
+        source, target = root[source[apart]], root[target[apart]]
+    is_leaf = root != np.arange(len(nodes))
+    return nodes[is_leaf], nodes[root[is_leaf]]
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
