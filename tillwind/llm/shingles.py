@@ -6,7 +6,7 @@ of one row per batch and bucket: first to the bucket of their hash, and the shar
 to the bucket of their document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from tillwind.llm.texts import Words
 from tillwind.llm.tiles import sorted_groups
 from tillwind.operators.sizing import shuffle_partitions
 
-# There is one bucket for this much text, and a task packs parcels from as much at a time.
+# A bucket stands for at most this much text, and a task packs parcels from as much at a time.
 _BUCKET_BYTES = 4 << 20
 
 _PARCELS = "bucket bigint, headers binary, rows binary, shingles binary"
@@ -163,16 +163,19 @@ def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(docs)
-    buckets = max(-(-text_bytes // _BUCKET_BYTES), 4 * partitions)
+    buckets = partitions * (1 + text_bytes // (_BUCKET_BYTES * partitions))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in arrays.slices(batch["text"], _BUCKET_BYTES):
                 yield _send(batch.slice(first, len(texts)), texts, width, buckets)
 
-    def per_bucket(parcels: DataFrame, function, schema: str) -> DataFrame:
-        ordered = parcels.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-        return ordered.mapInArrow(lambda rows: map(function, sorted_groups(rows, ["bucket"])), schema)
+    def per_bucket(parcels: DataFrame, function: Callable, schema: str) -> DataFrame:
+        return (
+            parcels.repartitionById(partitions, F.col("bucket").cast("int"))
+            .sortWithinPartitions("bucket")
+            .mapInArrow(lambda rows: map(function, sorted_groups(rows, ["bucket"])), schema)
+        )
 
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row"),
