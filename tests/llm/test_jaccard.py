@@ -57,7 +57,9 @@ def _awkward_corpus() -> list[tuple]:
     return [*enumerate(texts, -20), *odd_rows(), (None, hot), (5, "another text under a used id")]
 
 
-@pytest.mark.parametrize(("percent", "width", "shard_rows"), [(80, 5, 8), (50, 2, 512), (100, 5, 512)])
+@pytest.mark.parametrize(
+    ("percent", "width", "shard_rows"), [(80, 5, 8), (50, 2, 512), (100, 5, 512)]
+)
 def test_an_awkward_corpus(spark, no_broadcast, many_partitions, percent, width, shard_rows):
     rows = _awkward_corpus()
     found = jaccard_join(cluttered(documents(spark, rows)), percent, width, shard_rows)

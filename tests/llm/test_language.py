@@ -64,8 +64,8 @@ def test_the_l1_penalty_makes_weights_sparse():
     rows = language.tf_idf(pa.array([row[1] for row in corpus]), np.ones(language.FEATURES))
     classes = np.unique([row[2] for row in corpus], return_inverse=True)[1]
     weak, strong = (
-        np.count_nonzero(language.train_ftrl(rows, classes, np.arange(200), 3, language.Ftrl(l1=l1)))
-        for l1 in (0, 0.2)
+        np.count_nonzero(language.train_ftrl(rows, classes, np.arange(200), 3, settings))
+        for settings in (language.Ftrl(l1=0), language.Ftrl(l1=0.2))
     )
     assert 0 < strong < weak / 2
 

@@ -11,7 +11,11 @@ from tillwind.llm import queries
 from tillwind.llm.licence_templates import NOTICES
 from tillwind.llm.licences import Template, index_licences
 
-BASE = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+BASE = {
+    "mit": "under the mit license",
+    "apache-2": "apache license version 2",
+    "cc-by-nc": "cc by nc",
+}
 
 
 def _base_report(text: str | None) -> tuple:

@@ -44,7 +44,8 @@ def test_the_learnt_rotation_quantises_better_than_a_random_one():
     rng = np.random.default_rng(1)
     points = rng.normal(size=(20, 64))[rng.integers(20, size=800)] + rng.normal(size=(800, 64)) / 4
     coder = neighbours.BinaryCoder.learn(points, 64, seed=0)
-    centred, at_random = directions(points) - coder.centre, np.linalg.qr(rng.normal(size=(64, 64))).Q
+    centred = directions(points) - coder.centre
+    at_random = np.linalg.qr(rng.normal(size=(64, 64))).Q
     assert coder.planes.T @ coder.planes == pytest.approx(np.eye(64), abs=1e-9)
     assert np.abs(centred @ coder.planes).sum() > 1.1 * np.abs(centred @ at_random).sum()
 
@@ -65,7 +66,8 @@ def test_odd_rows_ties_and_too_few_candidates(spark):
     rows = [(20 * i, vector) for i, vector in enumerate(odd, 5)] + [(None, [9.0, 9.0])]
     rows += [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -5.0]), (1, [-1.0, 0.0])]
     rows += [(20, [1.0, 1.0, 1.0]), (40, [2.0]), (41, [3.0])]
-    found = neighbours.nearest_neighbours(cluttered(frame(spark, rows, EMBEDDINGS)), F.expr(IS_QUERY))
+    table = cluttered(frame(spark, rows, EMBEDDINGS))
+    found = neighbours.nearest_neighbours(table, F.expr(IS_QUERY))
     assert sorted(found.collect()) == [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 1, -1), (40, 1, 41, 6)]
 
 

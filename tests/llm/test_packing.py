@@ -52,8 +52,8 @@ def test_ids_equal_the_tokenizers_own(name):
     rng, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_path(name))
     parts = [*"    \n\t\r\x00\x1c\x7f\x85\xa0 　<'.1é漢🙂", "'s", "ll", "the", "<|endoftext|>"]
     encoder = Encoder(tokenizer_path(name), end_id=2)
-    for count in (1500, 1, 1500):
-        texts = ["".join(rng.choices(parts, k=rng.randint(0, 14) * (count > 1))) for _ in range(count)]
+    for longest in (14, 0, 14):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, longest))) for _ in range(1500)]
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
         assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
@@ -97,7 +97,7 @@ def test_the_segment_tree_picks_the_tightest_gap(capacity):
 
 
 @pytest.mark.parametrize(("capacity", "shard_tokens"), [(128, 1), (70_000, 1 << 20)])
-def test_written_matrices_give_back_every_document(spark, encoded, tmp_path, capacity, shard_tokens):
+def test_written_matrices_lose_no_id(spark, encoded, tmp_path, capacity, shard_tokens):
     docs = cluttered(documents(spark, [row[:2] for row in encoded]))
     encoder = Encoder(tokenizer_path(queries.TOKENIZER), end_id=2)
     sequences = token_shards.packed_sequences(docs, encoder, capacity, shard_tokens)

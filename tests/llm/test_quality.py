@@ -25,7 +25,8 @@ SPOILERS = [
 def labelled() -> list[tuple]:
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(30, 300)) for _ in range(400)]
-    return [(i, t if i % 4 else rng.choice(SPOILERS)(t), int(i % 4 > 0)) for i, t in enumerate(texts)]
+    texts[::4] = [rng.choice(SPOILERS)(text) for text in texts[::4]]
+    return [(i, text, int(i % 4 > 0)) for i, text in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +80,8 @@ def test_without_both_classes_the_score_is_the_prior(spark, labels, score):
 
 def test_only_clear_labels_count(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 7), (5, 0), (5, None)]
-    assert sorted(binary_labels(frame(spark, rows, LABELS), "quality").collect()) == [(1, 1), (5, 0)]
+    labels = binary_labels(frame(spark, rows, LABELS), "quality")
+    assert sorted(labels.collect()) == [(1, 1), (5, 0)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):

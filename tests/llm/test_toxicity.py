@@ -46,7 +46,8 @@ def test_one_offending_sentence_is_located_at_the_end_of_a_long_text(spark, mode
 
 
 def test_a_document_score_is_the_noisy_or_of_its_sentences(spark, model):
-    row = model.score(documents(spark, [(1, "Skok zwix. Ul\nbr? Um")]), sentence_threshold=0).first()
+    docs = documents(spark, [(1, "Skok zwix. Ul\nbr? Um")])
+    row = model.score(docs, sentence_threshold=0).first()
     assert len(row.sentences) == 4
     assert row.score == pytest.approx(1 - math.prod(1 - s.score for s in row.sentences))
 

@@ -22,6 +22,7 @@ from tillwind.operators.skew import lookup
 # A shard of long documents holds fewer: as if each had at most this many shingles.
 _SHINGLES_PER_PLACE = 2048
 _VISITING_SHARDS_PER_TILE = 2
+_BULK_BITS = 6
 # A sort key has 6 bits for a shingle's frequency above this many bits of its hash.
 _KEY_HASH_BITS = 57
 
@@ -58,20 +59,20 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Keep, with all its columns, the row with the lowest ``doc_id`` of each ``jaccard_join`` group.
+    """Keep the whole row with the lowest ``doc_id`` of each ``jaccard_join`` group.
 
     Of rows that repeat both id and text one stays. Rows without an id cannot be told apart by it:
     they take no part in the join, and one of each text stays.
     """
     identified = jaccard_join(docs.where("doc_id IS NOT NULL"), percent, width)
-    dropped = (
+    dropped = staged(
         identified.groupBy("doc_id")
         .agg(F.max("component_id").alias("component_id"))
         .where("component_id < doc_id")
         .select("doc_id")
     )
-    kept = docs.join(staged(dropped), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*(docs[name] for name in docs.columns))
+    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _sharded_originals(sets: DataFrame, shard_rows: int) -> DataFrame:
@@ -80,6 +81,7 @@ def _sharded_originals(sets: DataFrame, shard_rows: int) -> DataFrame:
     Rows are ordered by the power of two above their size, so that a shard's shingles are bounded,
     and then by their lowest shingle, which similar documents mostly share.
     """
+    doublings = F.ceil(F.log2(F.col("size") / _SHINGLES_PER_PLACE))
     originals = (
         sets.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint", "size")
@@ -88,15 +90,16 @@ def _sharded_originals(sets: DataFrame, shard_rows: int) -> DataFrame:
             F.count("*").alias("copies"),
             F.any_value("shingles").alias("shingles"),
         )
-        .withColumn("bulk", F.greatest(F.ceil(F.log2(F.col("size") / _SHINGLES_PER_PLACE)), F.lit(0)))
+        .withColumn("bulk", F.greatest(doublings, F.lit(0)))
     )
     order = ["bulk", F.col("shingles")[0], "fingerprint"]
     capacity = F.greatest(F.floor(shard_rows / F.pow(2, "bulk")), F.lit(1))
+    first_item = F.col("item") - F.col("item") % capacity
     return (
         originals.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("shard", F.shiftleft(F.col("item") - F.col("item") % capacity, 6) + F.col("bulk"))
+        .withColumn("shard", F.shiftleft(first_item, _BULK_BITS) + F.col("bulk"))
         .drop("bulk")
     )
 

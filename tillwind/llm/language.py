@@ -82,7 +82,7 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
     padded = pc.binary_join_element_wise(blank, texts, *[blank] * LONGEST_NGRAM, nothing)
     codes, bounds = arrays.characters(padded, _folded)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
-    # N-grams that start in the trailing blanks would reach into the next text: they get a spare row.
+    # N-grams that start in the trailing blanks reach into the next text: they get a spare row.
     spare = np.uint32(len(texts) << FEATURE_BITS)
     rows[bounds[1:, None] - 1 - np.arange(LONGEST_NGRAM)] = spare
 
@@ -118,7 +118,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 def train_ftrl(
     rows: SparseRows, classes: np.ndarray, order: np.ndarray, class_count: int, settings: Ftrl
 ) -> np.ndarray:
-    """One row of weights per class, after learning from ``rows`` in mini-batches along ``order``."""
+    """One row of weights per class, learnt from ``rows`` in mini-batches along ``order``."""
     pull = np.zeros((class_count, FEATURES), np.float32)
     squares = np.zeros_like(pull)
 

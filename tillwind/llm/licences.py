@@ -76,7 +76,7 @@ class _Postings:
     def match(
         self, starts: np.ndarray, words: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the place of the first key phrase and the score of the ``starts`` that match."""
+        """The text, the place of the first key phrase and the score of matching ``starts``."""
         texts = np.searchsorted(bounds, starts + self.anchors[0], "right") - 1
         for position in self.anchors[1:]:
             agrees = words.take(starts + position, mode="clip") == self.words[position]

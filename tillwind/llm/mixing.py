@@ -79,7 +79,8 @@ def plan_mix(
         F.sum("size").alias("source_size"), F.min(F.col("end") - F.col("size")).alias("begin")
     )
     epochs = F.nvl(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = water_fill(staged(weighting(sources)), budget, max_epochs).withColumn("epochs", epochs)
+    weighted = staged(weighting(sources))
+    targets = water_fill(weighted, budget, max_epochs).withColumn("epochs", epochs)
 
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     is_taken = (F.col("end") - F.col("begin") - F.col("size") / 2) < rest

@@ -11,6 +11,7 @@ The index is sharded, and every block of queries meets every shard in a tile of
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,8 @@ class BinaryCoder:
 
 def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     """The number of bits in which each of ``codes`` differs from ``code``."""
-    return sum(np.bitwise_count(words ^ word).astype(np.int32) for words, word in zip(codes.T, code))
+    differences = (words ^ word for words, word in zip(codes.T, code))
+    return sum(np.bitwise_count(words).astype(np.int32) for words in differences)
 
 
 class MultiIndex:
@@ -108,8 +110,9 @@ class MultiIndex:
         """
         if radius not in self._flips:
             share, extra = divmod(radius + 1, len(self._substrings))
+            flipped = np.bitwise_count(np.arange(1 << self._width))
             flips = [
-                np.flatnonzero(np.bitwise_count(np.arange(1 << len(part))) < share + (table < extra))
+                np.flatnonzero(flipped[: 1 << len(part)] < share + (table < extra))
                 for table, part in enumerate(self._substrings)
             ]
             self._flips[radius] = [len(part) for part in flips], np.concatenate(flips)
@@ -146,7 +149,7 @@ class NeighbourIndex:
 
     def exact(self, is_query: Column, k: int) -> DataFrame:
         """The true ``k`` nearest by brute force, with the Hamming ``distance`` of their codes."""
-        return self._nearest(is_query, k, lambda _, rows, asked: (np.arange(len(rows)) for _ in asked))
+        return self._nearest(is_query, k, lambda _, rows, __: repeat(np.arange(len(rows))))
 
     def recall(self, is_query: Column, k: int) -> float:
         """The share of the true nearest that a search finds; 1 if there are none."""

@@ -2,10 +2,11 @@
 
 Each step range-sorts the waiting pieces together with the gaps of the open sequences, largest
 first. Along that line every gap passed so far fits the current piece, and the last one still free
-is its successor in size, the best fit. Gaps and pieces thus pair off like brackets: a gap raises the
-level, a piece lowers it, and a piece takes the gap before it on its own level. Pieces that want the
-same gap lie on different levels by their rank. The largest pieces without a gap open new sequences,
-but only as many as are certainly needed. Then the gaps are updated and the rest go again.
+is its successor in size, the best fit. Gaps and pieces thus pair off like brackets: a gap raises
+the level, a piece lowers it, and a piece takes the gap before it on its own level. Pieces that want
+the same gap lie on different levels by their rank. The largest pieces without a gap open new
+sequences, but only as many as are certainly needed. Then the gaps are updated and the rest go
+again.
 
 Only the line's run lengths are collected: at most two rows per size and one per partition.
 """
@@ -69,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         sweep = _plan_sweep(line, capacity)
         levelled = _with_levels(line, sweep)
         outcome = staged(_update_gaps(_match(levelled, sweep, opened, capacity), capacity))
-        placed.append(outcome.where("sequence_id IS NOT NULL").select("key", "sequence_id", "offset"))
+        placed.append(outcome.select("key", "sequence_id", "offset").dropna())
         if not sweep.waiting:
             break
         opened += sweep.new_sequences

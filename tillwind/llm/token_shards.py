@@ -1,7 +1,7 @@
 """Packed token matrices for a training loop, by best-fit-decreasing (Ding et al., 2024).
 
 Each task encodes its documents, gathers a bounded shard of pieces and packs it at once, so token
-ids are never shuffled. A shard of thousands of sequences packs about as tightly as the whole corpus.
+ids are never shuffled. A shard of thousands of sequences packs about as tightly as a whole corpus.
 """
 
 from collections.abc import Iterator
@@ -93,8 +93,8 @@ class _Shard:
         step = max(_CELLS_PER_BATCH // capacity, 1)
         for first in range(0, len(piece_bounds) - 1, step):
             bounds = piece_bounds[first : first + step + 1]
-            chosen, bounds, count = order[bounds[0] : bounds[-1]], bounds - bounds[0], len(bounds) - 1
-            lengths = pieces.length[chosen]
+            chosen, bounds = order[bounds[0] : bounds[-1]], bounds - bounds[0]
+            count, lengths, owners = len(bounds) - 1, pieces.length[chosen], pieces.document[chosen]
             cells = arrays.ranges((sequence[chosen] - first) * capacity + offset[chosen], lengths)
             input_ids = np.full(count * capacity, pad_id, self.ids.dtype)
             input_ids[cells] = self.ids[arrays.ranges(sources[chosen], lengths)]
@@ -106,7 +106,7 @@ class _Shard:
                 {
                     "sequence_id": first_id + first + rows[:-1],
                     "n_tokens": ends[bounds[1:] - 1],
-                    "doc_ids": arrays.list_array(self.doc_ids.take(pieces.document[chosen]), bounds),
+                    "doc_ids": arrays.list_array(self.doc_ids.take(owners), bounds),
                     "pieces": arrays.list_array(pieces.number[chosen], bounds),
                     "cu_seqlens": arrays.list_array(np.insert(ends, bounds[:-1], 0), bounds + rows),
                     "id_bytes": np.full(count, input_ids.itemsize, np.int32),
