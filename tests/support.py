@@ -3,18 +3,21 @@
 import math
 import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwind.sources.catalog import SCHEMAS
+from tillwind.sources.tables import AppendTable
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -35,6 +38,21 @@ def land(data_dir: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(arrow_table(rows, name), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+@contextmanager
+def stopping_at(table_name: str) -> Iterator[None]:
+    """Expect the job inside to be stopped when it is about to append to the named table."""
+    append = AppendTable.append
+
+    def append_or_stop(table, *arguments):
+        if table.path.endswith(table_name):
+            raise InterruptedError
+        return append(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "append", append_or_stop)
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan of a DataFrame."""
     with redirect_stdout(StringIO()) as text:

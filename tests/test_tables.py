@@ -51,6 +51,22 @@ def test_ids_continue_without_rereading_old_loads(spark, tmp_path):
     assert table.append_with_ids(one_row).collect() == [(-3,)]
 
 
+def test_the_next_id_visits_only_new_and_replaced_loads(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    visited, has_load = [], AppendTable.has_load
+    for load in "abc":
+        table.append(spark.range(3), load)
+    assert table.highest_id() == 2
+    table.append(spark.range(8), "b")
+    monkeypatch.setattr(
+        AppendTable, "has_load", lambda self, load: visited.append(load) or has_load(self, load)
+    )
+    assert (table.highest_id(), visited) == (7, ["b"])
+    # Deliberately torn for the test.
+    (tmp_path / "_highest_ids.json").write_text('{"a": 9')
+    assert table.highest_id() == 7
+
+
 def test_rows_outside_any_load_are_not_passed_over_silently(spark, tmp_path):
     frame(spark, [(1, 1)], COUNTS).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="no table of loads"):

@@ -1,5 +1,6 @@
 """Folder access through Hadoop's file system API, so that paths may lie on any shared store."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +9,11 @@ from pyspark.sql import SparkSession
 COMMIT_MARKER = "_SUCCESS"
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on a file system that the session can reach."""
@@ -40,14 +46,31 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if it is absent."""
-        if not self.exists():
+        if not self.exists() or not (entries := self._store.listStatus(self._path)):
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
+        # The paths come over as one text: a call to the JVM per entry would take seconds.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listed[1:-1]}".split(f",{parent}/")[1:])
 
     def any_data_file(self) -> "Folder | None":
-        """One of the files that Spark wrote here, without fetching the names of all."""
-        names = (entry.getPath().getName() for entry in self._store.listStatus(self._path))
-        return next((self / name for name in names if not name.startswith(("_", "."))), None)
+        """The first of the files that Spark wrote here."""
+        return next((self / name for name in self.names() if not is_hidden(name)), None)
+
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._store.getFileStatus(self._path).getLen()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file."""
+        with closing(self._store.create(self._path)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def create(self) -> None:
         """Create the folder if it is absent."""

@@ -4,22 +4,24 @@ Both kinds are plain Parquet folders that any reader can open, and Spark's own w
 replacing. Each table takes one writing job at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwind.sources.catalog import SCHEMAS, read_table
-from tillwind.sources.folders import Folder
+from tillwind.sources.folders import Folder, is_hidden
 from tillwind.sources.workspace import checkpointed
 
 COPIED_LOAD = "copied"
 
-_ID_MARK = "_ids_up_to_"
+_ID_NOTES = "_highest_ids.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -57,7 +59,7 @@ class _Table:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written to the table yet."""
-        return all(name.startswith(("_", ".")) for name in self._folder.names())
+        return all(map(is_hidden, self._folder.names()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -83,6 +85,8 @@ class AppendTable(_Table):
     again replaces that load, which lets a restarted job repeat its last step without doubling rows.
     """
 
+    id_column: str = "id"
+
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, name: str, folder: str) -> "AppendTable":
         """Copy a data folder's table into ``folder``, unless that already holds the copy."""
@@ -93,12 +97,26 @@ class AppendTable(_Table):
 
     def loads(self) -> list[str]:
         """The names of the committed loads."""
-        names = self._folder.names()
-        foreign = [name for name in names if not name.startswith(("load=", "_", "."))]
-        if foreign:
+        return [load for load in self._attempts() if self.has_load(load)]
+
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name is committed."""
+        return self._load_folder(load).is_committed()
+
+    def last_load(self) -> str | None:
+        """The committed load whose name sorts last, found without visiting the earlier ones."""
+        return next(filter(self.has_load, reversed(self._attempts())), None)
+
+    def next_load(self, prefix: str) -> str:
+        """The name after the last one, in a table whose loads are all numbered from 1 this way."""
+        number = int((self.last_load() or "0").removeprefix(f"{prefix}-")) + 1
+        return f"{prefix}-{number:08d}"
+
+    def _attempts(self) -> list[str]:
+        names = [name for name in self._folder.names() if not is_hidden(name)]
+        if foreign := [name for name in names if not name.startswith("load=")]:
             raise ValueError(f"{self.path} is no table of loads: it holds {foreign[0]}")
-        loads = [name.removeprefix("load=") for name in names if name.startswith("load=")]
-        return [load for load in loads if self._load_folder(load).is_committed()]
+        return [name.removeprefix("load=") for name in names]
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows of all committed loads, leaving out the one named ``without``."""
@@ -111,27 +129,34 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Write one load, creating the table if it is absent, and return it as read back."""
         load = load or uuid.uuid4().hex
+        if self._load_folder(load).exists() and load in (notes := self._id_notes()):
+            del notes[load]
+            (self._folder / _ID_NOTES).write_text(json.dumps(notes))
         _marked_writer(self._conform(rows)).parquet(self._load_folder(load).path)
         return self.read_load(load)
 
     def append_with_ids(self, numbered: DataFrame, load: str | None = None) -> DataFrame:
         """Append rows whose ``position`` counts from 1, with ids following the highest stored."""
-        ids = F.col("position") + self._highest_id(without=load)
-        return self.append(numbered.withColumn("id", ids), load)
-
-    def _highest_id(self, without: str | None) -> int:
-        """The highest stored id, or 0. Loads are scanned once, and then marked with the answer."""
-        found, unmarked = [], []
-        for folder in (self._load_folder(load) for load in self.loads() if load != without):
-            marks = [name for name in folder.names() if name.startswith(_ID_MARK)]
-            found += [int(mark.removeprefix(_ID_MARK)) for mark in marks]
-            if not marks:
-                unmarked.append(folder)
-        if unmarked and (highest := self._scan(unmarked).agg(F.max("id")).first()[0]) is not None:
-            found.append(highest)
-            for folder in unmarked:
-                (folder / f"{_ID_MARK}{highest}").create()
-        return max(found, default=0)
+        ids = F.col("position") + (self.highest_id(without=load) or 0)
+        return self.append(numbered.withColumn(self.id_column, ids), load)
+
+    def highest_id(self, without: str | None = None) -> int | None:
+        """The highest stored id. Only loads that no earlier call has seen are visited."""
+        notes = self._id_notes()
+        loads = [load for load in self._attempts() if load != without]
+        if unseen := [load for load in loads if load not in notes and self.has_load(load)]:
+            rows = self._scan([self._load_folder(load) for load in unseen])
+            notes |= dict.fromkeys(unseen, rows.agg(F.max(self.id_column)).first()[0])
+            (self._folder / _ID_NOTES).write_text(json.dumps(notes))
+        return max((notes[load] for load in loads if notes.get(load) is not None), default=None)
+
+    def _id_notes(self) -> dict[str, int | None]:
+        """The highest id up to each load seen so far. Notes torn by a stop are taken again."""
+        file = self._folder / _ID_NOTES
+        try:
+            return json.loads(file.read_text()) if file.exists() else {}
+        except (ValueError, Py4JJavaError):
+            return {}
 
     def _load_folder(self, load: str) -> Folder:
         return self._folder / f"load={load}"
@@ -152,16 +177,16 @@ class PartitionedTable(_Table):
             return self._scan(self._stored(partitions), basePath=self.path)
         return self._scan([self._folder] if self._folder.exists() else [])
 
-    def replace(self, rows: DataFrame, partitions: Sequence = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence = (), gathered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``.
 
-        Old rows stay readable until all new ones are computed. Rows are first gathered by
-        partition, large ones in several tasks, so that the number of files stays low.
+        Old rows stay readable until all new ones are computed. Unless they come ``gathered``, rows
+        are first gathered by partition, large ones in several tasks, so that files stay few.
         """
         self.create_if_absent()
         old_files = [(folder, folder.any_data_file()) for folder in self._stored(partitions)]
         rows = self._conform(rows)
-        if len(partitions) != 1:
+        if len(partitions) != 1 and not gathered:
             rows = rows.hint("rebalance", self.partition)
         self._overwrite(rows, self.partition)
         # A dynamic overwrite passes over partitions that got no rows. Every write names its files
@@ -207,6 +232,12 @@ class PartitionedTable(_Table):
         _marked_writer(labelled).partitionBy("merge").parquet(staging.path)
         self._publish(staging)
 
+    def last_merge(self) -> str | None:
+        """The label of the latest merge, from when it is published until the next one begins."""
+        names = (self._folder / "_staged").names()
+        labels = [name.removeprefix("merge=") for name in names if name.startswith("merge=")]
+        return labels[0] if labels and "_published" in names else None
+
     def _overwrite(self, rows: DataFrame, *folders: str) -> None:
         writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
