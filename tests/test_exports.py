@@ -74,6 +74,16 @@ def test_each_json_file_is_one_strict_array_of_bounded_size(spark, tmp_path):
     assert sum(arrays, []) == [{"id": index, "number": None} for index in range(25_000)]
 
 
+@pytest.mark.parametrize("count", [0, 1, 2])
+@pytest.mark.parametrize(("name", "load"), [("json", json.loads), ("yaml", yaml.safe_load)])
+def test_every_file_of_a_tiny_export_is_a_list(spark, tmp_path, name, load, count):
+    write, read = FORMATS[name]
+    write(spark.range(count, numPartitions=8).selectExpr("id", "1 AS one"), str(tmp_path))
+    lists = [load(part.read_text()) for part in parts(tmp_path)]
+    assert lists and sum(lists, []) == [{"id": index, "one": 1} for index in range(count)]
+    assert read(spark, str(tmp_path), "id bigint, one int").count() == count
+
+
 def test_yaml_files_keep_their_types_for_another_reader(spark, tmp_path):
     def items(rows, schema):
         yaml_files.write_yaml(frame(spark, rows, schema), str(tmp_path))

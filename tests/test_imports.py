@@ -11,7 +11,7 @@ import yaml
 
 from tests.support import bag, duck, frame
 from tillwind.plans.exchange import imports, queries
-from tillwind.sources import csv_files
+from tillwind.sources import csv_files, yaml_files
 from tillwind.sources.files import read_folder, store_import
 
 
@@ -105,11 +105,19 @@ def test_random_text_splits_into_the_same_records_as_in_python(spark):
     assert sorted((row.file_id, row.item_index, row.fields) for row in found) == expected
 
 
-def test_long_fields_are_read_whole_and_a_cut_off_one_is_rejected(spark):
+def test_long_fields_are_read_whole_and_a_cut_off_one_is_kept_as_suspect(spark, tmp_path):
     long = 'a"",\n' * 200_000
-    records = csv_files.split_records(files_of(spark, [f'x,y\n1,"{long}"\n2,"{long}'])).collect()
-    assert [record.rejection for record in records] == [None, "cut_off"]
-    assert records[0].fields == ["1", long.replace('""', '"')]
+    records = csv_files.split_records(files_of(spark, [f'x,y\n1,"{long}"\n2,"{long}']))
+    imported = store_import(records, str(tmp_path / "table"))
+    text = long.replace('""', '"')
+    assert sorted(row.fields for row in imported.rows.collect()) == [["1", text], ["2", text]]
+    assert imported.suspect.collect() == [(0, "0", 1)] and imported.rejected.isEmpty()
+
+
+def test_rates_load_among_thousands_of_other_headers(spark):
+    texts = [f"extra_{n},currency,date,rate_to_USD\nx,RUB,2024-10-06,{n}" for n in range(2000)]
+    rows = imports.rates_csv(files_of(spark, texts)).select("rate_date", "currency", "rate_usd")
+    assert bag(rows) == bag([(date(2024, 10, 6), "RUB", n) for n in range(2000)])
 
 
 def test_types_are_inferred_across_files(spark):
@@ -118,7 +126,7 @@ def test_types_are_inferred_across_files(spark):
         "x,n,code\n2.5,,NA",
     ]
     rows = csv_files.columns_by_header(csv_files.split_records(files_of(spark, texts)))
-    assert dict(rows.dtypes[4:]) == {
+    assert dict(rows.dtypes[5:]) == {
         "n": "bigint",
         "x": "double",
         "day": "date",
@@ -141,18 +149,39 @@ def test_types_are_inferred_across_files(spark):
 def test_a_folder_imports_like_a_table_of_files(
     spark, tmp_path, odd_dir, parser, dataset, file_format
 ):
-    texts = [text for _, text in texts_of(odd_dir, dataset, file_format) if text]
+    texts = [text for _, text in texts_of(odd_dir, dataset, file_format)]
     (tmp_path / "inbox").mkdir()
     for index, text in enumerate(texts):
         (tmp_path / "inbox" / f"{index}.{file_format}").write_bytes(text.encode())
     imported = store_import(parser(read_folder(spark, f"{tmp_path}/inbox")), f"{tmp_path}/table")
     expected = parser(files_of(spark, texts, file_format)).drop("file_id", "file_name")
-    accepted = expected.where("rejection IS NULL").drop("rejection")
+    accepted = expected.where("rejection IS NULL").drop("rejection", "suspect")
     assert bag(imported.rows.drop("file_id")) == bag(accepted)
     assert imported.rejected.count() == expected.count() - accepted.count() > 0
     assert imported.rejected.first().file_name.endswith(f".{file_format}")
 
 
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
+    texts = {"a b.yml": "- Ash", "empty.json": "", "_old.yaml": "- Elm", "list.txt": "- Oak"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    found = imports.city_lists(read_folder(spark, str(tmp_path))).collect()
+    assert [row.city_name for row in found if not row.rejection] == ["Ash"]
+    assert {row.file_name: row.rejection for row in found if row.rejection} == {
+        "empty.json": "not_a_list",
+        "_old.yaml": "hidden_name",
+        "list.txt": "wrong_format",
+    }
+    declared = imports.city_lists(read_folder(spark, str(tmp_path), "yaml")).collect()
+    assert {row.city_name for row in declared} == {"Ash", "Oak", None}
+
+
+def test_an_exported_list_imports_again(spark, tmp_path):
+    yaml_files.write_yaml(frame(spark, [("No",), ("Ash",)], "name string"), str(tmp_path))
+    found = imports.city_lists(read_folder(spark, str(tmp_path)))
+    assert bag(found.select("rejection", "city_name")) == bag([(None, "No"), (None, "Ash")])
+
+
 def test_hostile_yaml_neither_runs_nor_stops_the_import(spark, tmp_path):
     doubling = "".join(f"- &a{n + 1} [*a{n}, *a{n}]\n" for n in range(60))
     texts = [

@@ -4,13 +4,18 @@ Each parser takes a table of whole files, such as ``sources.files.read_folder``
 accepted and rejected records for ``sources.files.store_import``.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.functions.json_values import json_string
 from tillwind.functions.text import parse_as
 from tillwind.sources import csv_files, json_files, yaml_files
-from tillwind.sources.files import RECORD_COLUMNS
+from tillwind.sources.files import HIDDEN, RECORD_COLUMNS
+
+Parser = Callable[[DataFrame], DataFrame]
 
 # The fields of exchanged weather records in their order, and their types.
 WEATHER_FIELDS = {
@@ -32,12 +37,32 @@ RATE_FIELDS = {
 }
 
 
+def _reads(*formats: str) -> Callable[[Parser], Parser]:
+    """Give a parser only the files of its ``formats``, and reject each other one by name."""
+
+    def decorate(parser: Parser) -> Parser:
+        @wraps(parser)
+        def parse(files: DataFrame) -> DataFrame:
+            is_readable = F.nvl(F.col("file_format").isin(*formats), F.lit(False))
+            reason = F.when(F.col("file_format") == HIDDEN, "hidden_name").otherwise("wrong_format")
+            refused = files.where(~is_readable).select(
+                "file_id", "file_name", reason.alias("rejection")
+            )
+            return parser(files.where(is_readable)).unionByName(refused, allowMissingColumns=True)
+
+        return parse
+
+    return decorate
+
+
+@_reads("csv")
 def weather_csv(files: DataFrame) -> DataFrame:
     """Weather records from CSV files, whose eight fields are taken by position."""
     records = csv_files.columns_by_position(csv_files.split_records(files), WEATHER_FIELDS)
     return records.withColumnRenamed("localtime", "local_time")
 
 
+@_reads("csv")
 def rates_csv(files: DataFrame) -> DataFrame:
     """Rate records from CSV files, which name their columns in the header and declare no types.
 
@@ -45,22 +70,24 @@ def rates_csv(files: DataFrame) -> DataFrame:
     the rate table needs, because of an odd value in some file, is converted value by value.
     """
     records = csv_files.split_records(files)
-    inferred = {**csv_files.infer_types(records), "currency": "string"}
+    inferred = csv_files.infer_types(records, ["date", "rate_to_USD"])
     types = {header: inferred.get(header, "string") for header in RATE_FIELDS}
     columns = []
     for header, (name, needed) in RATE_FIELDS.items():
         value = F.col(header)
         value = value if types[header] == needed else parse_as(value.cast("string"), needed)
         columns.append(value.alias(name))
-    return csv_files.columns_by_header(records, types).select(*RECORD_COLUMNS, *columns)
+    return csv_files.columns_by_header(records, types).select(*RECORD_COLUMNS, "suspect", *columns)
 
 
+@_reads("json")
 def weather_json(files: DataFrame) -> DataFrame:
     """Weather records from JSON files that each hold one array of objects."""
     records = json_files.split_objects(files, WEATHER_FIELDS)
     return records.withColumnRenamed("localtime", "local_time")
 
 
+@_reads("yaml", "json")
 def city_lists(files: DataFrame) -> DataFrame:
     """City names from YAML and JSON files that each hold one list; only strings are names."""
     from_yaml = yaml_files.split_items(files.where("file_format = 'yaml'")).drop("members")

@@ -13,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from tillwind.functions.text import TYPE_SHAPES, parse_as
 from tillwind.operators.ordering import SLICE, number_slices
+from tillwind.operators.sizing import shuffle_partitions
 from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
 
 # A file with quoted line breaks cannot be split, so its size bounds the work of one reading task.
 ROWS_PER_FILE = 2_000_000
-MAX_INFERRED_COLUMNS = 1_000
+# Spark gives a partition five digits in its file names, so more would not sort in order.
+_MAX_SORTED_PARTITIONS = 100_000
 
 _DIALECT = {
     "header": True,
@@ -63,7 +65,8 @@ def write_sorted_csv(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     order = [rows[name].asc_nulls_last() for name in by]
     # The tie-break lets the rows of a very frequent value fill several files.
     tied = rows.withColumn("_tie", F.xxhash64(*rows.columns, F.spark_partition_id()))
-    ranges = tied.repartitionByRange(*order, "_tie").drop("_tie")
+    count = [_MAX_SORTED_PARTITIONS] if shuffle_partitions(rows) > _MAX_SORTED_PARTITIONS else []
+    ranges = tied.repartitionByRange(*count, *order, "_tie").drop("_tie")
     write_csv(ranges.sortWithinPartitions(*order), path)
 
 
@@ -78,7 +81,7 @@ def split_records(files: DataFrame) -> DataFrame:
     """Split whole files into records with their ``fields`` and their file's ``header``.
 
     Lines end in LF or CRLF and blank ones are skipped. A record is rejected if it has another
-    number of fields than the header, or if the file ends inside its quotes.
+    number of fields than the header, and is ``suspect`` if the file ends inside its quotes.
     """
     text = F.expr("trim(LEADING '\N{BYTE ORDER MARK}' FROM file_text)")
     with_quotes = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD)))
@@ -95,11 +98,8 @@ def split_records(files: DataFrame) -> DataFrame:
             "posexplode(slice(lines, 2, size(lines))) AS (item_index, record)",
         )
         .withColumn("fields", _fields(record))
-        .withColumn(
-            "rejection",
-            F.when(cut_off, "cut_off").when(F.size("fields") != F.size("header"), "field_count"),
-        )
-        .select(*RECORD_COLUMNS, "header", "fields")
+        .withColumn("rejection", F.when(F.size("fields") != F.size("header"), "field_count"))
+        .select(*RECORD_COLUMNS, cut_off.alias("suspect"), "header", "fields")
     )
 
 
@@ -123,11 +123,9 @@ def columns_by_position(records: DataFrame, types: Mapping[str, str]) -> DataFra
 
     A field that is empty or not readable as its type is null.
     """
-    rejection = F.when(F.col("rejection") == "cut_off", "cut_off").when(
-        F.size("fields") != len(types), "field_count"
-    )
+    rejection = F.when(F.size("fields") != len(types), "field_count")
     columns = (_typed_field(index, types[name]).alias(name) for index, name in enumerate(types))
-    return records.withColumn("rejection", rejection).select(*RECORD_COLUMNS, *columns)
+    return records.withColumn("rejection", rejection).select(*RECORD_COLUMNS, "suspect", *columns)
 
 
 def columns_by_header(records: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -136,17 +134,28 @@ def columns_by_header(records: DataFrame, types: Mapping[str, str] | None = None
     A field that is absent, empty or not readable as its type is null.
     """
     types = infer_types(records) if types is None else types
-    columns = (
-        _typed_field((F.array_position("header", name) - 1).cast("int"), data_type).alias(name)
-        for name, data_type in types.items()
-    )
-    return records.select(*RECORD_COLUMNS, *columns)
+    columns = (_typed_field(_place_of(name), kind).alias(name) for name, kind in types.items())
+    return records.select(*RECORD_COLUMNS, "suspect", *columns)
 
 
-def infer_types(records: DataFrame) -> dict[str, str]:
-    """For each header name, the narrowest type that all its non-empty fields can be read as."""
-    cells = records.where("rejection IS NULL").selectExpr(
-        "header", "posexplode(fields) AS (place, text)"
+def _place_of(name: str) -> Column:
+    return (F.array_position("header", name) - 1).cast("int")
+
+
+def infer_types(records: DataFrame, names: Sequence[str] | None = None) -> dict[str, str]:
+    """For each header name, the narrowest type that all its non-empty fields can be read as.
+
+    With ``names``, no other column is looked at.
+    """
+    if names is None:
+        places = F.sequence(F.lit(0), F.size("header") - 1)
+    else:
+        places = F.array(*map(_place_of, names))
+    cells = (
+        records.where("rejection IS NULL")
+        .withColumn("place", F.explode(places))
+        .where("place >= 0")
+        .withColumn("text", F.get("fields", "place"))
     )
     text = F.col("text")
     fits = (
@@ -157,10 +166,8 @@ def infer_types(records: DataFrame) -> dict[str, str]:
         cells.groupBy(F.get("header", "place").alias("name"))
         .agg(F.min("place").alias("first_place"), *fits)
         .orderBy("first_place", "name")
-        .take(MAX_INFERRED_COLUMNS + 1)
+        .collect()
     )
-    if len(columns) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the files have over {MAX_INFERRED_COLUMNS} column names; declare types")
     return {
         column.name: next((kind for kind in TYPE_SHAPES if column[kind]), "string")
         for column in columns

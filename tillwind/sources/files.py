@@ -3,46 +3,81 @@
 The parsers take a table of whole files (``file_id``, ``file_name``, ``file_text``) and return one
 row per record with RECORD_COLUMNS and the data. ``rejection`` is null for an accepted record and
 gives the reason otherwise; a file that is rejected whole has one row without an ``item_index``.
+A parser may also mark accepted records as ``suspect``.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.sources.folders import COMMIT_MARKER, Folder
+from tillwind.sources.folders import COMMIT_MARKER, Folder, is_hidden
+from tillwind.sources.workspace import small_table
 
 RECORD_COLUMNS = ("file_id", "file_name", "item_index", "rejection")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# The ``file_format`` of a file that Spark refuses to open because of its name.
+HIDDEN = "hidden"
+
+# Spark names all text files ``*.txt``, so an export states its format in the name of a marker.
+_FORMAT_MARKER = "_format_"
+_MARKERS = (COMMIT_MARKER, _FORMAT_MARKER, "_temporary")
+
 
 class Imported(NamedTuple):
-    """The accepted ``rows`` of an import, and the file, place and reason of all ``rejected``."""
+    """The accepted ``rows`` of an import, and the file and place of the rejected and suspect."""
 
     rows: DataFrame
     rejected: DataFrame
+    suspect: DataFrame
+
+
+def read_folder(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Read a folder as a table of whole files, with one row for every file in it.
+
+    Unless ``file_format`` is given, it is that of the export in the folder, or else each file's
+    extension. Empty and HIDDEN files, which Spark passes over, have a null text.
+    """
+    folder = Folder(spark, path)
+    names = folder.names()
+    marker = next((name for name in names if name.startswith(_FORMAT_MARKER)), "")
+    file_format = file_format or marker.removeprefix(_FORMAT_MARKER)
 
+    scan = spark.read.text(path, wholetext=True)
+    texts = scan.select(_location(F.col("_metadata.file_path")), F.col("value").alias("file_text"))
+    hidden = [name for name in names if is_hidden(name) and not name.startswith(_MARKERS)]
+    paths = [*scan.inputFiles(), *((folder / name).path for name in hidden)]
+    listed = small_table(spark, [(each,) for each in paths], "path string")
+    unread = listed.select(_location(F.col("path"))).subtract(texts.select("location"))
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder as a table of whole files, with each one's extension as ``file_format``."""
-    extension = F.lower(F.substring_index("_metadata.file_name", ".", -1))
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        "_metadata.file_name",
-        F.when(extension == "yml", "yaml").otherwise(extension).alias("file_format"),
-        F.col("value").alias("file_text"),
+    name = F.substring_index("location", "/", -1)
+    extension = F.lower(F.substring_index(name, ".", -1))
+    declared = F.lit(file_format) if file_format else F.regexp_replace(extension, "^yml$", "yaml")
+    return texts.unionByName(unread, allowMissingColumns=True).select(
+        F.xxhash64("location").alias("file_id"),
+        name.alias("file_name"),
+        F.when(name.rlike("^[_.]"), HIDDEN).otherwise(declared).alias("file_format"),
+        "file_text",
     )
 
 
+def _location(path: Column) -> Column:
+    """A path without its scheme, which listings and scans spell differently."""
+    return F.regexp_replace(path, r"^\w+:/+", "/").alias("location")
+
+
 def store_import(records: DataFrame, path: str) -> Imported:
-    """Write parsed records to a new table in one pass, the rejected under ``verdict=rejected``."""
-    verdict = F.when(F.col("rejection").isNull(), "accepted").otherwise("rejected")
-    records = records.withColumn("verdict", verdict)
+    """Write parsed records to a new table in one pass, in one folder per ``verdict``."""
+    is_suspect = F.col("suspect") if "suspect" in records.columns else F.lit(False)
+    verdict = F.when(F.isnotnull("rejection"), "rejected").when(is_suspect, "suspect")
+    records = records.withColumn("verdict", verdict.otherwise("accepted")).drop("suspect")
     records.write.partitionBy("verdict").parquet(path)
     stored = records.sparkSession.read.schema(records.schema).parquet(path)
     return Imported(
-        stored.where("verdict = 'accepted'").drop("file_name", "rejection", "verdict"),
+        stored.where("verdict <> 'rejected'").drop("file_name", "rejection", "verdict"),
         stored.where("verdict = 'rejected'").select(*RECORD_COLUMNS),
+        stored.where("verdict = 'suspect'").select(*RECORD_COLUMNS).drop("rejection"),
     )
 
 
@@ -52,6 +87,16 @@ def export_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     if folder.is_file():
         raise FileExistsError(f"{path} is a file, not the folder of an earlier export")
     for name in folder.names():
-        if not name.startswith(("part-", "_temporary", COMMIT_MARKER)) or name.endswith(".parquet"):
+        if not name.startswith(("part-", *_MARKERS)) or name.endswith(".parquet"):
             raise FileExistsError(f"{path} is not an earlier export: it holds {name}")
     return rows.write.mode("overwrite")
+
+
+def export_lists(lines: DataFrame, path: str, file_format: str, lines_per_file: int) -> None:
+    """Write text of which any ``lines_per_file`` consecutive lines are one JSON or YAML list."""
+    export_writer(lines, path).option("maxRecordsPerFile", lines_per_file).text(path)
+    folder = Folder(lines.sparkSession, path)
+    # Spark writes a file for the first partition even if that has no rows.
+    if (first := folder.any_data_file()) and not first.size():
+        first.write_text("[]\n")
+    (folder / f"{_FORMAT_MARKER}{file_format}").write_text("")

@@ -17,7 +17,7 @@ from tillwind.functions.json_values import (
 )
 from tillwind.functions.numbers import is_finite
 from tillwind.functions.text import parse_as
-from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_writer
+from tillwind.sources.files import RECORD_COLUMNS, TIME_FORMAT, export_lists
 
 # An array is read in one piece, so a file is closed once it has reached this size.
 BYTES_PER_FILE = 32 << 20
@@ -35,7 +35,7 @@ def write_json(rows: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE)
     options = {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}
     objects = rows.select(F.to_json(F.struct(*members), options).cast("binary"))
     arrays = objects.mapInArrow(partial(_arrays, bytes_per_file=bytes_per_file), "value string")
-    export_writer(arrays, path).option("maxRecordsPerFile", 1).text(path)
+    export_lists(arrays, path, "json", lines_per_file=1)
 
 
 def _arrays(batches: Iterator[pa.RecordBatch], bytes_per_file: int) -> Iterator[pa.RecordBatch]:

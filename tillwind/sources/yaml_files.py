@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwind.sources.files import export_writer, read_folder
+from tillwind.sources.files import export_lists, read_folder
 
 # A list is read in one piece, so this bounds the memory that one file needs.
 ITEMS_PER_FILE = 100_000
@@ -46,7 +46,7 @@ def write_yaml(rows: DataFrame, path: str) -> None:
     else:
         members = (F.concat(F.lit(f"{json.dumps(name)}: "), text) for name, text in values.items())
         item = F.concat(F.lit("- "), F.concat_ws("\n  ", *members))
-    export_writer(rows.select(item), path).option("maxRecordsPerFile", ITEMS_PER_FILE).text(path)
+    export_lists(rows.select(item), path, "yaml", ITEMS_PER_FILE)
 
 
 def _scalar(value: Column, data_type: str) -> Column:
@@ -117,7 +117,9 @@ def _parse(text: str | None) -> list[dict]:
             *_, after_document = islice(events, 2)
             if isinstance(after_document, yaml.StreamEndEvent):
                 return rows
-    except (yaml.YAMLError, RecursionError, KeyError):
+    except RecursionError:
+        return [{"rejection": "nested_too_deeply"}]
+    except (yaml.YAMLError, KeyError):
         pass
     return [{"rejection": "not_a_list"}]
 
