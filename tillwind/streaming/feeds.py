@@ -1,6 +1,6 @@
 """Streams over landing responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,8 @@ from tillwind.plans.feeds.fetch import QUOTED_DAYS
 from tillwind.plans.feeds.ingest import Delivery
 from tillwind.plans.feeds.payloads import Feed
 from tillwind.sources.tables import AppendTable, PartitionedTable
-from tillwind.streaming.runner import Runner, batch_name, fold_batch
+from tillwind.sources.workspace import checkpointed
+from tillwind.streaming.runner import FoldedTable, Runner, batch_name
 
 # Streamed rows are identified by their response instead of an id, which would depend on batching.
 _ROW_SCHEMAS = {
@@ -20,7 +21,9 @@ _ROW_SCHEMAS = {
     ),
 }
 
-RUN_BUCKETS = 8
+# Ranges of this many run ids are dealt to the buckets in turn, so a batch touches few of them.
+RUNS_PER_RANGE = 4096
+RUN_BUCKETS = 64
 
 
 def streamed_rows_table(spark: SparkSession, path: str, feed: Feed) -> AppendTable:
@@ -41,18 +44,22 @@ def ingest_continuously(
     return runner.start(responses, write_batch, target)
 
 
-def run_status_table(spark: SparkSession, path: str) -> PartitionedTable:
+def run_status_table(spark: SparkSession, path: str) -> FoldedTable:
     """The table that tells for each run how much of it has landed."""
     schema = (
         "run_id bigint, currency_dates bigint, weather_cities bigint,"
         " first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, complete boolean,"
         " bucket int"
     )
-    return PartitionedTable(spark, path, schema, "bucket")
+    return FoldedTable(PartitionedTable(spark, path, schema, "bucket"), _status_per_run)
+
+
+def _run_bucket() -> Column:
+    return F.expr(f"int(pmod(run_id DIV {RUNS_PER_RANGE}, {RUN_BUCKETS}))")
 
 
 def track_runs(
-    quotes: DataFrame, forecasts: DataFrame, status: PartitionedTable, runner: Runner
+    quotes: DataFrame, forecasts: DataFrame, status: FoldedTable, runner: Runner
 ) -> StreamingQuery:
     """Count the different dates and cities that each run got a successful answer for.
 
@@ -60,32 +67,34 @@ def track_runs(
     counted are remembered beside the status table, so that a repeated answer adds nothing.
     """
     request = ["run_id", "feed", "asked"]
-    counted = AppendTable(
-        status.spark, f"{status.path}/_counted", "run_id bigint, feed string, asked string"
-    )
+    schema = "run_id bigint, feed string, asked string, batch_id bigint, bucket int"
+    requests = PartitionedTable(status.base.spark, f"{status.base.path}/_counted", schema, "bucket")
+    counted = FoldedTable(requests, lambda rows: rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
         answered = batch.where("status BETWEEN 200 AND 299").select(*request).distinct()
         if batch_id > 0:
-            lowest, highest = batch.agg(F.min("run_id"), F.max("run_id")).first()
-            known = counted.read(without=name).where(F.col("run_id").between(lowest, highest))
+            buckets = [row[0] for row in batch.select(_run_bucket()).distinct().collect()]
+            known = counted.read(buckets).where(F.col("batch_id") < batch_id)
             answered = answered.join(known, request, "left_anti")
+        marks = {"batch_id": F.lit(batch_id), "bucket": _run_bucket()}
+        answered = checkpointed(answered.withColumns(marks))
+        counted.add(answered, batch_id)
         times = batch.selectExpr(
             "run_id", "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"
         )
-        news = counted.append(answered, name).selectExpr(
+        news = answered.selectExpr(
             "run_id",
             "bigint(feed = 'currency') AS currency_dates",
             "bigint(feed = 'weather') AS weather_cities",
         )
         changes = _status_per_run(times.unionByName(news, allowMissingColumns=True))
-        fold_batch(status, changes, batch_id, _status_per_run)
+        status.add(changes, batch_id)
 
     shared = ("run_id", "fetched_at", "status")
     responses = quotes.selectExpr(*shared, "'currency' AS feed", "string(request_date) AS asked")
     responses = responses.union(forecasts.selectExpr(*shared, "'weather'", "request_city"))
-    return runner.start(responses, write_batch, status)
+    return runner.start(responses, write_batch, status.base)
 
 
 def _status_per_run(parts: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.plans.feeds.ingest import quarantine_table
 from tillwind.plans.feeds.payloads import CURRENCY, WEATHER, Feed
-from tillwind.plans.mart.refresh import mart_table
 from tillwind.plans.mart.star import ORDER_LINE, Star
 from tillwind.sources.catalog import stream_table
 from tillwind.sources.workspace import work_folder
@@ -55,7 +54,7 @@ def stream_run_completeness(
     status = feeds.run_status_table(spark, path)
     sources = (stream_table(spark, data_dir, feed.source) for feed in (CURRENCY, WEATHER))
     feeds.track_runs(*sources, status, runner).awaitTermination()
-    return status.read().drop(status.partition)
+    return status.read().drop(status.base.partition)
 
 
 def stream_currency_gate(
@@ -76,13 +75,13 @@ def stream_current_weather(
     current = signals.current_weather_table(spark, path)
     weather = stream_table(spark, data_dir, "weather_data")
     signals.keep_current_weather(weather, current, runner).awaitTermination()
-    return current.read().drop(current.partition)
+    return current.read().drop(current.base.partition)
 
 
 def stream_orders_mart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the orders mart current as orders arrive, late ones included."""
     path, runner = _run_in(spark, folder)
-    mart = mart_table(spark, path)
+    mart = orders.streamed_mart_table(spark, path)
     star = replace(Star.read(spark, data_dir), orders=stream_table(spark, data_dir, "f_orders"))
     orders.keep_mart_current(star, mart, runner).awaitTermination()
     return mart.read()
@@ -105,4 +104,4 @@ def stream_hourly_city_sales(
     totals = orders.hourly_sales_table(spark, path)
     arrivals = stream_table(spark, data_dir, "f_orders")
     orders.keep_hourly_sales(arrivals, totals, runner).awaitTermination()
-    return totals.read().drop(totals.partition)
+    return totals.read().drop(totals.base.partition)

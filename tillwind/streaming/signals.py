@@ -10,7 +10,7 @@ from tillwind.operators.latest import latest_per_key
 from tillwind.plans.rates import gate
 from tillwind.plans.weather.readings import PLACE
 from tillwind.sources.tables import AppendTable, PartitionedTable
-from tillwind.streaming.runner import Runner, batch_name, fold_batch
+from tillwind.streaming.runner import FoldedTable, Runner, batch_name
 
 PLACE_BUCKETS = 8
 
@@ -48,22 +48,23 @@ def keep_gate_standing(rates: DataFrame, flags: AppendTable, runner: Runner) ->
 
 def current_gate(flags: AppendTable) -> DataFrame:
     """The row published last; before any batch, that of a shut gate."""
-    if published := flags.loads():
-        return flags.read_load(published[-1])
+    if published := flags.last_load():
+        return flags.read_load(published)
     return gate.decide(_evidence_table(flags).read())
 
 
-def current_weather_table(spark: SparkSession, path: str) -> PartitionedTable:
+def current_weather_table(spark: SparkSession, path: str) -> FoldedTable:
     """The table with each place's newest reading."""
     schema = (
         "city string, country string, local_time timestamp_ntz, current_temp_c double,"
         " rows_seen bigint, bucket int"
     )
-    return PartitionedTable(spark, path, schema, "bucket")
+    latest_state = partial(latest_per_key, keys=PLACE, order=["rows_seen"])
+    return FoldedTable(PartitionedTable(spark, path, schema, "bucket"), latest_state)
 
 
 def keep_current_weather(
-    weather: DataFrame, current: PartitionedTable, runner: Runner
+    weather: DataFrame, current: FoldedTable, runner: Runner
 ) -> StreamingQuery:
     """Upsert each place's newest reading; a stale one that arrives later never replaces it.
 
@@ -76,9 +77,4 @@ def keep_current_weather(
         .select(*PLACE, "newest.local_time", "newest.current_temp_c", "rows_seen")
         .withColumn("bucket", F.pmod(F.hash(*PLACE), F.lit(PLACE_BUCKETS)))
     )
-    latest_state = partial(latest_per_key, keys=PLACE, order=["rows_seen"])
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        fold_batch(current, changed, batch_id, latest_state)
-
-    return runner.start(places, write_batch, current, output_mode="update")
+    return runner.start(places, current.add, current.base, output_mode="update")
