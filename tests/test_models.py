@@ -1,5 +1,6 @@
 """Estimates against exact answers, and learnt models against data that they have not seen."""
 
+import os
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,8 +8,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support import bag, duck, frame
-from tillwind.plans.sales import customers, demand, estimates, queries
+from tests.support import bag, duck, frame, land
+from tillwind.plans.sales import customers, demand, estimates, queries, recommendations
 from tillwind.plans.sales.sql import CUSTOMER_PROFILES, PURCHASES
 from tillwind.sources.catalog import read_table
 
@@ -101,6 +102,17 @@ def test_demand_forecast_is_no_worse_than_the_plain_mean(spark, sample_dir):
     assert errors.predicted_rows < errors.baseline_rows
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_demand_forecast_is_clearly_better_from_100_000_orders(spark, seed):
+    orders = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "f_orders")
+    trains = "city_id IS NOT NULL AND buy_time >= '2024-07-01' AND buy_time < '2024-12-18'"
+    fewer = orders.sample(102_000 / orders.where(trains).count(), seed)
+    assert 100_000 <= fewer.where(trains).count() < 104_000
+    rows = demand.forecast(fewer, date(2024, 7, 1), date(2024, 12, 17)).toPandas()
+    errors = rows[["predicted_rows", "baseline_rows"]].sub(rows.actual_rows, axis=0).pow(2).sum()
+    assert errors.predicted_rows <= 0.8 * errors.baseline_rows
+
+
 def test_demand_forecast_ignores_the_days_it_forecasts(spark, any_data_dir):
     orders = read_table(spark, any_data_dir, "f_orders")
     with_future, without = (
@@ -169,3 +181,27 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, any_data_dir):
         hits = sum(product in picks[customer] for customer, product in later)
         plain_hits = sum(product in plain.get(customer, ()) for customer, product in later)
         assert hits >= 1.5 * plain_hits
+
+
+def test_tastes_are_learnt_far_beyond_the_best_sellers(spark):
+    """Everyone buys from 600 best sellers; only the rare products tell four tastes apart."""
+    random, purchases = np.random.default_rng(1), [(0, product) for product in range(800)]
+    for customer in range(1, 401):
+        common = random.choice(600, 597, replace=False)
+        rare = 1000 * (1 + customer % 4) + random.choice(60, 25, replace=False)
+        purchases += [(customer, int(product)) for product in (*common, *rare)]
+    picks = recommendations.recommend(frame(spark, purchases, "customer_id long, product_id long"))
+    picks = picks.collect()
+    assert len(picks) == 4010 and not {(row[0], row[2]) for row in picks} & set(purchases)
+    own_taste = [product // 1000 == 1 + who % 4 for who, _, product in picks if product >= 1000]
+    assert np.mean(own_taste) > 0.9
+
+
+def test_a_long_chain_of_registrations_is_one_identity(spark, tmp_path, many_partitions):
+    ids = np.random.default_rng(1).permutation(2000).tolist()
+    # Made-up customers, each sharing an account with one neighbour and a name with the other.
+    rows = [(key, f"name {n // 2}", f"ZZ-{(n + 1) // 2}", 1) for n, key in enumerate(ids)]
+    for part in range(8):
+        land(tmp_path, "d_customers", rows[part::8])
+    groups = queries.customer_identity_groups(spark, str(tmp_path))
+    assert bag(groups) == bag([(key, 0, 2000) for key in ids])

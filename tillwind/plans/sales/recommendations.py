@@ -1,141 +1,121 @@
 """Recommending products that a customer has not bought yet.
 
-Customers fall into a few taste groups, which show in how they combine the best-selling products.
-Each group then ranks the whole catalogue by its own buyers, and a customer gets the best products
-of their group that are new to them. No step pairs customers with all products: the work is linear
-in the purchases, and the learnt model has a fixed size.
+Matrix factorisation of all purchases places the customers in a space of tastes, where they are
+clustered into a few groups. Each group ranks the products by its own buyers, and a customer gets
+the best products of their group that are new to them. No step pairs customers or groups with all
+products: the work is linear in the purchases.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwind.operators.ordering import number_rows
+from tillwind.operators.sizing import shuffle_partitions
 from tillwind.operators.skew import lookup
-from tillwind.sources.workspace import checkpointed, small_table, tabled
+from tillwind.sources.workspace import small_table, tabled
 
-# The best sellers that describe a customer's taste. Every product can still be recommended.
-MARKER_PRODUCTS = 512
+TASTE_FACTORS = 12
 TASTE_GROUPS = 16
 
 # How many customers' worth of overall popularity is mixed into each group's ranking.
 _PRIOR_CUSTOMERS = 40
-# The group of customers who bought no marker product. It ranks by overall popularity alone.
-_NO_TASTE = TASTE_GROUPS
+# A customer's places in a ranking are searched in blocks of this many, each in its own row.
+_PLACES_PER_BLOCK = 256
+_SEED = 1
 
 
 def recommend(purchases: DataFrame, picks: int = 10) -> DataFrame:
     """For each buyer, the ``picks`` best products that they have not bought, by ``pick_rank``."""
-    owned = checkpointed(purchases.select("customer_id", "product_id").distinct())
-    products = checkpointed(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    owned = tabled(purchases.select("customer_id", "product_id").distinct())
+    if owned.isEmpty():
+        return owned.selectExpr("customer_id", "0 AS pick_rank", "product_id")
     # However the owned products fall in a ranking, its first ``depth`` places hold enough new ones.
-    customers = _taste_groups(owned, products).withColumn("depth", F.col("owned") + picks)
-    places = customers.selectExpr("customer_id", "taste", "explode(sequence(1, depth)) AS place")
-    best_first = Window.partitionBy("customer_id").orderBy("place")
-    return (
-        lookup(places, _rankings(owned, customers, products), ["taste", "place"])
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+    customers = tabled(_taste_groups(owned).withColumn("depth", F.col("owned") + picks))
+    owned = lookup(owned, customers, ["customer_id"], "inner")
+    rankings = _rankings(owned, customers)
+
+    place = F.col("place")
+    taken = (
+        lookup(owned, rankings, ["taste", "product_id"], "inner")
+        .where("place < depth")
+        .groupBy("customer_id", (place - place % _PLACES_PER_BLOCK).alias("start"))
+        .agg(F.collect_list("place").alias("taken"))
+    )
+    block = F.expr(f"sequence(start, least(start + {_PLACES_PER_BLOCK}, depth) - 1)")
+    free = F.slice(F.array_except(block, F.nvl("taken", F.array())), 1, picks)
+    best_first = Window.partitionBy("customer_id").orderBy(place)
+    chosen = (
+        customers.selectExpr("*", f"explode(sequence(0, depth - 1, {_PLACES_PER_BLOCK})) AS start")
+        .join(taken, ["customer_id", "start"], "left")
+        .select("customer_id", "taste", F.explode(free).alias("place"))
         .withColumn("pick_rank", F.row_number().over(best_first))
-        .where((F.col("pick_rank") <= picks) & F.isnotnull("product_id"))
-        .select("customer_id", "pick_rank", "product_id")
+        .where(F.col("pick_rank") <= picks)
     )
+    picked = lookup(chosen, rankings, ["taste", "place"], "inner")
+    return picked.select("customer_id", "pick_rank", "product_id")
 
 
-def _rankings(owned: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each taste group's products by ``place``, as deep as any of its customers has to look."""
+def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each taste group's products by ``place`` from 0, as deep as any of its customers has to look.
+
+    A product that nobody in a group has bought ranks by popularity alone, so of those only the
+    best sellers down to that depth take part.
+    """
+    spark = owned.sparkSession
     groups = customers.groupBy("taste").agg(F.max("depth"), F.count("*")).collect()
-    prior_weight = _PRIOR_CUSTOMERS / max(sum(members for *_, members in groups), 1)
-    depths = small_table(owned.sparkSession, groups, "taste int, depth bigint, members bigint")
-    own_buyers = (
-        lookup(owned, customers.select("customer_id", "taste"), ["customer_id"])
-        .where(F.col("taste") != _NO_TASTE)
-        .selectExpr("taste", "product_id", "1D AS score")
+    depths = F.create_map(*(F.lit(value) for group in groups for value in group[:2]))
+    prior_weight = _PRIOR_CUSTOMERS / sum(members for *_, members in groups)
+
+    bought = tabled(owned.groupBy("taste", "product_id").agg(F.count("*").alias("own_buyers")))
+    products = bought.groupBy("product_id").agg(
+        F.sum("own_buyers").alias("buyers"),
+        F.map_from_entries(F.collect_list(F.struct("taste", "own_buyers"))).alias("own_buyers"),
     )
-    tastes = F.explode(F.sequence(F.lit(0), F.lit(_NO_TASTE)))
-    priors = products.select(tastes, "product_id", F.col("buyers") * prior_weight)
-    scores = checkpointed(
-        own_buyers.union(priors).groupBy("taste", "product_id").agg(F.sum("score").alias("score"))
+    needing = F.map_keys(F.map_filter(depths, lambda _, depth: F.col("position") <= depth))
+    own_buyers = F.zeroifnull(F.try_element_at("own_buyers", F.col("taste")))
+    scores = (
+        number_rows(products, [F.desc("buyers"), "product_id"])
+        .withColumn("taste", F.explode(F.array_union(F.map_keys("own_buyers"), needing)))
+        .select("taste", "product_id", (own_buyers + F.col("buyers") * prior_weight).alias("score"))
     )
-    # Every group ranks the whole catalogue, so the groups start at equal distances.
-    place = F.col("position") - F.col("taste").cast("bigint") * products.count()
+    numbered = number_rows(scores, ["taste", F.desc("score"), "product_id"])
+    firsts = numbered.groupBy("taste").agg(F.min("position")).collect()
     return tabled(
-        number_rows(scores, ["taste", F.desc("score"), "product_id"])
-        .withColumn("place", place)
-        .join(depths, "taste")
-        .where("place <= depth")
-        .select("taste", "place", "product_id")
+        numbered.join(F.broadcast(small_table(spark, firsts, "taste int, first bigint")), "taste")
+        .selectExpr("taste", "position - first AS place", "product_id")
+        .where(F.col("place") < depths[F.col("taste")])
     )
 
 
-def _taste_groups(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each customer's ``taste`` group and the number of products ``owned``."""
-    best_sellers = products.orderBy(F.desc("buyers"), "product_id").limit(MARKER_PRODUCTS).toArrow()
-    numbered = best_sellers.append_column("marker", pa.array(range(len(best_sellers)), pa.int32()))
-    markers = owned.sparkSession.createDataFrame(numbered)
-    baskets = checkpointed(
-        owned.join(F.broadcast(markers), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("owned"), F.collect_list("marker").alias("markers"))
+def _taste_groups(owned: DataFrame) -> DataFrame:
+    """Each customer's ``taste`` group and the number of products ``owned``.
+
+    The factorisation takes 32-bit ids, so it gets hashes; ids that collide merely share a taste.
+    """
+    blocks = shuffle_partitions(owned)
+    factorisation = ALS(
+        rank=TASTE_FACTORS,
+        maxIter=6,
+        regParam=0.1,
+        implicitPrefs=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=_SEED,
     )
-    cells = (
-        baskets.select("markers")
-        .mapInArrow(_co_purchases, "cell int, weight double")
-        .groupBy("cell")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
+    ratings = owned.selectExpr(
+        "hash(customer_id) AS user", "hash(product_id) AS item", "1 AS rating"
+    )
+    length = F.sqrt(F.aggregate("features", F.lit(1e-30), lambda total, x: total + x * x))
+    direction = array_to_vector(F.transform("features", lambda x: x / F.col("length")))
+    factors = factorisation.fit(ratings).userFactors.withColumn("length", length)
+    tastes = tabled(factors.select("id", direction.alias("features")))
+    clustering = KMeans(k=TASTE_GROUPS, maxIter=10, seed=_SEED, predictionCol="taste").fit(tastes)
+    return (
+        owned.groupBy("customer_id")
+        .agg(F.count("*").alias("owned"))
+        .join(clustering.transform(tastes), F.hash("customer_id") == F.col("id"))
+        .select("customer_id", "owned", "taste")
     )
-    together = np.zeros((MARKER_PRODUCTS, MARKER_PRODUCTS))
-    together.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-    leanings = _group_leanings(together + together.T, best_sellers["buyers"].to_numpy())
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bought = _indicators(batch["markers"])
-            taste = np.where(bought.any(axis=1), (bought @ leanings).argmax(axis=1), _NO_TASTE)
-            yield batch.drop_columns("markers").append_column("taste", pa.array(taste, pa.int32()))
-
-    return tabled(baskets.mapInArrow(assign, "customer_id bigint, owned bigint, taste int"))
-
-
-def _indicators(markers: pa.ListArray) -> np.ndarray:
-    """A row per customer with 1 for each marker product bought."""
-    bought = np.zeros((len(markers), MARKER_PRODUCTS), dtype=np.float32)
-    bought[markers.value_parent_indices().to_numpy(), markers.flatten().to_numpy()] = 1
-    return bought
-
-
-def _co_purchases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's part of the matrix of shared buyers, in which big buyers weigh less."""
-    together = np.zeros((MARKER_PRODUCTS, MARKER_PRODUCTS))
-    for batch in batches:
-        bought = _indicators(batch["markers"])
-        together += (bought / np.maximum(bought.sum(axis=1, keepdims=True), 1)).T @ bought
-    cells = np.flatnonzero(np.triu(together, 1))
-    yield pa.record_batch({"cell": cells.astype(np.int32), "weight": together.flat[cells]})
-
-
-def _group_leanings(together: np.ndarray, buyers: np.ndarray) -> np.ndarray:
-    """How much each marker product speaks for each taste group, by spectral clustering."""
-
-    def unit(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
-    scale = np.zeros((MARKER_PRODUCTS, 1))
-    scale[: len(buyers), 0] = buyers**-0.5
-    strengths, axes = np.linalg.eigh(together * scale * scale.T)
-    # The strongest axis is mere popularity; the next ones separate the tastes.
-    tastes = slice(-TASTE_GROUPS - 1, -1)
-    positions = axes[:, tastes] * np.maximum(strengths[tastes], 0)
-    lengths, directions = np.linalg.norm(positions, axis=1), unit(positions)
-
-    centres = directions[[lengths.argmax()]]
-    while len(centres) < TASTE_GROUPS:
-        unexplained = lengths * (1 - (directions @ centres.T).max(axis=1))
-        centres = np.vstack([centres, directions[unexplained.argmax()]])
-    for _ in range(20):
-        members = np.eye(TASTE_GROUPS)[(directions @ centres.T).argmax(axis=1)]
-        centres = unit(members.T @ positions)
-    return (positions * scale) @ centres.T
