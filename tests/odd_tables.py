@@ -51,7 +51,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return {**tables, "currency_archive_responses": _with_ids(_archived_quotes(random))}
 
 
 def _with_ids(rows: list[tuple]) -> list[tuple]:
@@ -124,6 +124,17 @@ def _quote_responses(random: Random) -> list[tuple]:
     return [*_responses(random, range(8), request, good_body, bad), only_skipped]
 
 
+def _archived_quotes(random: Random) -> list[tuple]:
+    def body() -> str | None:
+        rub, eur, *others = random.choices([91.5, 1, 0.25, 0, -1, None, "2", True], k=4)
+        quoted = quote_body(rub, eur, **dict(zip(["USDXAA", "USDRUB "], others)))
+        twice = '{"quotes": {"USDXAA": {"start_rate": 1, "start_rate": 2}, "USDeur": 3}}'
+        return random.choice([quoted] * 6 + [twice, None, "{}", quoted[:-1]])
+
+    days = (date(2024, 9, 25) + timedelta(days=random.randrange(70)) for _ in range(120))
+    return [(1, datetime(2025, 1, 15), day, 200, body()) for day in days]
+
+
 def _forecast_responses(random: Random) -> list[tuple]:
     def good_body() -> str:
         entries = [

@@ -6,9 +6,9 @@ import pytest
 
 from tests.odd_tables import CLOCK_CHANGE
 from tests.support import bag, frame, physical_plan
-from tillwind.plans.exchange.databases import append_valid_rows
-from tillwind.plans.rates.gate import gate
-from tillwind.sources.database import Database, session_database
+from tillwind.plans.exchange.databases import append_valid_rows, offload
+from tillwind.plans.rates.gate import gate, opens_for
+from tillwind.sources.database import Database, DatabaseTable, session_database
 
 # Made up for the test.
 PASSWORD = "not-a-real-password"
@@ -20,17 +20,22 @@ def database(spark):
         yield throwaway
 
 
+@pytest.fixture
+def rate_table(database):
+    return DatabaseTable(database, "rates", "currency_data")
+
+
 def table_names(database):
     tables = database.read("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     return [row[0] for row in tables.collect()]
 
 
-def test_invalid_rows_are_reported_and_the_rest_survive_exactly(spark, tmp_path, database):
+def test_invalid_rows_are_reported_and_the_rest_survive_exactly(spark, tmp_path, rate_table):
     good = [(1, CLOCK_CHANGE.replace(microsecond=1), "rub ", 1 / 3), (9, CLOCK_CHANGE, "", -1.0)]
     rows = frame(spark, [*good, (3, CLOCK_CHANGE, "EUR", math.nan)], "currency_data")
-    rejected = append_valid_rows(rows, database, "rates", str(tmp_path))
+    rejected = append_valid_rows(rows, rate_table, str(tmp_path))
     assert rejected.select("id", "violation").collect() == [(3, "not_finite")]
-    assert bag(database.read("SELECT * FROM rates", split_by="id")) == bag(good)
+    assert bag(rate_table.read()) == bag(good)
 
 
 def test_a_partition_written_twice_by_a_retried_task_is_loaded_once(spark, database, monkeypatch):
@@ -65,6 +70,45 @@ def test_an_existing_table_is_loaded_and_gated_whatever_the_case_of_its_columns(
     assert gate(database.read("SELECT * FROM rates")).collect() == [(90.0, None, 90.0, None, 0)]
 
 
+@pytest.mark.parametrize("refused", [(1, CLOCK_CHANGE, "EUR", 1.0), (3, CLOCK_CHANGE, "", None)])
+def test_the_database_itself_refuses_a_repeated_id_or_a_null(spark, rate_table, refused):
+    stored = [(1, CLOCK_CHANGE, "RUB", 90.0)]
+    rate_table.append(frame(spark, stored, "currency_data"))
+    with pytest.raises(Exception, match="duplicate key|NULL value"):
+        rate_table.append(frame(spark, [(2, CLOCK_CHANGE, "RUB", 9.0), refused], "currency_data"))
+    assert rate_table.read().collect() == stored
+
+
+def test_a_created_table_has_an_index_on_its_time(database, rate_table):
+    rate_table.create_if_absent()
+    names = database.read("SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex")
+    assert ("rates_currency_date",) in names.collect()
+
+
+def test_each_gate_reads_the_table_as_it_stands(spark, rate_table):
+    for day, is_open in ((1, False), (2, True)):
+        rates = {"RUB": float(day), "EUR": float(day), "RUB ": 1000.0}
+        quotes = enumerate(rates.items(), 10 * day)
+        rows = [(key, CLOCK_CHANGE.replace(day=day), *quote) for key, quote in quotes]
+        rate_table.append(frame(spark, rows, "currency_data"))
+        assert opens_for(rate_table.read()) is is_open
+
+
+def test_an_offload_copies_each_row_once_also_after_a_stop(spark, tmp_path, rate_table):
+    rows = [(key, CLOCK_CHANGE, " a\nb ", 1.0) for key in (-7, 0, 5, 2**40)]
+    rate_table.create_if_absent()
+    assert offload(rate_table, str(tmp_path)).read().isEmpty()
+    for arrivals in (rows[:2], rows[2:]):
+        rate_table.append(frame(spark, arrivals, "currency_data"))
+        offload(rate_table, str(tmp_path))
+    first_run = set((tmp_path / "load=run-00000001").iterdir())
+    (tmp_path / "load=run-00000002" / "_SUCCESS").unlink()
+    for _ in range(2):
+        copy = offload(rate_table, str(tmp_path))
+        assert sorted(copy.read().collect()) == [(*row, 1 + (row[0] > 0)) for row in rows]
+    assert len(copy.loads()) == 2 and first_run == set((tmp_path / "load=run-00000001").iterdir())
+
+
 def test_the_password_is_never_shown(spark, database):
     guarded = Database(spark, f"{database.url};password={PASSWORD}", {"password": PASSWORD})
     guarded.load(spark.range(1), "numbers")

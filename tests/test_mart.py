@@ -8,10 +8,11 @@ import pytest
 
 from tests.support import bag, frame, physical_plan
 from tillwind.functions.times import falls_on
+from tillwind.operators import skew
 from tillwind.plans.mart import refresh
 from tillwind.plans.mart.star import Star, daily_mart
 from tillwind.sources.database import session_database
-from tillwind.sources.tables import AppendTable
+from tillwind.sources.tables import AppendTable, PartitionedTable
 
 DAY, NEXT_DAY = date(2024, 10, 2), date(2024, 10, 3)
 ON_TIME, LATE = datetime(2024, 10, 3, 1), datetime(2024, 10, 9)
@@ -113,3 +114,26 @@ def test_a_day_is_a_range_in_the_scan_and_needs_one_shuffle(spark, sample_dir):
     assert "GreaterThanOrEqual(buy_time,2024-10-02T00:00)" in plan
     assert "loaded_at" not in plan
     assert plan.count("hashpartitioning") == 1
+
+
+def test_writing_many_days_needs_one_shuffle(spark, sample_dir, mart, monkeypatch):
+    written = []
+    monkeypatch.setattr(PartitionedTable, "_overwrite", lambda _, rows, *by: written.append(rows))
+    refresh.backfill(Star.read(spark, sample_dir), DAY, date(2024, 12, 31), mart)
+    assert [physical_plan(rows).count("hashpartitioning") for rows in written] == [1]
+
+
+def test_the_hot_keys_of_all_dimensions_are_found_in_one_pass(star, no_broadcast, monkeypatch):
+    passes, find = [], skew.hot_keys_of_each
+    monkeypatch.setattr(
+        skew, "hot_keys_of_each", lambda rows, keys: passes.append(rows) or find(rows, keys)
+    )
+    assert bag(daily_mart(star)) == bag(DAY_ROWS + NEXT_DAY_ROWS)
+    assert sum("buy_time" in rows.columns for rows in passes) == 1
+
+
+def test_a_database_day_is_read_back_by_several_tasks(spark, star):
+    with session_database(spark) as database:
+        stored = refresh.refresh_database_day(star, DAY, database, "dm_orders")
+        assert bag(stored) == bag(DAY_ROWS)
+        assert stored.selectExpr("spark_partition_id()").distinct().count() == 3

@@ -20,10 +20,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Only keys larger than one piece are returned, so there are fewer of them than four times the
     number of shuffle partitions, however large the input.
     """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(F.col("count") / total * (_PIECES_PER_PARTITION * shuffle_partitions(rows)))
-    return dict(counts.select("key_hash", pieces.alias("pieces")).where("pieces > 1").collect())
+    return hot_keys_of_each(rows, [keys])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """The ``hot_keys`` of several keys, found in one pass over the rows."""
+    found = [{} for _ in key_sets]
+    if key_sets:
+        hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+        counts = rows.select(F.posexplode(hashes)).groupBy("pos", "col").count()
+        total = counts.agg(F.sum("count") / len(key_sets)).scalar()
+        pieces = F.ceil(F.col("count") / total * (_PIECES_PER_PARTITION * shuffle_partitions(rows)))
+        hot = counts.select("pos", "col", pieces.alias("pieces")).where("pieces > 1")
+        for place, key_hash, count in hot.collect():
+            found[place][key_hash] = count
+    return found
 
 
 def salt_hot_keys(
@@ -67,6 +78,12 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
     hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    return _salted_join(rows, table, keys, how, hot)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
+) -> DataFrame:
     rows, table = salt_hot_keys(rows, table, keys, hot)
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
@@ -76,9 +93,14 @@ def lookup_each(
 ) -> DataFrame:
     """Left-join ``rows`` to several tables, each on the one column that it is listed under.
 
-    Tables that need a shuffle come first, while the rows are still narrow.
+    Tables that need a shuffle come first, while the rows are still narrow, and the hot keys of
+    all their columns are found in one pass.
     """
-    joined, probe = rows, rows if skewed_like is None else skewed_like
-    for key in sorted(tables, key=lambda key: fits_broadcast(tables[key])):
-        joined = lookup(joined, tables[key], [key], skewed_like=probe)
-    return joined
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = hot_keys_of_each(rows if skewed_like is None else skewed_like, [[key] for key in large])
+    for key, own in zip(large, hot, strict=True):
+        rows = _salted_join(rows, tables[key], [key], "left", own)
+    for key, table in tables.items():
+        if key not in large:
+            rows = rows.join(table, key, "left")
+    return rows

@@ -1,14 +1,13 @@
 """Imports and exports over a data folder. Without a ``target``, exports go to a work folder."""
 
 import logging
-import uuid
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.operators.sizing import spread
 from tillwind.plans.exchange import databases, imports
+from tillwind.plans.exchange.imports import Parser
 from tillwind.plans.feeds.city_lists import additions
 from tillwind.sources import csv_files, json_files, yaml_files
 from tillwind.sources.catalog import read_table
@@ -18,8 +17,6 @@ from tillwind.sources.workspace import checkpointed, work_folder
 
 log = logging.getLogger(__name__)
 
-Parser = Callable[[DataFrame], DataFrame]
-
 # Which of the exchanged files each parser is for.
 _FILES_OF: dict[Parser, str] = {
     imports.weather_csv: "dataset = 'weather' AND file_format = 'csv'",
@@ -101,8 +98,7 @@ def orders_sorted_export(
 
 def rates_database_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid rates into a new table of the session's database; query the positive ones."""
-    rates, table = read_table(spark, data_dir, "currency_data"), f"rates_{uuid.uuid4().hex[:12]}"
     with session_database(spark) as database:
-        databases.append_valid_rows(rates, database, table, f"{work_folder(spark)}/rejected_rates")
-        positive = f'SELECT * FROM {table} WHERE "rate_usd" > 0'
+        table = databases.copy_to_database(database, data_dir, "currency_data")
+        positive = f'SELECT * FROM {table.name} WHERE "rate_usd" > 0'
         return checkpointed(database.read(positive, split_by="id"))

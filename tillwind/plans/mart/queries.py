@@ -9,7 +9,7 @@ from tillwind.functions.times import days_from
 from tillwind.plans.mart import audits, refresh
 from tillwind.plans.mart.star import Star, enrich, monthly_rollup
 from tillwind.sources.catalog import read_table
-from tillwind.sources.database import session_database
+from tillwind.sources.database import session_database, unique_prefix
 from tillwind.sources.tables import PartitionedTable
 from tillwind.sources.workspace import checkpointed, work_folder
 
@@ -62,6 +62,21 @@ def orders_mart_database_refresh(
         return checkpointed(refresh.refresh_database_day(star, day, database, "dm_orders"))
 
 
+def orders_mart_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_MART_DAY,
+    last_day: date = date(2024, 12, 31),
+) -> DataFrame:
+    """Move the star into new tables of the session's database, and catch the mart up from there."""
+    prefix, days = unique_prefix(), (first_day, last_day)
+    with session_database(spark) as database:
+        Star.read(spark, data_dir).to_database(database, prefix)
+        star = Star.from_database(database, *days, prefix)
+        stored = refresh.refresh_database_days(star, *days, database, f"{prefix}dm_orders")
+        return checkpointed(stored)
+
+
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with the names behind its ids."""
     return enrich(Star.read(spark, data_dir))

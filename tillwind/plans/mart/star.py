@@ -6,15 +6,20 @@ times multiplies the order.
 """
 
 from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.numbers import MONEY_TOTAL
 from tillwind.functions.times import date_of, month_of
-from tillwind.operators.sizing import measured
+from tillwind.operators.sizing import fits_broadcast, measured, shuffle_partitions
 from tillwind.operators.skew import lookup, lookup_each
 from tillwind.sources.catalog import read_table
+from tillwind.sources.database import Database, checked_name
+from tillwind.sources.workspace import tabled
+
+STAR_TABLES = ("f_orders", "d_cities", "d_products", "d_customers")
 
 # Rows that agree in these columns are copies of one order line.
 ORDER_LINE = ("buy_time", "city_id", "product_id", "customer_id", "amount", "costs")
@@ -22,6 +27,9 @@ ORDER_LINE = ("buy_time", "city_id", "product_id", "customer_id", "amount", "cos
 NAMES = ("order_city_name", "product_name", "customer_name", "customer_city_name", "bank_account")
 MART_KEYS = ("buy_date", *NAMES)
 
+# Several shares of days per task even out days of different size.
+_DAY_SHARES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Star:
@@ -35,8 +43,26 @@ class Star:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Star":
         """Read the four tables from a data folder."""
-        names = ("f_orders", "d_cities", "d_products", "d_customers")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls(*(read_table(spark, data_dir, name) for name in STAR_TABLES))
+
+    @classmethod
+    def from_database(
+        cls, database: Database, first_day: date, last_day: date, prefix: str = ""
+    ) -> "Star":
+        """Fetch the dimensions and the orders of some days, each once and in parallel ranges."""
+        time = "CAST('{} 00:00:00' AS TIMESTAMP)".format
+        during = f'"buy_time" >= {time(first_day)} AND "buy_time" < {time(last_day + timedelta(1))}'
+        facts, *dimensions = (f"SELECT * FROM {checked_name(prefix + n)}" for n in STAR_TABLES)
+        orders = database.read(f"{facts} WHERE {during}", split_by="buy_time")
+        return cls(*map(tabled, [orders, *(database.read(query, "id") for query in dimensions)]))
+
+    def to_database(self, database: Database, prefix: str = "") -> None:
+        """Append all four tables to a database, where they are indexed for ``from_database``."""
+        tables = (self.orders, self.cities, self.products, self.customers)
+        for name, rows in zip(STAR_TABLES, tables, strict=True):
+            indexed = "buy_time" if rows is self.orders else "id"
+            database.create_if_absent(prefix + name, rows, indexed=indexed)
+            database.load(rows, prefix + name)
 
     def where(self, condition: Column | str) -> "Star":
         """The same dimensions with only the orders that meet ``condition``."""
@@ -80,14 +106,29 @@ def enrich(star: Star) -> DataFrame:
         "product_id": star.order_products(),
         "customer_id": star.buyers(),
     }
-    matched = lookup(lookup_each(orders, tables), star.home_cities(), ["home_id"])
+    homes = star.home_cities()
+    if fits_broadcast(homes):
+        matched = lookup_each(orders, tables).join(homes, "home_id", "left")
+    else:
+        # Shuffling the customers by their city spares the orders that shuffle.
+        tables["customer_id"] = lookup(star.buyers(), homes, ["home_id"])
+        matched = lookup_each(orders, tables)
     return matched.select(*keys, *NAMES, "amount", "costs")
 
 
-def daily_mart(star: Star) -> DataFrame:
-    """Order totals per day and combination of names; different ids with equal names merge."""
+def daily_mart(star: Star, days: int = 1) -> DataFrame:
+    """Order totals per day and combination of names; different ids with equal names merge.
+
+    Told that the orders span several ``days``, its one shuffle also gathers each day in a few
+    tasks, so that the rows can be written by day as they are.
+    """
     dated = enrich(star.where("buy_time IS NOT NULL")).withColumn("buy_date", date_of("buy_time"))
-    return dated.groupBy(*MART_KEYS).agg(*order_totals())
+    if days <= 1:
+        return dated.groupBy(*MART_KEYS).agg(*order_totals())
+    tasks = shuffle_partitions(dated)
+    share = F.pmod(F.xxhash64(*NAMES), F.lit(-(-_DAY_SHARES_PER_TASK * tasks // days)))
+    gathered = dated.withColumn("share", share).repartition(tasks, "buy_date", "share")
+    return gathered.groupBy(*MART_KEYS, "share").agg(*order_totals()).drop("share")
 
 
 def multipliers(matches: DataFrame, key: str) -> DataFrame:

@@ -22,6 +22,10 @@ SCHEMAS = {
         "response_id bigint, run_id bigint, fetched_at timestamp_ntz, request_date date,"
         " status int, body string"
     ),
+    "currency_archive_responses": (
+        "response_id bigint, run_id bigint, fetched_at timestamp_ntz, request_date date,"
+        " status int, body string"
+    ),
     "weather_responses": (
         "response_id bigint, run_id bigint, fetched_at timestamp_ntz, request_city string,"
         " status int, body string"

@@ -5,11 +5,16 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwind.sources.catalog import SCHEMAS, bounded_text_types
+from tillwind.sources.workspace import small_table
+
 URL_SETTING = "spark.tillwind.database.url"
 USER_SETTING = "spark.tillwind.database.user"
 PASSWORD_SETTING = "spark.tillwind.database.password"
@@ -32,20 +37,53 @@ class Database:
     max_connections: int = 16
 
     def read(self, query: str, split_by: str | None = None) -> DataFrame:
-        """The database's answer to a query, fetched in parallel ranges of a whole-number column."""
+        """The database's answer to a query, fetched in parallel ranges of ``split_by``.
+
+        That is a column of whole numbers, dates or times, which should have an index.
+        """
         if split_by is None:
             return self._read(query)
-        bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM ({query}) q'
-        low, high = self._read(bounds).collect()[0]
-        if low is None:
+        column = _quoted([split_by])
+        # Asked one at a time, each end is a single look into the index.
+        low = self._value(f"SELECT MIN({column}) AS low FROM ({query}) q")
+        high = self._value(f"SELECT MAX({column}) AS high FROM ({query}) q")
+        if low == high:
             return self._read(query)
-        return self._read(query, partitionColumn=split_by, lowerBound=low, upperBound=high)
+        count = self.max_connections
+        steps = sorted({low + (high - low) * step // count for step in range(count)})
+        cuts = list(map(_literal, steps))
+        between = (f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(cuts))
+        return self._read(query, [f"{column} IS NULL", *between, f"{column} >= {cuts[-1]}"])
+
+    def read_scattered(self, query: str, number: str) -> DataFrame:
+        """The answer to a query, fetched in parallel by the remainders of a SQL expression."""
+        remainder = f"ABS(MOD(COALESCE({number}, 0), {self.max_connections}))"
+        return self._read(query, [f"{remainder} = {part}" for part in range(self.max_connections)])
 
     def create_if_absent(
-        self, table: str, like: DataFrame, column_types: str | None = None
+        self,
+        table: str,
+        like: DataFrame,
+        column_types: str | None = None,
+        key: str | None = None,
+        indexed: str | None = None,
     ) -> None:
-        """Create a table with the columns of ``like``; ``column_types`` overrides some types."""
-        self._write(like.limit(0), table, column_types, mode="ignore")
+        """Create a table with the columns of ``like``; ``column_types`` overrides some types.
+
+        With a primary ``key``, no column may be null. Table, key and index appear together.
+        """
+        with suppress(Py4JJavaError):
+            return self.execute(f"SELECT 1 FROM {checked_name(table)} WHERE 1 = 0")
+        rules = []
+        if key:
+            columns = (_quoted([name]) for name in like.columns)
+            rules += [f"ALTER TABLE {table} ALTER COLUMN {name} SET NOT NULL" for name in columns]
+            rules.append(f"ALTER TABLE {table} ADD PRIMARY KEY ({_quoted([key])})")
+        if indexed:
+            index = _quoted([f"{table.rpartition('.')[2]}_{indexed}"])
+            rules.append(f"CREATE INDEX {index} ON {table} ({_quoted([indexed])})")
+        with self._scratch_table(like.limit(0), table, column_types) as model:
+            self.execute(f"CREATE TABLE {table} AS SELECT * FROM {model} WITH NO DATA", *rules)
 
     def load(
         self,
@@ -53,29 +91,27 @@ class Database:
         table: str,
         replacing: str | None = None,
         column_types: str | None = None,
+        continuing: str | None = None,
     ) -> None:
         """Insert rows, after deleting those that meet the SQL condition ``replacing``.
 
         Executors fill a staging table, and one transaction then changes the target, so readers
         never see half a load. Columns are matched by name, whatever their case in the table.
+        The column ``continuing`` is raised by its highest stored value within that transaction.
         ``rows`` is computed more than once: checkpoint it if that is costly.
         """
         self.create_if_absent(table, rows, column_types)
         spelling = {name.lower(): name for name in self._read(f"SELECT * FROM {table}").columns}
         targets = _quoted(spelling.get(name.lower(), name) for name in rows.columns)
         delete = [f"DELETE FROM {table} WHERE {replacing}"] if replacing else []
-        insert = f"INSERT INTO {table} ({targets}) SELECT {_quoted(rows.columns)} FROM"
+        values = {name: _quoted([name]) for name in rows.columns}
+        if continuing:
+            stored = _quoted([spelling[continuing]])
+            values[continuing] += f" + (SELECT COALESCE(MAX({stored}), 0) FROM {table})"
+        insert = f"INSERT INTO {table} ({targets}) SELECT {', '.join(values.values())} FROM"
         with self._staged(rows, table, column_types) as staging:
             self.execute(*delete, f"{insert} {staging}")
 
-    def load_with_ids(self, numbered: DataFrame, table: str, column_types: str | None) -> None:
-        """Append rows whose ``position`` counts from 1, with ids following the highest stored."""
-        content = [name for name in numbered.columns if name != "position"]
-        rows = numbered.select(F.col("position").alias("id"), *content)
-        self.create_if_absent(table, rows, column_types)
-        highest = self._value(f'SELECT MAX("id") AS highest FROM {table}') or 0
-        self.load(rows.withColumn("id", F.col("id") + highest), table, column_types=column_types)
-
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with closing(_connect(self.spark, self.url, self.properties)) as connection:
@@ -97,36 +133,110 @@ class Database:
         """
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
-            staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-            try:
-                self._write(rows, staging, column_types, mode="error")
+            with self._scratch_table(rows, table, column_types) as staging:
                 if self._value(f"SELECT COUNT(*) AS staged FROM {staging}") == expected:
                     yield staging
                     return
-            finally:
-                with suppress(Py4JJavaError):
-                    self.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
 
-    def _options(self) -> dict:
-        defaults = {"batchsize": 10_000, "fetchsize": 10_000, "preferTimestampNTZ": True}
-        own = {"url": self.url, "numPartitions": self.max_connections}
+    @contextmanager
+    def _scratch_table(self, rows: DataFrame, beside: str, types: str | None) -> Iterator[str]:
+        """A new table to which executors have written ``rows``, dropped on exit."""
+        table = checked_name(f"{beside}_stage_{uuid.uuid4().hex[:12]}")
+        try:
+            self._write(rows, table, types)
+            yield table
+        finally:
+            with suppress(Py4JJavaError):
+                self.execute(f"DROP TABLE {table}")
+
+    def _options(self) -> dict[str, str]:
+        defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        # A database may compare text without its case or trailing spaces, so Spark keeps filters.
+        own = {"numPartitions": str(self.max_connections), "pushDownPredicate": "false"}
         return {**defaults, **self.properties, **own}
 
-    def _read(self, query: str, **options) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._options())
-        return reader.options(dbtable=f"({query}) answer", **options).load()
+    def _read(self, query: str, parts: list[str] | None = None) -> DataFrame:
+        table = f"({query}) answer"
+        return self.spark.read.jdbc(self.url, table, predicates=parts, properties=self._options())
 
     def _value(self, query: str):
         return self._read(query).collect()[0][0]
 
-    def _write(self, rows: DataFrame, table: str, column_types: str | None, mode: str) -> None:
-        if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"{table!r} is not a plain table name")
-        writer = rows.write.format("jdbc").options(**self._options(), dbtable=table)
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
-        writer.mode(mode).save()
+    def _write(self, rows: DataFrame, table: str, column_types: str | None) -> None:
+        types = {"createTableColumnTypes": column_types} if column_types else {}
+        rows.write.jdbc(self.url, table, properties={**self._options(), **types})
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A stored rate or weather table in a database, which loads can take like an AppendTable.
+
+    It has the columns of the catalog's table ``like``, none of them nullable, ``id`` as its
+    primary key and an index on its time.
+    """
+
+    database: Database
+    name: str
+    like: str
+
+    def __post_init__(self):
+        checked_name(self.name)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reaches the database."""
+        return self.database.spark
+
+    @property
+    def _model(self) -> DataFrame:
+        return small_table(self.spark, [], SCHEMAS[self.like])
+
+    def create_if_absent(self) -> None:
+        """Create the table without rows unless it exists."""
+        model = self._model
+        time = next(name for name, data_type in model.dtypes if data_type == "timestamp_ntz")
+        self.database.create_if_absent(self.name, model, bounded_text_types(model), "id", time)
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows with the ids that they have, all or none."""
+        self._load(rows, continuing=None)
+
+    def append_with_ids(self, numbered: DataFrame) -> None:
+        """Append rows whose ``position`` counts from 1, with ids following the highest stored."""
+        self._load(numbered.withColumn("id", F.col("position")), continuing="id")
+
+    def highest_id(self) -> int | None:
+        """The highest stored id."""
+        return self.database.read(f'SELECT MAX("id") AS id FROM {self.name}').first()[0]
+
+    def read(self, after_id: int | None = None) -> DataFrame:
+        """The rows as they stand when the result is computed, or only those after an id."""
+        newer = "" if after_id is None else f' WHERE "id" > {after_id:d}'
+        return self.database.read(f"SELECT * FROM {self.name}{newer}", split_by="id")
+
+    def _load(self, rows: DataFrame, continuing: str | None) -> None:
+        self.create_if_absent()
+        rows = rows.select(*self._model.columns)
+        self.database.load(rows, self.name, None, bounded_text_types(rows), continuing)
+
+
+def checked_name(table: str) -> str:
+    """The name of a table, after making sure that it carries no SQL."""
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"{table!r} is not a plain table name")
+    return table
+
+
+def unique_prefix() -> str:
+    """A start for the names of new tables that keeps them apart from all existing ones."""
+    return f"copy_{uuid.uuid4().hex[:12]}_"
+
+
+def _literal(value: int | date) -> str:
+    if isinstance(value, date):
+        return f"CAST('{value}' AS {'TIMESTAMP' if isinstance(value, datetime) else 'DATE'})"
+    return f"{value:d}"
 
 
 def _quoted(names: Iterable[str]) -> str:
