@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import land
 from tillwind import cli
+from tillwind.sources.database import DatabaseTable, session_database
 
 
 @pytest.fixture(autouse=True)
@@ -37,6 +38,15 @@ def test_commands_write_their_tables(spark, tmp_path, odd_dir, command, written)
     assert spark.read.parquet(str(tmp_path / "out" / written)).count() > 0
 
 
+def test_the_smoke_load_and_the_gate_reach_a_database(spark, monkeypatch):
+    with session_database(spark) as database:
+        monkeypatch.setattr(cli, "configured_database", lambda _: database)
+        assert cli.main(["smoke-load", "constants", "--database"]) == 0
+        assert database.read("SELECT * FROM constants").count() == 2
+        DatabaseTable(database, "rates", "currency_data").create_if_absent()
+        assert cli.main(["gate", "rates", "--database"]) == cli.GATE_SHUT
+
+
 def test_the_live_ingest_needs_its_addresses(tmp_path):
     with pytest.raises(ValueError, match="spark.tillwind"):
         cli.main(["live-ingest", str(tmp_path)])

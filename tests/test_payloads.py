@@ -139,3 +139,12 @@ def test_the_census_keeps_keys_verbatim_and_counts_a_response_once(spark):
         ("$.", "object"): 1,
         ('$.."', "boolean"): 1,
     }
+
+
+def test_the_census_reaches_any_depth_without_python(spark):
+    rows = [("any", datetime(2025, 1, 1), '{"a": [' * 150 + "1" + "]}" * 150)]
+    responses = frame(spark, rows, "feed string, fetched_at timestamp_ntz, body string")
+    census = monitoring.field_census(responses)
+    assert "Python" not in physical_plan(census) and "Arrow" not in physical_plan(census)
+    assert census.where("json_type = 'number'").first().json_path == "$" + ".a[]" * 150
+    assert census.count() == 300

@@ -23,6 +23,7 @@ SQL_OF = {
     mart.orders_mart_backfill: mart_sql.MART_BACKFILL,
     mart.orders_mart_late_refresh: mart_sql.MART_AFTER_LATE_ORDERS,
     mart.orders_mart_database_refresh: mart_sql.MART_DAY,
+    mart.orders_mart_from_database: mart_sql.MART_BACKFILL,
     mart.orders_enriched: mart_sql.ENRICHED_ORDERS,
     mart.orders_mart_rollup: mart_sql.MART_ROLLUP,
     mart.orders_mart_reconciliation: mart_sql.MART_RECONCILIATION,
@@ -42,6 +43,8 @@ SQL_OF = {
     feeds.currency_fetch: feeds_sql.FETCHED_QUOTES,
     feeds.weather_fetch: feeds_sql.FETCHED_FORECASTS,
     feeds.feeds_live_ingest: feeds_sql.REPLAYED_RUN_OUTCOMES,
+    feeds.feeds_fetch_load_gate: rates_sql.FETCHED_RUNS_WITH_GATE,
+    feeds.nightly_database_load: rates_sql.TABLES_AFTER_NIGHTLY_LOAD,
     feeds.weather_report_to_csv: feeds_sql.WEATHER_REPORT,
     feeds.city_list_apply_edits: feeds_sql.EDITED_CITY_LISTS,
     feeds.feed_health_hourly: feeds_sql.HOURLY_HEALTH,
@@ -49,6 +52,7 @@ SQL_OF = {
     feeds.stored_tables_audit: feeds_sql.STORED_TABLES_AUDIT,
     feeds.stored_rows_violations: feeds_sql.STORED_ROW_VIOLATIONS,
     rates.currency_gate: rates_sql.GATE,
+    rates.currency_gate_database: rates_sql.GATE_OVER_VALID_RATES,
     rates.currency_gate_history: rates_sql.GATE_HISTORY,
     rates.currency_gate_latest_quotes: rates_sql.LATEST_QUOTES,
     rates.rates_latest_vs_average: rates_sql.LATEST_VS_AVERAGE,
@@ -61,6 +65,7 @@ SQL_OF = {
     rates.rates_smoothed: rates_sql.SMOOTHED_RATES,
     rates.rates_next_day_forecast: rates_sql.NEXT_DAY_FORECAST,
     rates.constant_rates_load: rates_sql.TABLE_AFTER_CONSTANT_LOAD,
+    rates.rates_refetch_missing: rates_sql.REFETCHED_RATES,
     rates.rates_compaction: rates_sql.COMPACT_RATES,
     rates.rates_upsert: rates_sql.UPSERTED_RATES,
     weather.weather_daily_summary: weather_sql.DAILY_SUMMARY,

@@ -9,7 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwind.plans.exchange import imports
+from tillwind.plans.exchange import databases, imports
 from tillwind.plans.exchange import queries as exchange_queries
 from tillwind.plans.feeds import catchup, city_lists, ingest, live
 from tillwind.plans.feeds import queries as feed_queries
@@ -23,7 +23,7 @@ from tillwind.plans.sales import queries as sales_queries
 from tillwind.plans.weather import queries as weather_queries
 from tillwind.session import build_session
 from tillwind.sources.catalog import SCHEMAS, read_table
-from tillwind.sources.database import configured_database
+from tillwind.sources.database import DatabaseTable, configured_database
 from tillwind.sources.files import read_folder
 from tillwind.sources.tables import AppendTable
 from tillwind.streaming import queries as stream_queries
@@ -79,29 +79,54 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _live_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Call the configured services and load their answers into the configured database."""
-    services = [live.configured_service(spark, feed) for feed in FEEDS]
-    database = configured_database(spark)
-    if not database or not all(services):
-        raise ValueError("set spark.tillwind.<currency|weather|database>.url, all three")
-    if args.cities:
-        cities = imports.city_lists(read_folder(spark, args.cities))
-    else:
-        cities = city_lists.city_list(spark)
+    if not (endpoints := live.configured_endpoints(spark)):
+        raise ValueError("set spark.tillwind.<currency|weather|database>.url")
+    *services, database = endpoints
+    cities = _cities(spark, args)
     live.ingest_to_database(cities, *services, args.landing, database, args.as_of).show()
 
 
+def _cities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The listed cities after the command's own edits. An unreadable list is an error."""
+    cities = city_lists.city_list(spark)
+    if args.cities:
+        items = imports.city_lists(read_folder(spark, args.cities, args.cities_format))
+        if unread := items.where("item_index IS NULL").first():
+            raise ValueError(f"{unread.file_name} is no city list: {unread.rejection}")
+        cities = items.where("rejection IS NULL").select("city_name")
+    cities = city_lists.add_cities(cities, city_lists.city_list(spark, args.add))
+    return city_lists.remove_cities(cities, city_lists.city_list(spark, args.remove))
+
+
+def _database_table(spark: SparkSession, name: str, like: str) -> DatabaseTable:
+    if not (database := configured_database(spark)):
+        raise ValueError("set spark.tillwind.database.url")
+    return DatabaseTable(database, name, like)
+
+
 def _smoke_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the two constant rates, stamped now, to a table."""
-    upkeep.load_constant_rates(AppendTable(spark, args.table, SCHEMAS["currency2"]))
+    if args.database:
+        upkeep.load_constant_rates(_database_table(spark, args.table, "currency2"))
+    else:
+        upkeep.load_constant_rates(AppendTable(spark, args.table, SCHEMAS["currency2"]))
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     """End with status 0 if the currency gate is open, and with 3 if it is shut."""
-    is_open = gate.is_open(spark, args.table_name)
+    if args.database:
+        is_open = gate.opens_for(_database_table(spark, args.table_name, "currency_data").read())
+    else:
+        is_open = gate.is_open(spark, args.table_name)
     print("open" if is_open else "shut")
     return 0 if is_open else GATE_SHUT
 
 
+def _offload_weather(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the new rows of the configured database's weather table to its copy in files."""
+    databases.offload(_database_table(spark, args.table, "weather_data"), args.copy)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream in a folder, work off the files that have landed, and end."""
     named_queries(stream_queries)[args.name](spark, args.data_dir, args.folder)
@@ -136,8 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command("live-ingest", _live_ingest, "landing")
     fetch.add_argument("--cities", help="a folder of YAML or JSON city lists")
     fetch.add_argument("--as-of", type=date.fromisoformat, help="the last day to quote")
-    command("smoke-load", _smoke_load, "table")
-    command("gate", _gate, "table_name")
+    fetch.add_argument("--cities-format", choices=["yaml", "json"], help="whatever the extension")
+    fetch.add_argument("--add", action="append", default=[], help="a further city")
+    fetch.add_argument("--remove", action="append", default=[], help="one listing of a city less")
+    for job in command("smoke-load", _smoke_load, "table"), command("gate", _gate, "table_name"):
+        job.add_argument("--database", action="store_true", help="the table is in the database")
+    command("offload-weather", _offload_weather, "table", "copy")
     stream = command("stream", _stream)
     streams = sorted(named_queries(stream_queries))
     stream.add_argument("name", choices=streams, metavar="name", help="%(choices)s")

@@ -1,4 +1,4 @@
-"""The recurring ingest: load whatever runs have landed and are not in the load log yet."""
+"""The recurring ingest: load whatever responses have landed and are not in the load log yet."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -6,84 +6,98 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.operators.latest import latest_per_key
 from tillwind.operators.skew import lookup
 from tillwind.plans.feeds.ingest import Delivery
-from tillwind.plans.feeds.payloads import is_bad
 from tillwind.session import side_by_side
 from tillwind.sources.tables import AppendTable
 from tillwind.sources.workspace import tabled
 
 _ENTRY = ["run_id", "feed"]
+_SUMMARY = [*_ENTRY, "responses", "bad_responses", "outcome", "rows_loaded"]
 
 
 def load_log_table(spark: SparkSession, path: str) -> AppendTable:
-    """The log that tells for each run and feed what was loaded."""
+    """The log of what each catch-up took of each run and feed.
+
+    An entry counts the responses that were new then, up to ``last_response_id``, and gives the
+    ``reason`` of the first bad one among them.
+    """
     schema = (
         "run_id bigint, feed string, responses bigint, bad_responses bigint, outcome string,"
-        " rows_loaded bigint"
+        " rows_loaded bigint, last_response_id bigint, reason string"
     )
     return AppendTable(spark, path, schema)
 
 
 def catch_up(loads: Sequence[tuple[Delivery, AppendTable]], load_log: AppendTable) -> DataFrame:
-    """Load each feed's outstanding runs into its table, and return the log of all runs.
+    """Load each feed's outstanding responses into its table, and return the totals of all runs.
 
-    A run's feed is loaded whole or not at all, and no feed depends on another. It is outstanding
-    until it is logged as loaded or failed, so one that was logged as empty and lands late is still
-    picked up. The log is written last, and every table names the load after the log's next entry:
-    a restart replaces what a stopped attempt wrote instead of adding to it.
+    What has landed of a run's feed is loaded whole or not at all, and no feed depends on another.
+    A run that has grown since is reopened for its new responses. A bad one among them fails the
+    run from then on; rows loaded before stay, so ``rows_loaded`` still adds up to the table.
+
+    The log is written last, and every table names the load after the log's next entry: a restart
+    replaces what a stopped attempt wrote instead of adding to it.
     """
-    earlier_loads = len(load_log.loads())
-    name = f"catchup-{earlier_loads:08d}"
-    logged = _current_entries(load_log)
+    name, resumes = load_log.next_load("catchup"), bool(load_log.last_load())
+    logged = _totals(load_log.read())
 
     def load(delivery: Delivery, target: AppendTable) -> DataFrame:
-        if earlier_loads:
-            delivery = _outstanding(delivery, logged)
+        earlier = logged.where(F.col("feed") == delivery.feed.name)
+        if resumes:
+            delivery = _outstanding(delivery, earlier)
         delivery.append(delivery.whole_run_rows(), target, name)
         return _counts_per_run(delivery)
 
     counts = reduce(DataFrame.union, side_by_side(*(partial(load, *pair) for pair in loads)))
     feeds = F.explode(F.lit([delivery.feed.name for delivery, _ in loads])).alias("feed")
     unlogged = counts.select("run_id", feeds).join(logged, _ENTRY, "left_anti")
-    load_log.append(_entries(counts.unionByName(unlogged, allowMissingColumns=True)), name)
-    return _current_entries(load_log)
-
-
-def _current_entries(load_log: AppendTable) -> DataFrame:
-    return latest_per_key(load_log.read(), _ENTRY, ["responses"])
+    load_log.append(_totals(counts.unionByName(unlogged, allowMissingColumns=True)), name)
+    return _totals(load_log.read()).select(*_SUMMARY)
 
 
 def _outstanding(delivery: Delivery, logged: DataFrame) -> Delivery:
-    """The responses of runs that are new, or were empty and have grown. Old bodies are not read."""
-    landed = delivery.responses.groupBy("run_id").count()
+    """The responses beyond the last logged one of their run. Old bodies are not read."""
+    landed = delivery.responses.groupBy("run_id").agg(
+        F.min("response_id").alias("oldest"), F.max("response_id").alias("newest")
+    )
     runs = tabled(
-        landed.join(logged.where(F.col("feed") == delivery.feed.name), "run_id", "left")
-        .where("outcome IS NULL OR (outcome = 'empty' AND count > responses)")
-        .select("run_id")
+        landed.join(logged, "run_id", "left")
+        .withColumn("resume_from", F.nvl(F.col("last_response_id") + 1, "oldest"))
+        .where("newest >= resume_from")
+        .select("run_id", "resume_from", "outcome")
     )
-    lowest, highest = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    recent = delivery.responses.where(F.col("run_id").between(lowest, highest))
-    return Delivery(delivery.feed, lookup(recent, runs, ["run_id"], "left_semi"))
+    lowest = runs.agg(F.min("resume_from")).first()[0]
+    recent = delivery.responses.where(F.col("response_id") >= lowest)
+    fresh = lookup(recent, runs, ["run_id"], "inner").where("response_id >= resume_from")
+    failed = runs.where("outcome = 'failed'").select("run_id")
+    return Delivery(delivery.feed, fresh.select(*recent.columns), failed)
 
 
 def _counts_per_run(delivery: Delivery) -> DataFrame:
-    return delivery.judged.groupBy("run_id", F.lit(delivery.feed.name).alias("feed")).agg(
+    counts = delivery.judged.groupBy("run_id", F.lit(delivery.feed.name).alias("feed")).agg(
         F.count("*").alias("responses"),
-        F.count_if(is_bad()).alias("bad_responses"),
-        F.sum(F.array_size("rows")).alias("rows"),
+        F.sum(F.array_size("rows")).alias("rows_loaded"),
+        F.max("response_id").alias("last_response_id"),
+    )
+    refused = delivery.refused_runs().distinct().withColumn("refused", F.lit(True))
+    return (
+        counts.join(delivery.failed_runs().drop("feed", "response_id"), "run_id", "left")
+        .join(refused, "run_id", "left")
+        .withColumn("rows_loaded", F.when(F.isnull("refused"), F.col("rows_loaded")))
     )
 
 
-def _entries(counts: DataFrame) -> DataFrame:
-    """Log entries from counts, among which null stands for a feed without responses."""
-    names = ("responses", "bad_responses", "rows")
-    failed = F.col("bad_responses") > 0
-    outcome = F.when(failed, "failed").when(F.col("rows") == 0, "empty").otherwise("loaded")
+def _totals(entries: DataFrame) -> DataFrame:
+    """One entry per run and feed from several, among which null counts stand for 0."""
+    names = ("responses", "bad_responses", "rows_loaded")
+    outcome = F.when(F.col("bad_responses") > 0, "failed").when(F.col("rows_loaded") == 0, "empty")
     return (
-        counts.groupBy(_ENTRY)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
-        .withColumn("outcome", outcome)
-        .withColumn("rows_loaded", F.when(failed, 0).otherwise(F.col("rows")))
+        entries.groupBy(_ENTRY)
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names),
+            F.max("last_response_id").alias("last_response_id"),
+            F.min("reason").alias("reason"),
+        )
+        .withColumn("outcome", outcome.otherwise("loaded"))
     )

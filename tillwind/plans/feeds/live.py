@@ -12,6 +12,7 @@ from tillwind.operators.ordering import number_rows
 from tillwind.plans.feeds import fetch
 from tillwind.plans.feeds.payloads import (
     CURRENCY,
+    FEEDS,
     FORECAST_DAYS,
     WEATHER,
     Feed,
@@ -20,8 +21,7 @@ from tillwind.plans.feeds.payloads import (
 )
 from tillwind.session import side_by_side
 from tillwind.sources import csv_files, yaml_files
-from tillwind.sources.catalog import bounded_text_types
-from tillwind.sources.database import Database
+from tillwind.sources.database import Database, DatabaseTable, configured_database
 from tillwind.sources.services import HttpService, Service
 from tillwind.sources.tables import AppendTable
 from tillwind.sources.workspace import checkpointed
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 # The query parameter in which each service expects its access key.
 KEY_PARAMETERS = {"currency": "access_key", "weather": "key"}
 
+LANDING_SETTING = "spark.tillwind.landing"
+
 
 def configured_service(spark: SparkSession, feed: Feed) -> HttpService | None:
     """The live service in the settings ``spark.tillwind.<feed>.url`` and ``.secret``, if any."""
@@ -41,6 +43,14 @@ def configured_service(spark: SparkSession, feed: Feed) -> HttpService | None:
     return HttpService(url, KEY_PARAMETERS[feed.name], secret)
 
 
+def configured_endpoints(spark: SparkSession) -> tuple[HttpService, HttpService, Database] | None:
+    """Both live services and the database of the session's settings; only some are an error."""
+    endpoints = (*(configured_service(spark, feed) for feed in FEEDS), configured_database(spark))
+    if any(endpoints) and not all(endpoints):
+        raise ValueError("set spark.tillwind.<currency|weather|database>.url, all three")
+    return endpoints if all(endpoints) else None
+
+
 def _judge_answers(landed: DataFrame, feed: Feed, report: str) -> DataFrame:
     """Judge landed answers, and append the unanswered and the bad to the table at ``report``."""
     outcome = F.when(F.col("answered"), F.col("outcome")).otherwise("unanswered")
@@ -75,7 +85,7 @@ def ingest_to_database(
         rows = judged.selectExpr("inline(rows)").drop("day_index")
         numbered = number_rows(rows, order)
         with one_load_at_a_time:
-            database.load_with_ids(numbered, feed.target, bounded_text_types(rows))
+            DatabaseTable(database, feed.target, feed.target).append_with_ids(numbered)
         return judged.groupBy(F.lit(feed.name).alias("feed"), "outcome").agg(
             F.count("*").alias("requests"),
             F.coalesce(F.sum(F.array_size("rows")), F.lit(0)).alias("rows_loaded"),

@@ -1,7 +1,7 @@
 """Feed jobs over a data folder, which they only read: loads go to copies in a work folder."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.times import date_of
 from tillwind.operators import constraints
-from tillwind.plans.feeds import catchup, city_lists, fetch, ingest, live, monitoring
+from tillwind.plans.exchange.databases import copy_to_database
+from tillwind.plans.feeds import catchup, chain, city_lists, fetch, ingest, live, monitoring
 from tillwind.plans.feeds.ingest import Delivery
 from tillwind.plans.feeds.payloads import (
     CURRENCY,
@@ -19,13 +20,14 @@ from tillwind.plans.feeds.payloads import (
     Feed,
     weather_feed,
 )
+from tillwind.plans.rates.upkeep import load_constant_rates
 from tillwind.session import side_by_side
 from tillwind.sources import yaml_files
 from tillwind.sources.catalog import SCHEMAS, read_table
 from tillwind.sources.database import session_database
 from tillwind.sources.services import Service
 from tillwind.sources.tables import COPIED_LOAD, AppendTable
-from tillwind.sources.workspace import work_folder
+from tillwind.sources.workspace import checkpointed, tabled, work_folder
 
 FIRST_RUN_DAY = date(2025, 1, 1)
 LAST_RUN_DAY = date(2025, 1, 14)
@@ -171,17 +173,69 @@ def weather_fetch(
     return fetch.fetch_forecasts(_listed_cities(spark, data_dir), service, landing, days)
 
 
-def feeds_live_ingest(spark: SparkSession, data_dir: str, as_of: date = LAST_RUN_DAY) -> DataFrame:
-    """Call both services, land the answers, load the session's database, and count the outcomes.
+def feeds_live_ingest(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Call both services, land the answers, load the database, and count the outcomes.
 
-    A service without an address in the session's settings is replayed from its recorded answers.
+    The services, the database and the landing folder all come from the session's settings, and
+    ``as_of`` defaults to today. Only if no address is set at all, the recorded answers are replayed
+    into a throwaway database as a rehearsal.
     """
-    services = (
-        live.configured_service(spark, feed) or _recorded(spark, data_dir, feed) for feed in FEEDS
-    )
     cities = _listed_cities(spark, data_dir)
+    if endpoints := live.configured_endpoints(spark):
+        *services, database = endpoints
+        if not (landing := spark.conf.get(live.LANDING_SETTING, None)):
+            raise ValueError(f"set {live.LANDING_SETTING} to the folder that keeps the raw answers")
+        return live.ingest_to_database(cities, *services, landing, database, as_of)
+    services, landing = (_recorded(spark, data_dir, feed) for feed in FEEDS), work_folder(spark)
     with session_database(spark) as database:
-        return live.ingest_to_database(cities, *services, work_folder(spark), database, as_of)
+        return live.ingest_to_database(cities, *services, landing, database, as_of or LAST_RUN_DAY)
+
+
+def feeds_fetch_load_gate(
+    spark: SparkSession,
+    data_dir: str,
+    services: tuple[Service, Service] | None = None,
+    first_day: date = FIRST_RUN_DAY,
+    last_day: date = LAST_RUN_DAY,
+    folder: str | None = None,
+) -> DataFrame:
+    """Fetch, land and load a run per day and per city list, with the gate after each day.
+
+    By default the recorded answers are replayed. The same ``folder`` resumes.
+    """
+    folder = folder or work_folder(spark)
+    services = services or tuple(_recorded(spark, data_dir, feed) for feed in FEEDS)
+    edited = city_list_apply_edits(spark, data_dir)
+    listed = edited.selectExpr("list_id", "IF(copies > 0, city_name, NULL) AS city_name")
+    all_lists = read_table(spark, data_dir, "city_list_edits").select("list_id").distinct()
+    copies = (partial(AppendTable.copy_of, spark, data_dir, feed.target, folder) for feed in FEEDS)
+    lists, *targets = side_by_side(partial(tabled, listed.unionByName(all_lists, True)), *copies)
+    return chain.fetch_load_gate(services, first_day, last_day, lists, tuple(targets), folder)
+
+
+def nightly_database_load(
+    spark: SparkSession, data_dir: str, load_time: datetime | None = datetime(2025, 1, 1, 1)
+) -> DataFrame:
+    """Run the smoke load once and the chained load twice on keyed copies in the session's database.
+
+    Returns each table's rows per subject and day: all, the added, their ids and range of values.
+    """
+    deliveries = [_delivery(spark, data_dir, feed) for feed in FEEDS]
+    failed = reduce(DataFrame.union, side_by_side(*(each.failed_runs for each in deliveries)))
+    ingest.failed_runs_table(spark, f"{work_folder(spark)}/failed_runs").append(failed)
+    load = ingest.ChainedLoad.validate(*deliveries)
+    with session_database(spark) as database:
+        tables = [copy_to_database(database, data_dir, name) for name in monitoring.STORED_TABLES]
+        stored_ids = [table.highest_id() for table in tables]
+        rates, weather, constants = tables
+        load_constant_rates(constants, load_time)
+        load.execute(rates, weather)
+        load.execute(rates, weather)
+        summaries = (
+            monitoring.growth_per_subject(table.read(), table.like, stored_id)
+            for table, stored_id in zip(tables, stored_ids)
+        )
+        return checkpointed(reduce(DataFrame.union, summaries))
 
 
 def weather_report_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +272,7 @@ def _per_stored_table(
 ) -> DataFrame:
     findings = (
         check(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("currency_data", "weather_data", "currency2")
+        for name in monitoring.STORED_TABLES
     )
     return reduce(DataFrame.union, findings)
 

@@ -92,7 +92,7 @@ SELECT run_id, feed, count(*) AS bad_responses, min(response_id) AS response_id,
 FROM ({_ALL_JUDGED}) WHERE outcome NOT IN ('loaded', 'skipped') GROUP BY run_id, feed
 """
 
-_WHOLE_RUN_RATES = f"""
+WHOLE_RUN_RATES = f"""
 FROM ({QUOTE_ROWS}) WHERE run_id NOT IN (SELECT run_id FROM ({FAILED_RUNS}) WHERE feed = 'currency')
 """
 
@@ -105,7 +105,7 @@ APPENDED_RATES = f"""
 SELECT (SELECT coalesce(max(id), 0) FROM currency_data)
        + row_number() OVER (ORDER BY run_id, currency_date, currency, response_id) AS id,
        currency_date, currency, rate_usd
-FROM ({_WHOLE_RUN_RATES})
+FROM ({WHOLE_RUN_RATES})
 """
 
 APPENDED_FORECASTS = f"""
@@ -129,8 +129,12 @@ SELECT * EXCLUDE (good),
 FROM counted
 """
 
+CHAINED_FORECASTS = f"""
+FROM ({_WHOLE_RUN_FORECASTS}) WHERE run_id IN (SELECT run_id FROM ({WHOLE_RUN_RATES}))
+"""
+
 TABLES_AFTER_TWO_CHAINED_LOADS = f"""
-WITH rates AS ({_WHOLE_RUN_RATES})
+WITH rates AS ({WHOLE_RUN_RATES})
 SELECT table_name, data_date, sum(kept + added)::BIGINT AS row_count,
        sum(added)::BIGINT AS added_rows, sum(kept + added)::BIGINT AS distinct_ids
 FROM (
@@ -138,8 +142,7 @@ FROM (
     FROM currency_data
     UNION ALL SELECT 'currency_data', currency_date::DATE, 0, 2 FROM rates
     UNION ALL SELECT 'weather_data', forecast_date, 1, 0 FROM weather_data
-    UNION ALL SELECT 'weather_data', forecast_date, 0, 2 FROM ({_WHOLE_RUN_FORECASTS})
-    WHERE run_id IN (SELECT run_id FROM rates)
+    UNION ALL SELECT 'weather_data', forecast_date, 0, 2 FROM ({CHAINED_FORECASTS})
 ) GROUP BY ALL
 """
 
@@ -228,6 +231,40 @@ SELECT list_id, city_name, state[1] AS copies, state[2] AS refused_removals FROM
 )
 """
 
+_ANSWERS_TO_DAILY_RUNS = """
+SELECT as_of, max(response_id) AS response_id FROM (
+    SELECT as_of, as_of - unnest(range(31))::INT AS wanted
+    FROM (SELECT DATE '2025-01-01' + unnest(range(14))::INT AS as_of)
+) LEFT JOIN currency_responses ON request_date = wanted AND fetched_at::DATE <= as_of
+GROUP BY as_of, wanted
+"""
+
+FETCHED_RUN_LOG = f"""
+WITH requests(feed, as_of, list_id, response_id, made) AS (
+    SELECT 'currency', as_of, NULL::BIGINT, response_id, true FROM ({_ANSWERS_TO_DAILY_RUNS})
+    UNION ALL SELECT 'weather', NULL, list_id, max(response_id), true FROM ({EDITED_CITY_LISTS})
+    LEFT JOIN weather_responses ON request_city = city_name
+    WHERE copies > 0 GROUP BY list_id, city_name
+    UNION ALL SELECT DISTINCT 'weather', NULL, list_id, NULL, false FROM city_list_edits
+), counted AS (
+    SELECT feed, as_of, list_id, count(*) FILTER (made) AS responses,
+           responses - count(*) FILTER (outcome IN ('loaded', 'skipped')) AS bad_responses,
+           count(*) FILTER (outcome = 'loaded') AS good
+    FROM requests LEFT JOIN ({_ALL_JUDGED}) USING (feed, response_id) GROUP BY 1, 2, 3
+)
+SELECT * EXCLUDE (good),
+       CASE WHEN bad_responses > 0 THEN 'failed' WHEN good = 0 THEN 'empty' ELSE 'loaded' END
+           AS outcome,
+       CASE WHEN bad_responses > 0 THEN 0 ELSE 2 * good END AS rows_loaded
+FROM counted
+"""
+
+FETCHED_RATES = f"""
+SELECT as_of AS loaded_on, currency_date, currency, rate_usd
+FROM ({_ANSWERS_TO_DAILY_RUNS}) JOIN ({QUOTE_ROWS}) USING (response_id)
+WHERE as_of IN (SELECT as_of FROM ({FETCHED_RUN_LOG}) WHERE outcome = 'loaded')
+"""
+
 _ALL_RESPONSES = f"""
 SELECT *, {json_document("body")} AS doc FROM (
     SELECT 'currency' AS feed, * EXCLUDE (request_date) FROM currency_responses

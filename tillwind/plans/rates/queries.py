@@ -4,13 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwind.plans.exchange.databases import copy_to_database
+from tillwind.plans.feeds.fetch import last_recorded
 from tillwind.plans.feeds.ingest import Delivery, quarantine_table
 from tillwind.plans.feeds.payloads import CURRENCY
-from tillwind.plans.rates import gate, series, upkeep
+from tillwind.plans.rates import gate, refetch, series, upkeep
 from tillwind.session import side_by_side
 from tillwind.sources.catalog import SCHEMAS, read_table, table_path
+from tillwind.sources.database import session_database
+from tillwind.sources.services import Service
 from tillwind.sources.tables import AppendTable
-from tillwind.sources.workspace import work_folder
+from tillwind.sources.workspace import checkpointed, work_folder
 
 
 def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,12 @@ def currency_gate(
     return gate.gate(rates)
 
 
+def currency_gate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the valid rates into a new table of the session's database, and ask the gate there."""
+    with session_database(spark) as database:
+        return checkpointed(gate.gate(copy_to_database(database, data_dir, "currency_data").read()))
+
+
 def currency_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate replayed for every past day, to see when it would have opened."""
     return gate.gate_history(_rates(spark, data_dir))
@@ -101,4 +111,21 @@ def rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = Delivery(CURRENCY, read_table(spark, data_dir, CURRENCY.source))
     side_by_side(lambda: upkeep.build_keyed(_rates(spark, data_dir), target), lambda: quotes.judged)
     upkeep.upsert(quotes, target, quarantine_table(spark, f"{folder}/quarantine", CURRENCY))
-    return target.read().drop(target.partition)
+    return upkeep.keyed_rates(target)
+
+
+def rates_refetch_missing(
+    spark: SparkSession, data_dir: str, service: Service | None = None
+) -> DataFrame:
+    """Key the stored rates, ask again for their gaps, and return the table with those filled.
+
+    By default the archived answers are replayed.
+    """
+    folder, rates = work_folder(spark), _rates(spark, data_dir)
+    if service is None:
+        archive = read_table(spark, data_dir, "currency_archive_responses")
+        service = last_recorded(archive, "request_date")
+    target = upkeep.keyed_table(spark, f"{folder}/keyed_rates")
+    upkeep.build_keyed(rates, target)
+    refetch.refetch_missing(rates, service, target, folder, run_id=1)
+    return upkeep.keyed_rates(target)

@@ -1,6 +1,14 @@
 """What the rate queries return, in DuckDB SQL."""
 
-from tillwind.plans.feeds.sql import QUOTE_ROWS
+from tillwind.plans.feeds.sql import (
+    CHAINED_FORECASTS,
+    FETCHED_RATES,
+    FETCHED_RUN_LOG,
+    QUOTE_ROWS,
+    WHOLE_RUN_RATES,
+    json_document,
+    json_number,
+)
 
 LATEST_QUOTES = """
 SELECT DISTINCT currency_date, currency, rate_usd FROM currency_data
@@ -8,14 +16,14 @@ ORDER BY currency_date DESC, currency, rate_usd DESC LIMIT 2
 """
 
 
-def _gate_at(cutoffs: str) -> str:
-    """SQL for the gate's row at each ``as_of`` date that the query ``cutoffs`` returns."""
+def _gate_at(cutoffs: str, rates: str = "currency_data", since: str = "currency_date::DATE") -> str:
+    """SQL for the gate at each ``as_of`` of ``cutoffs``, over ``rates`` known ``since`` then."""
     return f"""
     WITH visible AS (
         SELECT *, dense_rank() OVER (
             PARTITION BY as_of ORDER BY currency_date DESC, currency, rate_usd DESC
         ) AS place
-        FROM ({cutoffs}) LEFT JOIN currency_data ON currency_date::DATE <= as_of
+        FROM ({cutoffs}) LEFT JOIN {rates} ON {since} <= as_of
     ), per_currency AS (
         SELECT as_of, currency, count(DISTINCT place) FILTER (place <= 2) AS places,
                max(rate_usd) FILTER (place <= 2) AS latest, avg(rate_usd) AS mean
@@ -34,7 +42,12 @@ def _gate_at(cutoffs: str) -> str:
 
 GATE_HISTORY = _gate_at("SELECT DISTINCT currency_date::DATE AS as_of FROM currency_data")
 
-GATE = f"""SELECT * EXCLUDE (as_of) FROM ({_gate_at("SELECT DATE 'infinity' AS as_of")})"""
+_EVER = "SELECT DATE 'infinity' AS as_of"
+_VALID_RATES = "(FROM currency_data WHERE isfinite(rate_usd) AND length(currency) <= 50)"
+
+GATE = f"SELECT * EXCLUDE (as_of) FROM ({_gate_at(_EVER)})"
+
+GATE_OVER_VALID_RATES = f"SELECT * EXCLUDE (as_of) FROM ({_gate_at(_EVER, _VALID_RATES)})"
 
 LATEST_VS_AVERAGE = """
 SELECT currency, max(currency_date) AS latest_date,
@@ -142,3 +155,58 @@ SELECT currency_date, currency, coalesce(new_rate, old_rate) AS rate_usd,
             ELSE 'unchanged' END AS merge_result
 FROM kept FULL JOIN quoted USING (currency_date, currency)
 """
+
+REFETCHED_RATES = f"""
+WITH kept AS (
+    SELECT currency_date::DATE::TIMESTAMP AS currency_date, currency,
+           arg_max(rate_usd, id) AS old_rate
+    FROM currency_data GROUP BY 1, 2
+), answers AS (
+    SELECT request_date AS rate_date, {json_document("body")} AS doc FROM currency_archive_responses
+    QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY response_id DESC) = 1
+), last_values AS (
+    SELECT rate_date, currency, arg_max(member.value, member.id) AS doc
+    FROM ({FILLED_CALENDAR}) JOIN answers USING (rate_date),
+         json_each(json_extract(doc, '$.quotes."USD' || currency || '"')) member
+    WHERE age_days > 0 AND member.key = 'start_rate' GROUP BY 1, 2
+), filled AS (
+    SELECT rate_date::TIMESTAMP AS currency_date, currency, {json_number("'$'")} AS new_rate
+    FROM last_values WHERE isfinite(new_rate) AND new_rate > 0
+)
+SELECT currency_date, currency, coalesce(new_rate, old_rate) AS rate_usd,
+       CASE WHEN new_rate IS NULL THEN 'unchanged' WHEN old_rate IS NULL THEN 'inserted'
+            ELSE 'updated' END AS merge_result
+FROM kept FULL JOIN filled USING (currency_date, currency)
+"""
+
+_RUN_DAYS = "SELECT DATE '2025-01-01' + unnest(range(14))::INT AS as_of"
+
+_STORED_AND_FETCHED_RATES = f"""(
+    SELECT DATE '-infinity' AS loaded_on, currency_date, currency, rate_usd FROM currency_data
+    UNION ALL {FETCHED_RATES}
+)"""
+
+FETCHED_RUNS_WITH_GATE = f"""
+FROM ({FETCHED_RUN_LOG})
+LEFT JOIN ({_gate_at(_RUN_DAYS, _STORED_AND_FETCHED_RATES, "loaded_on")}) USING (as_of)
+"""
+
+TABLES_AFTER_NIGHTLY_LOAD = f"""
+SELECT table_name, subject, data_date, sum(kept + added)::BIGINT AS row_count,
+       sum(added)::BIGINT AS added_rows, sum(kept + added)::BIGINT AS distinct_ids,
+       min(amount) AS min_value, max(amount) AS max_value
+FROM (
+    SELECT 'currency_data', currency, currency_date::DATE, rate_usd, 1, 0 FROM currency_data
+    UNION ALL SELECT 'currency_data', currency, currency_date::DATE, rate_usd, 0, 2
+    FROM ({WHOLE_RUN_RATES})
+    UNION ALL SELECT 'weather_data', city, forecast_date, forecast_temp_c, 1, 0 FROM weather_data
+    WHERE isfinite(current_temp_c) AND isfinite(wind_speed_kph)
+      AND greatest(length(country), length(condition)) <= 50
+    UNION ALL SELECT 'weather_data', city, forecast_date, forecast_temp_c, 0, 2
+    FROM ({CHAINED_FORECASTS})
+    UNION ALL SELECT 'currency2', currency, currate_date::DATE, value, 1, 0 FROM currency2
+    UNION ALL
+    SELECT 'currency2', unnest(['EUR', 'RUB']), DATE '2025-01-01', unnest([2.222, 3.333]), 0, 1
+) loaded(table_name, subject, data_date, amount, kept, added)
+WHERE isfinite(amount) AND length(subject) <= 50 GROUP BY ALL
+"""

@@ -138,7 +138,7 @@ def build_latest(weather: DataFrame, target: PartitionedTable) -> None:
 
 def upsert_latest(forecasts: Delivery, target: PartitionedTable, quarantine: AppendTable) -> None:
     """Merge good responses into the months they touch; an older forecast never replaces a newer."""
-    quarantine.append(forecasts.bad_responses())
+    forecasts.set_aside(quarantine)
     rows = forecasts.good_rows().withColumnRenamed("response_id", "source_id")
     changes = _newest(rows.drop("run_id", "fetched_at").withColumn("origin", F.lit("feed")))
     target.merge(changes, lambda stored, new: _newest(stored.unionByName(new)))
