@@ -54,13 +54,21 @@ def test_recall_over_many_shards_with_uneven_norms(spark, many_partitions):
     rng = np.random.default_rng(2)
     points = (rng.normal(size=(3000, 24)) + 0.3) * rng.lognormal(0, 0.4, (3000, 1))
     rows = frame(spark, list(enumerate(points.tolist())), EMBEDDINGS)
-    index = neighbours.build_index(rows, shard_cells=32 * 700, block_rows=60)
+    index = neighbours.build_index(rows, shard_cells=32 * 700)
     index = index.calibrated(F.expr("vec_id % 30 = 7"), 10, 0.97)
     recall = _check(index.search(F.expr(IS_QUERY), 10).collect(), points, 10)
     assert index.radius < 128 and recall >= 0.9
     assert index.recall(F.expr(IS_QUERY), 10) == pytest.approx(recall)
 
 
+def test_too_small_a_radius_still_fills_every_list(spark):
+    points = np.random.default_rng(3).normal(size=(600, 16))
+    rows = frame(spark, list(enumerate(points.tolist())), EMBEDDINGS)
+    index = neighbours.build_index(rows, shard_cells=32 * 40)
+    assert index.radius == 0
+    _check(index.search(F.expr(IS_QUERY), 3).collect(), points, 3)
+
+
 def test_odd_rows_ties_and_too_few_candidates(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(20 * i, vector) for i, vector in enumerate(odd, 5)] + [(None, [9.0, 9.0])]

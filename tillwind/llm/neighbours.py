@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 _FOUND = "query_id bigint, vec_id bigint, score double, distance bigint"
 _QUANTISATION_STEPS = 15
+_MIN_BLOCK_ROWS = 64
+_SPARE_FACTOR = 4
 
 # For a tile, its residents and its visitors: each visitor's candidates among the residents.
 Candidates = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -127,29 +130,36 @@ class NeighbourIndex:
     count: int
     radius: int
     shard_rows: int
-    block_rows: int
 
     def search(self, is_query: Column, k: int) -> DataFrame:
         """The ``k`` nearest found for each indexed row that ``is_query``.
 
-        A shard widens the radius for a query until it can offer ``k`` rows or has no more.
+        So that a query in a sparse region still gets ``k`` rows, the first shards widen their
+        radius until together they can offer several times as many, or have no more.
         """
-        start = self.radius
+        start, (shards, blocks) = self.radius, self._grid_shape(is_query)
+        widening = min(shards, _SPARE_FACTOR * k)
+        quota = min(k, -(-_SPARE_FACTOR * k // widening)) + 1
 
         def probe(tile: pa.RecordBatch, residents: np.ndarray, visitors: np.ndarray):
-            codes = _codes_of(tile)
-            index, enough = MultiIndex(codes[residents]), min(k + 1, len(residents))
+            codes, shard = _codes_of(tile), tile["tile"][0].as_py() // blocks
+            index = MultiIndex(codes[residents])
+            enough = min(quota, len(residents)) if shard < widening else 0
             for code, slots in zip(codes[visitors], index.slots(codes[visitors])):
                 radius = start
                 while len(rows := index.within(code, slots, radius)) < enough:
                     radius += 2 * len(code)
                 yield rows
 
-        return self._nearest(is_query, k, probe).drop("distance")
+        return self._nearest(is_query, k, probe, (shards, blocks)).drop("distance")
 
     def exact(self, is_query: Column, k: int) -> DataFrame:
         """The true ``k`` nearest by brute force, with the Hamming ``distance`` of their codes."""
-        return self._nearest(is_query, k, lambda _, rows, __: repeat(np.arange(len(rows))))
+
+        def everyone(tile: pa.RecordBatch, residents: np.ndarray, visitors: np.ndarray):
+            return repeat(np.arange(len(residents)), len(visitors))
+
+        return self._nearest(is_query, k, everyone, self._grid_shape(is_query))
 
     def recall(self, is_query: Column, k: int) -> float:
         """The share of the true nearest that a search finds; 1 if there are none."""
@@ -165,7 +175,20 @@ class NeighbourIndex:
         radii, counts = np.transpose(distances)
         return replace(self, radius=int(radii[np.argmax(counts.cumsum() >= recall * counts.sum())]))
 
-    def _nearest(self, is_query: Column, k: int, candidates: Candidates) -> DataFrame:
+    def _grid_shape(self, is_query: Column) -> tuple[int, int]:
+        """The numbers of shards and of query blocks.
+
+        Each block costs a copy of the index, so blocks are as large as shards unless that would
+        leave cores idle.
+        """
+        shards, queries = ceil(self.count / self.shard_rows), self.rows.where(is_query).count()
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = min(cores / shards, queries / _MIN_BLOCK_ROWS)
+        return shards, ceil(max(queries / self.shard_rows, to_fill_cores, 1))
+
+    def _nearest(
+        self, is_query: Column, k: int, candidates: Candidates, shape: tuple[int, int]
+    ) -> DataFrame:
         entries = self.rows.select(
             F.lit(0).alias("bucket"),
             F.col("vec_id").alias("item"),
@@ -174,8 +197,7 @@ class NeighbourIndex:
             "embedding",
             "code",
         )
-        shape = (self.count / self.shard_rows, entries.where("visits").count() / self.block_rows)
-        seated = tiles.grid(entries, *(F.ceil(F.lit(max(parts, 1.0))) for parts in shape))
+        seated = tiles.grid(entries, *(F.lit(parts).cast("bigint") for parts in shape))
         found = tiles.for_each_tile(seated, lambda tile: _rerank(tile, k, candidates), _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
@@ -212,14 +234,13 @@ def build_index(
     bits: int = 256,
     sample_cells: int = 1 << 19,
     shard_cells: int = 1 << 21,
-    block_rows: int = 512,
     seed: int = 0,
 ) -> NeighbourIndex:
     """Index all ``rows``: at least one, with distinct ids and usable vectors of one length.
 
     The rotations are learnt from a seeded sample of ``sample_cells`` components, but of no fewer
-    vectors than ``4 * bits``. A shard holds about ``shard_cells`` components and a block about
-    ``block_rows`` queries. The radius is 0 until the index is calibrated.
+    vectors than ``4 * bits``. A shard holds about ``shard_cells`` components. The radius is 0
+    until the index is calibrated.
     """
     if bits < 64 or bits % 64:
         raise ValueError("bits must be a positive multiple of 64")
@@ -235,7 +256,7 @@ def build_index(
         return arrays.list_array(words.ravel(), words.shape[1] * np.arange(len(words) + 1))
 
     coded = staged(rows.withColumn("code", code("embedding")))
-    return NeighbourIndex(coded, count, 0, max(shard_cells // max(length, 32), 1), block_rows)
+    return NeighbourIndex(coded, count, 0, max(shard_cells // max(length, 32), 1))
 
 
 def _drawn(share: float, seed: int) -> Column:
