@@ -98,8 +98,9 @@ def _taste_groups(owned: DataFrame) -> DataFrame:
     blocks = shuffle_partitions(owned)
     factorisation = ALS(
         rank=TASTE_FACTORS,
-        maxIter=6,
-        regParam=0.1,
+        maxIter=5,
+        regParam=1.0,
+        alpha=8.0,
         implicitPrefs=True,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
