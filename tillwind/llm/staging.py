@@ -1,36 +1,42 @@
 """The intermediate tables of long jobs, and carrying a caller's columns through them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.sources.workspace import tabled
 
-_WHILE_WRITING = {
-    # The table replaces the shuffles behind it, so a job needs the disk of its largest step only.
+_STEP_SETTINGS = {
+    # The result replaces the shuffles behind it, so a job needs the disk of its largest step only.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Steps that number or batch their rows can come out differently when a lost task runs again.
     # Spark then repeats the whole stage instead of mixing both attempts.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    # Both the JVM and Python hold several copies of a batch, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and release the shuffle files that it took.
-
-    The session's settings are as before when this returns.
-    """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_WRITING}
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Run a step that ends in a stored or collected result, and then set the session back."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
-        for name, value in _WHILE_WRITING.items():
-            settings.set(name, value)
-        return tabled(rows)
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and release the shuffle files that it took."""
+    with step_settings(rows.sparkSession):
+        return tabled(rows)
 
 
 def with_fields(struct: str, fields: Sequence[str], added: Mapping[str, Column]) -> list[Column]:

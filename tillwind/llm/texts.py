@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A task works on this much text at a time, or on one text if that is longer.
+# A task works on slices of whole texts, each ending with the text that reaches this size.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
@@ -31,10 +31,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        stop = min(int(np.searchsorted(bounds, bounds[start] + max_bytes)), start + SLICE_ROWS)
         yield start, texts[start:stop]
         start = stop
+        # Arrow keeps freed memory for itself, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tillwind.llm import texts as arrays
+from tillwind.llm.staging import step_settings
 from tillwind.llm.tokens import ENCODE_BYTES, Encoder, Pieces, id_and_text
 
 SEQUENCES = (
@@ -171,7 +172,8 @@ def packed_sequences(
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
     """Write packed sequences as Parquet to a new folder, and return them as read from there."""
-    sequences.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    with step_settings(sequences.sparkSession):
+        sequences.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
     return sequences.sparkSession.read.schema(SEQUENCES).parquet(path)
 
 

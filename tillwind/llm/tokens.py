@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,9 +17,9 @@ from tokenizers import Tokenizer
 from tillwind.llm import texts as arrays
 
 # The more text is encoded at once, the more of its words are repeats.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 # A task keeps the ids of the first words that it meets, up to this size.
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 512
 
 # Bytes that white space can start with in UTF-8.
@@ -88,12 +89,16 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        merged = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        known = len(self._known_words)
-        ids = pa.concat_arrays([self._known_ids, self._ids_of_new(merged.dictionary[known:])])
-        if merged.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = merged.dictionary, ids
-        return ids.take(merged.indices[known:])
+        places = pc.index_in(self._known_words, words)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+        new_words = words.take(new)
+        new_ids = self._ids_of_new(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([met, new])))
 
     def _ids_of_new(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, joining them only where the tokenizer splits again."""
