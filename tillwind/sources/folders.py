@@ -46,12 +46,21 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if it is absent."""
-        if not self.exists() or not (entries := self._store.listStatus(self._path)):
+        return self._relative(self._store.listStatus(self._path), depth=1) if self.exists() else []
+
+    def committed_names(self) -> list[str]:
+        """The names of the subfolders that a Spark job has finished writing, in order."""
+        markers = self._store.globStatus((self / "*" / COMMIT_MARKER)._path)
+        return sorted(marker.partition("/")[0] for marker in self._relative(markers, depth=2))
+
+    def _relative(self, entries, depth: int) -> list[str]:
+        """The last ``depth`` parts of the paths of listed entries, in order."""
+        if not entries:
             return []
         # The paths come over as one text: a call to the JVM per entry would take seconds.
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        parent = paths[0].toString().rpartition("/")[0]
+        parent = paths[0].toString().rsplit("/", depth)[0]
         return sorted(f",{listed[1:-1]}".split(f",{parent}/")[1:])
 
     def any_data_file(self) -> "Folder | None":

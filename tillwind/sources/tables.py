@@ -97,7 +97,8 @@ class AppendTable(_Table):
 
     def loads(self) -> list[str]:
         """The names of the committed loads."""
-        return [load for load in self._attempts() if self.has_load(load)]
+        committed = set(self._folder.committed_names())
+        return [load for load in self._attempts() if f"load={load}" in committed]
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name is committed."""
