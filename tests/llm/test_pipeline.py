@@ -9,7 +9,7 @@ import corpus_pipeline
 from tests.llm.corpus import cluttered, odd_rows, prose
 from tests.support import bag, frame
 from tillwind.llm import queries
-from tillwind.llm.staging import staged
+from tillwind.llm.staging import staged, step_settings
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string",
@@ -56,6 +56,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert bag(first_pieces) == bag([row[:1] for row in mixed.elements()])
 
 
+def test_a_staged_step_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    with step_settings(spark):
+        assert before.items() < spark.conf.getAll.items()
+    assert spark.conf.getAll == before
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
     return _write(spark, tmp_path_factory.mktemp("corpus"))

@@ -8,29 +8,46 @@ from pyspark.sql import functions as F
 
 from tillwind.sources.workspace import tabled
 
+# These keep an executor's memory outside its heap small when rows hold long texts.
+_BUFFER_SETTINGS = {
+    # Both the JVM and Python hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Every thread of a vectored read keeps a native buffer the size of a whole column chunk.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 _STEP_SETTINGS = {
+    **_BUFFER_SETTINGS,
     # The result replaces the shuffles behind it, so a job needs the disk of its largest step only.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Steps that number or batch their rows can come out differently when a lost task runs again.
     # Spark then repeats the whole stage instead of mixing both attempts.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-    # Both the JVM and Python hold several copies of a batch, outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def use_small_buffers(spark: SparkSession) -> None:
+    """Prepare a session for scanning long texts from now on. Its own choices stay as they are."""
+    _set_unless_chosen(spark, _BUFFER_SETTINGS)
+
+
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
     """Run a step that ends in a stored or collected result, and then set the session back."""
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    added = _set_unless_chosen(spark, _STEP_SETTINGS)
     try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def staged(rows: DataFrame) -> DataFrame:
