@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
-the last return the columns of their input.
+the last return the columns of their input. The first one sets the session up for long texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tillwind.llm import mixing, queries
 from tillwind.llm.jaccard import drop_near_duplicates
 from tillwind.llm.language import fit_language
 from tillwind.llm.quality import fit_quality
-from tillwind.llm.staging import staged
+from tillwind.llm.staging import staged, use_small_buffers
 from tillwind.llm.training import in_fold
 from tillwind.operators.sizing import spread
 
@@ -26,6 +26,7 @@ def _for_scoring(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters and those in no recognisable language."""
+    use_small_buffers(spark)
     docs = spread(docs)
     model = fit_language(docs.where(~in_fold(*queries.LANGUAGE_HOLDOUT)))
     identified = model.identify(_for_scoring(docs))
