@@ -154,22 +154,15 @@ def monthly_rollup(star: Star) -> DataFrame:
         .agg(*(F.sum(F.col(name) * matches).alias(name) for name in ("amount", "costs")))
     )
     names = {"city_id": star.order_cities(), "product_id": star.order_products()}
-    *upper, _ = levels = ("buy_month", "order_city_name", "product_name")
-    finest = lookup_each(by_ids, names, skewed_like=orders).groupBy(*levels).agg(*order_totals())
-    sums = (F.sum("total_amount").alias("amount"), F.sum("total_costs").alias("costs"))
+    finest = lookup_each(by_ids, names, skewed_like=orders)
+    levels = ("buy_month", "order_city_name", "product_name")
     # Spark's rollup of nothing has no grand total, so a row without month or sums stands in.
     stand_in = star.orders.sparkSession.range(1).select()
-    depth = len(upper) - sum(F.grouping(level) for level in upper)
-    subtotals = (
-        finest.groupBy(*upper)
-        .agg(*sums)
-        .unionByName(stand_in, allowMissingColumns=True)
-        .rollup(*upper)
+    depth = len(levels) - sum(F.grouping(level) for level in levels)
+    return (
+        finest.unionByName(stand_in, allowMissingColumns=True)
+        .rollup(*levels)
         .agg(depth.cast("int").alias("depth"), *order_totals())
         .where("depth = 0 OR buy_month IS NOT NULL")
-    )
-    return (
-        finest.withColumn("depth", F.lit(len(levels)))
-        .unionByName(subtotals, allowMissingColumns=True)
         .select("depth", *levels, "total_amount", "total_costs")
     )

@@ -23,7 +23,7 @@ _ROW_SCHEMAS = {
 
 # Ranges of this many run ids are dealt to the buckets in turn, so a batch touches few of them.
 RUNS_PER_RANGE = 4096
-RUN_BUCKETS = 64
+RUN_BUCKETS = 16
 
 
 def streamed_rows_table(spark: SparkSession, path: str, feed: Feed) -> AppendTable:
