@@ -8,9 +8,9 @@ import pytest
 
 from tests.llm.corpus import cluttered, documents, groups_by_brute_force, odd_rows, prose
 from tests.support import bag
-from tillwind.llm import queries
+from tillwind.llm import queries, tiles
 from tillwind.llm.divide_skip import InvertedIndex
-from tillwind.llm.jaccard import drop_near_duplicates, jaccard_join
+from tillwind.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_join
 from tillwind.llm.texts import bounds_of
 
 
@@ -66,6 +66,45 @@ def test_an_awkward_corpus(spark, no_broadcast, many_partitions, percent, width,
     assert bag(found) == bag(_expected(rows, percent, width))
 
 
+@pytest.fixture
+def searches(monkeypatch) -> list[int]:
+    """The number of visits in each search of the shards."""
+    counts, seats = [], tiles.seats
+
+    def counted(entries, *loads):
+        counts.append(entries.where("visits").count())
+        return seats(entries, *loads)
+
+    monkeypatch.setattr(tiles, "seats", counted)
+    return counts
+
+
+def test_the_groups_of_an_awkward_corpus_without_counting_links(
+    spark, no_broadcast, many_partitions
+):
+    rows = _awkward_corpus()
+    found = jaccard_groups(cluttered(documents(spark, rows)), shard_rows=4)
+    assert bag(found) == bag(row[:3] for row in _expected(rows))
+
+
+def test_partners_that_meet_in_no_hub_are_still_joined(spark, searches):
+    rng = random.Random(2)
+    words = [f"w{number}" for number in range(24)]
+    rows = [(doc_id, " ".join(rng.sample(words, 6))) for doc_id in range(400)]
+    found = jaccard_groups(documents(spark, rows), percent=70, width=1, shard_rows=4)
+    assert bag(found) == bag(row[:3] for row in _expected(rows, 70, 1))
+    assert len(searches) == 2
+
+
+def test_a_large_group_of_near_copies_costs_few_visits_per_document(spark, searches):
+    rng = random.Random(3)
+    text = prose(rng, 300)
+    rows = [(doc_id, _edited(rng, text, 3)) for doc_id in range(2000)]
+    found = jaccard_groups(documents(spark, rows), shard_rows=16)
+    assert bag(found.groupBy("component_id").count()) == bag([(0, len(rows))])
+    assert sum(searches) < 8 * len(rows)
+
+
 def test_the_threshold_itself_links(spark):
     def text(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{i}" for i in range(shingles + 4))

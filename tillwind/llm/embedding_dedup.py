@@ -114,7 +114,10 @@ def embedding_duplicates(
     )
     originals = staged(_hashed_originals(rows, hashing))
     entries = originals.select("item", F.posexplode("buckets").alias("place", "bucket")).select(
-        "*", (F.col("place") % hashing.probes == 0).alias("resides"), F.lit(1).alias("load")
+        "*",
+        (F.col("place") % hashing.probes == 0).alias("resides"),
+        F.lit(True).alias("visits"),
+        F.lit(1).alias("load"),
     )
     seated = tiles.seats(entries, tile_rows, tile_rows).join(
         originals.select("item", "copies", "embedding", "buckets"), "item"

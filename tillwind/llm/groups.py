@@ -35,26 +35,44 @@ def findings(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.Re
     )
 
 
+def edges(found: DataFrame) -> DataFrame:
+    """Findings as the ``source`` and ``target`` of a graph of items."""
+    return found.selectExpr("item AS source", "reaches AS target")
+
+
 def with_groups(rows: DataFrame, originals: DataFrame, found: DataFrame) -> DataFrame:
     """Replace the ``fingerprint`` of ``rows`` by ``n_links`` and ``component_id``.
 
     The latter is the lowest ``id`` that the row reaches. A null fingerprint links with nothing.
     """
     found = staged(found)
-    components = connected_components(found.selectExpr("item AS source", "reaches AS target"))
-    linked = staged(
-        originals.select("item", "fingerprint", "id", "copies")
+    counted = (
+        _linked(originals, connected_components(edges(found)))
         .join(found.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
+        .selectExpr("fingerprint", "id", "component", "copies - 1 + coalesce(links, 0) AS n_links")
+    )
+    return _passed_on(rows, counted).fillna(0, "n_links")
+
+
+def with_component_ids(rows: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
+    """The same without ``n_links``, from the connected ``components`` of the items."""
+    return _passed_on(rows, _linked(originals, components).select("fingerprint", "id", "component"))
+
+
+def _linked(originals: DataFrame, components: DataFrame) -> DataFrame:
+    """The originals that have a copy or a link, with their ``component``."""
+    return (
+        originals.select("item", "fingerprint", "id", "copies")
         .join(components.withColumnRenamed("node", "item"), "item", "left")
-        .selectExpr(
-            "fingerprint",
-            "id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-            "coalesce(component, item) AS component",
-        )
-        .where("n_links > 0")
+        .where("copies > 1 OR component IS NOT NULL")
+        .withColumn("component", F.nvl("component", "item"))
     )
+
+
+def _passed_on(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Name each component by its lowest id, and pass what an original knows on to its rows."""
+    linked = staged(linked)
     lowest = linked.groupBy("component").agg(F.min("id").alias("component_id"))
-    groups = lookup(linked, lowest, ["component"]).select("fingerprint", "n_links", "component_id")
-    alone = {"n_links": F.nvl("n_links", F.lit(0)), "component_id": F.nvl("component_id", "id")}
-    return lookup(rows, groups, ["fingerprint"]).withColumns(alone).drop("fingerprint")
+    groups = lookup(linked, lowest, ["component"]).drop("id", "component")
+    grouped = lookup(rows, groups, ["fingerprint"]).drop("fingerprint")
+    return grouped.withColumn("component_id", F.nvl("component_id", "id"))

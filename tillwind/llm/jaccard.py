@@ -13,18 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.llm import groups, tiles
+from tillwind.llm import groups, routes, tiles
 from tillwind.llm.divide_skip import InvertedIndex
 from tillwind.llm.shingles import shared_shingles
 from tillwind.llm.staging import staged
-from tillwind.operators.skew import lookup
+from tillwind.operators.graph import connected_components
 
 # A shard of long documents holds fewer: as if each had at most this many shingles.
 _SHINGLES_PER_PLACE = 2048
 _VISITING_SHARDS_PER_TILE = 2
 _BULK_BITS = 6
-# A sort key has 6 bits for a shingle's frequency above this many bits of its hash.
-_KEY_HASH_BITS = 57
 
 
 def jaccard_join(
@@ -43,28 +41,47 @@ def jaccard_join(
     a group without any id. Within a group of distinct near copies the work is quadratic, since
     every link is counted, but it is spread over tiles of about ``shard_rows`` documents.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must lie in (0, 100] and width must be positive")
-    sets = staged(shared_shingles(docs, width, percent))
-    originals = staged(_sharded_originals(sets, shard_rows))
-    shard_load = shard_rows * _SHINGLES_PER_PLACE
-    seats = tiles.seats(
-        staged(_visits(originals, percent)), shard_load, _VISITING_SHARDS_PER_TILE * shard_load
-    )
-    seated = seats.join(originals.select("item", "shard", "size", "copies", "shingles"), "item")
-    found = tiles.for_each_tile(seated, lambda tile: _search(tile, percent), groups.FINDINGS)
-    return groups.with_groups(sets.drop("shingles"), originals, found).selectExpr(
+    sets, originals, prefixes = _indexed(docs, percent, width, shard_rows)
+    found = _findings(staged(routes.all_visits(prefixes, percent)), originals, percent, shard_rows)
+    return groups.with_groups(sets, originals, found).selectExpr(
         "id AS doc_id", "size AS n_shingles", "component_id", "n_links"
     )
 
 
+def jaccard_groups(
+    docs: DataFrame, percent: int = 80, width: int = 5, shard_rows: int = 512
+) -> DataFrame:
+    """Return ``doc_id, n_shingles, component_id`` exactly as ``jaccard_join`` does.
+
+    Links are not counted, so documents that already reach each other need not be compared. A first
+    search, of each document's own shard and the hubs of its rare shingles, joins most of a group.
+    A second one compares whatever could still join two groups. The work for a large group of near
+    copies thus grows with its size and not with its pairs.
+    """
+    sets, originals, prefixes = _indexed(docs, percent, width, shard_rows)
+    strays = staged(routes.strays(prefixes))
+    first = staged(routes.hub_visits(prefixes, strays, percent))
+    found = _findings(first, originals, percent, shard_rows)
+    components = staged(connected_components(groups.edges(staged(found))))
+
+    second = routes.visits_between_groups(strays, components, percent)
+    second = staged(second.join(first, ["bucket", "item"], "left_anti"))
+    if not second.isEmpty():
+        residents = first.where("resides").withColumn("visits", F.lit(False))
+        found = _findings(second.unionByName(residents), originals, percent, shard_rows)
+        components = connected_components(groups.edges(staged(found)).union(components))
+    return groups.with_component_ids(sets, originals, components).selectExpr(
+        "id AS doc_id", "size AS n_shingles", "component_id"
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Keep the whole row with the lowest ``doc_id`` of each ``jaccard_join`` group.
+    """Keep the whole row with the lowest ``doc_id`` of each of the ``jaccard_groups``.
 
     Of rows that repeat both id and text one stays. Rows without an id cannot be told apart by it:
     they take no part in the join, and one of each text stays.
     """
-    identified = jaccard_join(docs.where("doc_id IS NOT NULL"), percent, width)
+    identified = jaccard_groups(docs.where("doc_id IS NOT NULL"), percent, width)
     dropped = staged(
         identified.groupBy("doc_id")
         .agg(F.max("component_id").alias("component_id"))
@@ -75,6 +92,15 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return kept.dropDuplicates(["doc_id", "text"])
 
 
+def _indexed(docs: DataFrame, percent: int, width: int, shard_rows: int) -> tuple[DataFrame, ...]:
+    """The size and fingerprint of every row, the sharded originals, and their prefixes."""
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must lie in (0, 100] and width must be positive")
+    sets = staged(shared_shingles(docs, width, percent))
+    originals = staged(_sharded_originals(sets, shard_rows))
+    return sets.drop("shingles"), originals, staged(routes.rare_prefixes(originals, percent))
+
+
 def _sharded_originals(sets: DataFrame, shard_rows: int) -> DataFrame:
     """One row per fingerprint, with its ``item`` number and ``shard``.
 
@@ -104,47 +130,14 @@ def _sharded_originals(sets: DataFrame, shard_rows: int) -> DataFrame:
     )
 
 
-def _prefixes(originals: DataFrame, percent: int) -> DataFrame:
-    """One row per original and ``key`` of its rarest shingles, of which any partner holds one.
-
-    Frequencies are counted over all originals. Keys order shingles by the logarithm of their
-    frequency, then by hash; two shingles under one key could only add a needless visit.
-    """
-    postings = originals.select("item", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where("count > 1")
-    rarity = F.shiftleft(F.ceil(F.log2("count")), _KEY_HASH_BITS)
-    key = rarity + F.shiftright("shingle", 63 - _KEY_HASH_BITS)
-    ordered = (
-        lookup(postings, staged(frequencies), ["shingle"], "inner")
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(key)).alias("keys"))
-        .join(originals.select("item", "shard", "size"), "item")
-    )
-    length = F.size("keys") - F.expr(f"(size * {percent} + 99) DIV 100") + 1
-    prefix = F.slice("keys", 1, F.greatest(length, F.lit(0)).cast("int"))
-    return ordered.select("item", "shard", "size", F.explode(prefix).alias("key"))
-
-
-def _visits(originals: DataFrame, percent: int) -> DataFrame:
-    """The shards that each original must search: those with a partner's prefix and size."""
-    prefixes = staged(_prefixes(originals, percent))
-    directory = prefixes.groupBy("key", F.col("shard").alias("bucket")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
-    )
-    size = F.col("size")
-    return (
-        lookup(prefixes, directory, ["key"], "inner")
-        .where("bucket <= shard")
-        .where(percent * F.col("smallest") <= 100 * size)
-        .where(percent * size <= 100 * F.col("largest"))
-        .select(
-            "bucket",
-            "item",
-            F.greatest(size, F.lit(_SHINGLES_PER_PLACE)).alias("load"),
-            (F.col("bucket") == F.col("shard")).alias("resides"),
-        )
-        .distinct()
-    )
+def _findings(visits: DataFrame, originals: DataFrame, percent: int, shard_rows: int) -> DataFrame:
+    """Search every visited shard for the partners of its visitors."""
+    load = F.greatest("size", F.lit(_SHINGLES_PER_PLACE)).alias("load")
+    entries = visits.select("bucket", "item", "resides", "visits", load)
+    shard_load = shard_rows * _SHINGLES_PER_PLACE
+    seats = tiles.seats(entries, shard_load, _VISITING_SHARDS_PER_TILE * shard_load)
+    seated = seats.join(originals.select("item", "shard", "size", "copies", "shingles"), "item")
+    return tiles.for_each_tile(seated, lambda tile: _search(tile, percent), groups.FINDINGS)
 
 
 def _search(tile: pa.RecordBatch, percent: int) -> pa.RecordBatch:

@@ -25,21 +25,21 @@ _ROWS_PER_BATCH = 4096
 def seats(entries: DataFrame, resident_load: int, visitor_load: int) -> DataFrame:
     """Give ``entries`` their tiles, leaving out buckets in which nobody meets anybody else.
 
-    An entry is a ``bucket``, an ``item``, its ``load`` and whether it ``resides``; all entries
-    visit. A tile holds about the given loads of residents and of visitors at most.
+    An entry is a ``bucket``, an ``item``, its ``load``, and whether it ``resides`` and ``visits``
+    there. A tile holds about the given loads of residents and of visitors at most.
     """
     shapes = (
         entries.groupBy("bucket")
         .agg(
             F.ceil(F.sum(F.when(F.col("resides"), F.col("load"))) / resident_load).alias("rows"),
-            F.ceil(F.sum("load") / visitor_load).alias("columns"),
+            F.ceil(F.sum(F.when(F.col("visits"), F.col("load"))) / visitor_load).alias("columns"),
             F.count("*").alias("entries"),
         )
-        .where("rows > 0 AND entries > 1")
+        .where("rows > 0 AND columns > 0 AND entries > 1")
         .drop("entries")
     )
     shaped = lookup(entries, staged(shapes), ["bucket"], "inner")
-    return grid(shaped.withColumn("visits", F.lit(True)), F.col("rows"), F.col("columns"))
+    return grid(shaped, F.col("rows"), F.col("columns"))
 
 
 def grid(entries: DataFrame, rows: Column, columns: Column) -> DataFrame:
