@@ -25,9 +25,12 @@ _ROWS_PER_BATCH = 4096
 def seats(entries: DataFrame, resident_load: int, visitor_load: int) -> DataFrame:
     """Give ``entries`` their tiles, leaving out buckets in which nobody meets anybody else.
 
-    An entry is a ``bucket``, an ``item``, its ``load``, and whether it ``resides`` and ``visits``
-    there. A tile holds about the given loads of residents and of visitors at most.
+    An entry is a ``bucket``, an ``item``, its ``load`` and whether it ``resides``. All entries
+    visit, unless a column ``visits`` says otherwise. A tile holds about the given loads of
+    residents and of visitors at most.
     """
+    if "visits" not in entries.columns:
+        entries = entries.withColumn("visits", F.lit(True))
     shapes = (
         entries.groupBy("bucket")
         .agg(
