@@ -37,6 +37,15 @@ def test_unseen_documents_are_classified(spark, model):
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in rows)
 
 
+def test_an_insult_that_never_stood_alone_in_training_is_learnt(spark):
+    rng = random.Random(4)
+    endings = ["", "", "", "", f". {INSULTS[0]}.", f". {INSULTS[0]}. {INSULTS[-1]}."]
+    rows = [(i, prose(rng, 60) + endings[i % 6]) for i in range(600)]
+    labels = frame(spark, [(i, int(i % 6 > 3)) for i in range(600)], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert model.score(documents(spark, [(1, f"Skok {INSULTS[-1]}.")])).first().score > 0.5
+
+
 def test_one_offending_sentence_is_located_at_the_end_of_a_long_text(spark, model):
     clean = prose(random.Random(3), 5000, "south") + "."
     docs = documents(spark, [(1, "é"), (2, f"{clean} Ñala ZWIXEL témi! Raso."), (3, clean)])

@@ -39,6 +39,25 @@ _MIN_LIFT = 3.0
 _BIAS_PRIOR = 0.5
 
 
+@dataclass(frozen=True)
+class Training:
+    """The settings of the fit.
+
+    Each step hides the share ``dropout`` of the toxic documents' sentences. Otherwise one insult
+    explains a document, and the words of its other offending sentences are hardly learnt. The
+    penalty on the weights is ``l1`` times the root of the number of toxic documents, which is how
+    the evidence for a harmless word grows by chance.
+    """
+
+    l1: float = 0.05
+    dropout: float = 0.5
+    steps: int = 200
+
+    def __post_init__(self):
+        if self.l1 < 0 or not 0 <= self.dropout < 1:
+            raise ValueError("l1 must not be negative and dropout must lie in [0, 1)")
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """Texts as sentences of numbered words, and the hashed features of each distinct word."""
@@ -110,12 +129,12 @@ def _lifts(parts: list[tuple[int, _Sentences]], toxic: np.ndarray) -> np.ndarray
 
 
 def _fit(
-    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, l1: float, steps: int
+    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, settings: Training, seed: int
 ) -> np.ndarray:
     """The bias, the features with a weight, and those weights.
 
-    Projected Adam minimises the documents' weighted log loss under noisy-or plus ``l1`` times the
-    weights. Sentences without a feature that takes part are counted, not listed.
+    Projected Adam minimises the documents' weighted log loss under noisy-or plus the penalty.
+    Sentences without a feature that takes part are counted, not listed.
     """
     parts = [(first, _Sentences.of(part)) for first, part in arrays.slices(texts)]
     lifts = _lifts(parts, toxic)
@@ -130,16 +149,24 @@ def _fit(
     features, column = np.unique(features, return_inverse=True)
     text = owners[listed]
     plain = np.bincount(np.delete(owners, listed), minlength=len(texts))
+    l1, steps = settings.l1 * np.sqrt(toxic.sum()), settings.steps
+    random, suspects = np.random.default_rng(seed), np.flatnonzero(toxic[text])
 
-    def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
-        logits = bias + np.bincount(row, weights[column], len(listed))
+    def blame(bias: float, logits: np.ndarray) -> tuple[np.ndarray, float]:
+        """The loss's slope along each listed sentence's log-odds, and along those of all others."""
         hazards = np.logaddexp(0, logits)
         hazard = np.bincount(text, hazards, len(texts)) + plain * np.logaddexp(0, bias)
         slope = importance * np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
-        blame = slope[text] * np.exp(logits - hazards)
-        base = sigmoid(bias)
-        by_bias = blame.sum() + slope @ plain * base + _BIAS_PRIOR * (2 * base - 1)
-        return np.append(by_bias, np.bincount(column, blame[row], len(features)) + l1)
+        return slope[text] * np.exp(logits - hazards), slope @ plain * sigmoid(bias)
+
+    def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
+        logits = bias + np.bincount(row, weights[column], len(listed))
+        on_listed, on_plain = blame(bias, logits)
+        by_bias = on_listed.sum() + on_plain + _BIAS_PRIOR * (2 * sigmoid(bias) - 1)
+        # The bias sees whole documents, or it would take the blame for the hidden sentences.
+        logits[suspects[random.random(len(suspects)) < settings.dropout]] = -np.inf
+        on_shown, _ = blame(bias, logits)
+        return np.append(by_bias, np.bincount(column, on_shown[row], len(features)) + l1)
 
     rate = (importance @ toxic + _BIAS_PRIOR) / (importance[owners].sum() + 2 * _BIAS_PRIOR)
     values = np.append(np.log(min(rate, 1)), np.zeros(len(features)))
@@ -205,8 +232,7 @@ def fit_toxicity(
     column: str = "toxic",
     max_rows: int = 12_000,
     max_bytes: int = 48 << 20,
-    l1: float = 0.3,
-    steps: int = 200,
+    settings: Training = Training(),
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit on the ``docs`` that ``labels`` marks 0 (clean) or 1 (toxic) in ``column``.
@@ -223,7 +249,7 @@ def fit_toxicity(
         if not classes.any():
             return np.array([-np.inf])
         stands_for = np.array([sizes[0], sizes[1]]) / np.maximum(np.bincount(classes), 1)
-        return _fit(texts, classes == 1, stands_for[classes] / stands_for[1], l1, steps)
+        return _fit(texts, classes == 1, stands_for[classes] / stands_for[1], settings, seed)
 
     chosen = balanced_sample(labels, sizes, max_rows, seed)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
