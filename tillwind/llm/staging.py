@@ -1,13 +1,18 @@
 """The intermediate tables of long jobs, and carrying a caller's columns through them."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.sources.workspace import tabled
 
+log = logging.getLogger(__name__)
+
 # These keep an executor's memory outside its heap small when rows hold long texts.
 _BUFFER_SETTINGS = {
     # Both the JVM and Python hold several copies of a batch.
@@ -26,6 +31,10 @@ _STEP_SETTINGS = {
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
+_STEP_ATTEMPTS = 5
+# How Spark gives up when it would have to repeat a stage whose results are partly delivered.
+_NO_ROLLBACK = "stage with indeterminate output"
+
 
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -52,8 +61,25 @@ def step_settings(spark: SparkSession) -> Iterator[None]:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and release the shuffle files that it took."""
+    return _run_step(rows, tabled)
+
+
+def collected(rows: DataFrame) -> list[Row]:
+    """Compute a bounded number of ``rows`` into memory as a step of their own."""
+    return _run_step(rows, lambda rows: rows.select("*").collect())
+
+
+def _run_step[Result](rows: DataFrame, action: Callable[[DataFrame], Result]) -> Result:
+    """Run a step, starting it over if a lost executor left its last stage half done."""
     with step_settings(rows.sparkSession):
-        return tabled(rows)
+        for _ in range(_STEP_ATTEMPTS - 1):
+            try:
+                return action(rows)
+            except (Py4JJavaError, PySparkException) as error:
+                if _NO_ROLLBACK not in str(error):
+                    raise
+                log.warning("lost shuffle files came out differently; starting the step over")
+        return action(rows)
 
 
 def with_fields(struct: str, fields: Sequence[str], added: Mapping[str, Column]) -> list[Column]:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.llm.staging import step_settings
+from tillwind.llm.staging import collected
 from tillwind.sources.workspace import small_table
 
 MAX_CLASSES = 1000
@@ -63,9 +63,8 @@ def vector_sum(
     schema = "start bigint, block binary"
     blocks = rows.mapInArrow(per_task, schema).repartition("start").mapInArrow(per_block, schema)
     total = np.zeros(length)
-    with step_settings(rows.sparkSession):
-        for start, block in blocks.collect():
-            total[start : start + _SUM_BLOCK] = np.frombuffer(block)
+    for start, block in collected(blocks):
+        total[start : start + _SUM_BLOCK] = np.frombuffer(block)
     return total
 
 
@@ -127,6 +126,5 @@ def fit_on_sample(
 
     rows = sample.select(F.make_valid_utf8(F.nvl("text", F.lit(""))).alias("text"), "class", "draw")
     ordered = rows.repartition(1).sortWithinPartitions("draw", "class", "text")
-    with step_settings(sample.sparkSession):
-        fitted = ordered.mapInArrow(in_task, "parameters binary").collect()
+    fitted = collected(ordered.mapInArrow(in_task, "parameters binary"))
     return np.frombuffer(fitted[0][0], np.float32) if fitted else None
