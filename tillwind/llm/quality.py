@@ -6,16 +6,17 @@ labelled document.
 """
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwind.llm import texts as arrays
+from tillwind.llm.staging import collected
 from tillwind.llm.texts import Words
-from tillwind.llm.training import binary_labels, sigmoid, vector_sum
+from tillwind.llm.training import binary_labels, sigmoid
 
 STATISTICS = (
     "characters",
@@ -173,12 +174,20 @@ def fit_quality(
         points = np.column_stack([np.ones(len(texts)), statistics(texts)])
         return arrays.list_array(points.ravel(), width * np.arange(len(texts) + 1))
 
-    def products(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        points = batch["point"].flatten().to_numpy().reshape(-1, width)
-        classes = [points[batch["label"].to_numpy() == label] for label in (0, 1)]
-        yield np.ravel([members.T @ members for members in classes])
-
     points = docs.select("doc_id", arrays.per_text(points_of, "array<double>").alias("point"))
-    labelled = points.join(binary_labels(labels, column), "doc_id").select("point", "label")
-    moments = vector_sum(labelled, products, 2 * width * width)
-    return QualityModel.from_moments(moments.reshape(2, width, width), pooling, ridge)
+    labelled = points.join(binary_labels(labels, column), "doc_id")
+    return QualityModel.from_moments(_moments(labelled, width), pooling, ridge)
+
+
+def _moments(labelled: DataFrame, width: int) -> np.ndarray:
+    """Each ``label``'s sum of outer products of ``point``.
+
+    The JVM adds them up: a second Python step in these tasks would double the workers that every
+    executor keeps for the rest of the application.
+    """
+    point, (rows, columns) = F.col("point"), np.triu_indices(width)
+    sums = F.array(*(F.sum(point[i] * point[j]) for i, j in zip(rows.tolist(), columns.tolist())))
+    moments = np.zeros((2, width, width))
+    for label, products in collected(labelled.groupBy("label").agg(sums)):
+        moments[label, rows, columns] = moments[label, columns, rows] = products
+    return moments
