@@ -119,10 +119,11 @@ def test_the_sample_corpus(spark, sample_dir):
     assert bag(queries.document_duplicates(spark, sample_dir)) == bag(_expected(rows))
 
 
-def test_one_document_of_each_group_stays(spark):
+@pytest.mark.parametrize("grouping", [jaccard_join, jaccard_groups])
+def test_one_document_of_each_group_stays(spark, grouping):
     rows = [(3, "a b"), (1, "A  b"), (1, "A  b"), (2, "c"), (4, None), (5, None), (None, "d")]
     docs = cluttered(documents(spark, rows))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, grouping=grouping)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(rows[2:])
 

@@ -8,6 +8,8 @@
 4. Each shard builds an inverted index and answers its visitors by T-occurrence search.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,8 +57,9 @@ def jaccard_groups(
 
     Links are not counted, so documents that already reach each other need not be compared. A first
     search, of each document's own shard and the hubs of its rare shingles, joins most of a group.
-    A second one compares whatever could still join two groups. The work for a large group of near
-    copies thus grows with its size and not with its pairs.
+    A second one compares whatever could still join two groups. A large, closely linked group thus
+    costs few visits per document. Many documents that share rare shingles without reaching each
+    other still cost quadratic work.
     """
     sets, originals, prefixes = _indexed(docs, percent, width, shard_rows)
     strays = staged(routes.strays(prefixes))
@@ -75,13 +78,18 @@ def jaccard_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Keep the whole row with the lowest ``doc_id`` of each of the ``jaccard_groups``.
+def drop_near_duplicates(
+    docs: DataFrame,
+    percent: int = 80,
+    width: int = 5,
+    grouping: Callable[[DataFrame, int, int], DataFrame] = jaccard_join,
+) -> DataFrame:
+    """Keep the whole row with the lowest ``doc_id`` of each group that ``grouping`` finds.
 
     Of rows that repeat both id and text one stays. Rows without an id cannot be told apart by it:
     they take no part in the join, and one of each text stays.
     """
-    identified = jaccard_groups(docs.where("doc_id IS NOT NULL"), percent, width)
+    identified = grouping(docs.where("doc_id IS NOT NULL"), percent, width)
     dropped = staged(
         identified.groupBy("doc_id")
         .agg(F.max("component_id").alias("component_id"))
